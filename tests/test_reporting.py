@@ -1,0 +1,21 @@
+import pytest
+
+from msgledger.plans import reporting
+from tests.helpers import assert_matches_sql
+
+CASES = [
+    (reporting.usage_by_user, reporting.USAGE_BY_USER_SQL),
+    (reporting.monthly_volume, reporting.MONTHLY_VOLUME_SQL),
+    (reporting.top_senders, reporting.TOP_SENDERS_SQL),
+    (reporting.unattributed_usage, reporting.UNATTRIBUTED_USAGE_SQL),
+    (reporting.units_by_customer_month, reporting.UNITS_BY_CUSTOMER_MONTH_SQL),
+    (reporting.monthly_active_senders, reporting.MONTHLY_ACTIVE_SENDERS_SQL),
+    (reporting.rejection_rate_by_type, reporting.REJECTION_RATE_BY_TYPE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_matches_sql(spark, request, folder, query, sql):
+    root = request.getfixturevalue(folder)
+    assert_matches_sql(query(spark, root), sql, root)
