@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgledger.session import checkpointed
+
 MAX_ROUNDS = 200
 
 
@@ -48,9 +50,9 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     nodes = (links.select(F.col("a").alias("node"))
              .unionByName(links.select(F.col("b").alias("node"))).distinct())
-    edges = _canonical(links).checkpoint()
+    edges = checkpointed(_canonical(links))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
+        nxt = checkpointed(_small_star(_large_star(edges)))
         if nxt.count() == edges.count() and nxt.exceptAll(edges).isEmpty():
             break
         edges = nxt

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from msgledger.session import checkpointed
+
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
 
@@ -29,9 +31,8 @@ def assign_dense_ids(rows: DataFrame, order: Sequence[str], id_col: str, base: i
     """
     spark = rows.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = (rows.repartitionByRange(n, *order)
-                .withColumn(_BUCKET, F.spark_partition_id())
-                .checkpoint())
+    bucketed = checkpointed(rows.repartitionByRange(n, *order)
+                            .withColumn(_BUCKET, F.spark_partition_id()))
     counts = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())
     offsets, running = [], 0
     for bucket, count in counts:

@@ -27,7 +27,7 @@ from msgledger.operators.mutations import update_where
 from msgledger.plans.plan_reports import (ACTIVE, AUTO_RENEWAL, MONTHLY_RANGES,
                                           PLAN_STATUS_CATEGORY, RENEWING_RANGE, YEARLY_RANGES,
                                           normalize_catalog, plan_status_row)
-from msgledger.session import work_dir
+from msgledger.session import checkpointed, work_dir
 from msgledger.sources.schemas import SCHEMAS
 from msgledger.sources.tables import Tables
 
@@ -255,9 +255,8 @@ def monthly_renewal_run(usage: DataFrame, instances: DataFrame, plans: DataFrame
     """Transition statuses, then close due periods, add successors and open plan changes."""
     next_plans = transition(plans, lookups, month_start, as_of)
     ctx = period_context(usage, instances, next_plans, catalog, users, lookups)
-    flags = (monthly_flags(ctx, month_start)
-             .select(*USAGE_COLUMNS, "is_change", "is_due", "renews")
-             .checkpoint())
+    flags = checkpointed(monthly_flags(ctx, month_start)
+                         .select(*USAGE_COLUMNS, "is_change", "is_due", "renews"))
     stamp = ts_lit(as_of)
     updated = update_where(flags, F.col("is_due"), {
         "is_current": F.lit(False), "modified_date": stamp,
@@ -341,8 +340,9 @@ def renew_yearly_usage(usage: DataFrame, instances: DataFrame, plans: DataFrame,
            & F.col("has_instance") & F.col("has_plan") & F.col("has_catalog") & F.col("has_user")
            & F.coalesce(F.col("range_key").isin(*YEARLY_RANGES), F.lit(False)))
     renews = F.coalesce(F.col("renewal_key") == AUTO_RENEWAL, F.lit(False)) & cap_allows()
-    flags = (ctx.withColumn("is_due", due).withColumn("renews", F.col("is_due") & renews)
-             .select(*USAGE_COLUMNS, "is_due", "renews").checkpoint())
+    flags = checkpointed(ctx.withColumn("is_due", due)
+                         .withColumn("renews", F.col("is_due") & renews)
+                         .select(*USAGE_COLUMNS, "is_due", "renews"))
     closed = update_where(flags, F.col("is_due"), {
         "is_current": F.lit(False), "modified_date": ts_lit(as_of),
         "change_notes": append_note("change_notes", YEARLY_END_NOTE)})

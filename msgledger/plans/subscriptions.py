@@ -20,7 +20,7 @@ from msgledger.functions.periods import (AS_OF, in_window, midnight, month_abbr,
                                          report_window, ts_lit)
 from msgledger.functions.text import fold_address
 from msgledger.plans.reporting import build_usage_by_user
-from msgledger.session import work_dir
+from msgledger.session import checkpointed, work_dir
 from msgledger.sources.tables import Tables
 
 # The only window token the service schedules with.
@@ -307,7 +307,7 @@ def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     t = Tables(spark, root)
     out = out_dir or work_dir(spark, "report-exports")
     subs = t.report_subscriptions.where(F.col("is_active"))
-    manifest = build_report_manifest(subs, as_of).checkpoint()
+    manifest = checkpointed(build_report_manifest(subs, as_of))
     tsv_rows = usage_extract(manifest, subs, t.portal_users, t.accounts, t.messages,
                              t.message_usages, as_of)
     xml_rows = message_extract(manifest, subs, t.portal_users, t.messages, t.message_usages)

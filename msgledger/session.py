@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder; it gets a fresh local one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write snapshots or cut "
@@ -46,6 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder; return it."""
+    return checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/msgledger/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's reliable checkpoint folder (never a local one on a cluster)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

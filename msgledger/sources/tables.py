@@ -88,3 +88,10 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     tables = Tables(spark, root)
     profiles = [table_profile(name, tables[name]) for name in RAW_TABLES]
     return reduce(DataFrame.unionByName, profiles)
+
+
+LOAD_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {SCHEMAS[name].fieldNames()[0]} IS NULL) AS null_keys, "
+    f"count(DISTINCT {SCHEMAS[name].fieldNames()[0]}) AS distinct_keys FROM {name}"
+    for name in RAW_TABLES)
