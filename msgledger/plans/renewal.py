@@ -82,10 +82,12 @@ def period_context(usage: DataFrame, instances: DataFrame, plans: DataFrame,
                    catalog: DataFrame, users: DataFrame, lookups: DataFrame) -> DataFrame:
     """Billing periods with their parents' renewal attributes and existence flags.
 
-    Every input period is kept (left joins); a missing parent shows as a false flag.
+    Every input period is kept (left joins); a missing parent shows as a false
+    flag.  Instance, customer plan and catalogue attributes are joined among
+    themselves first, so the large periods table is shuffled once on its instance
+    and once on its user, and the later join to users with a plan change reuses
+    the user partitioning.
     """
-    inst = instances.select("customer_plan_instance_id", "customer_plan_id",
-                            F.lit(True).alias("has_instance"))
     status_names = (lookups.where(F.col("category") == PLAN_STATUS_CATEGORY)
                     .select(F.col("lookup_id").alias("status_lookup_id"),
                             F.lower("value").alias("status_key")))
@@ -94,10 +96,12 @@ def period_context(usage: DataFrame, instances: DataFrame, plans: DataFrame,
                   F.col("is_active").alias("plan_is_active"), F.lit(True).alias("has_plan")))
     cat = (normalize_catalog(catalog).select("plan_id", "range_key", "renewal_key")
            .withColumn("has_catalog", F.lit(True)))
+    per_instance = (instances.select("customer_plan_instance_id", "customer_plan_id",
+                                     F.lit(True).alias("has_instance"))
+                    .join(cp, "customer_plan_id", "left")
+                    .join(cat, "plan_id", "left"))
     known_users = users.select("user_id").distinct().withColumn("has_user", F.lit(True))
-    ctx = (usage.join(inst, "customer_plan_instance_id", "left")
-           .join(cp, "customer_plan_id", "left")
-           .join(cat, "plan_id", "left")
+    ctx = (usage.join(per_instance, "customer_plan_instance_id", "left")
            .join(known_users, "user_id", "left"))
     return ctx.withColumns({c: F.coalesce(F.col(c), F.lit(False))
                             for c in ("has_instance", "has_plan", "has_catalog", "has_user")})
