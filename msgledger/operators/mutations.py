@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msgledger.operators.ids import assign_dense_ids, max_id
+
 _MARK = "__matched"
 
 
@@ -91,3 +93,28 @@ def add_columns(target: DataFrame, specs: Mapping[str, Column]) -> DataFrame:
     """ALTER TABLE ADD: new typed columns; a column already present is left as it is."""
     return target.withColumns({name: value for name, value in specs.items()
                                if name not in target.columns})
+
+
+def get_or_create(target: DataFrame, parents: DataFrame, keys: Sequence[str], id_col: str,
+                  order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Reuse the target row with each parent's natural key, or create one.
+
+    ``parents`` holds one row per wanted parent with the ``keys`` columns.  A
+    parent whose keys are all non-NULL and present in ``target`` takes the
+    smallest existing id with those keys; every other parent (a NULL key part
+    never matches) gets a new id after the target's largest, in ``order``.
+    Returns (target with the new parents appended, parents with ``id_col``).
+    """
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    existing = (target.where(complete).groupBy(*keys)
+                .agg(F.min(id_col).alias("__existing_id")))
+    probed = parents.join(existing, list(keys), "left")
+    reused = (probed.where(F.col("__existing_id").isNotNull())
+              .withColumn(id_col, F.col("__existing_id")).drop("__existing_id"))
+    fresh = assign_dense_ids(probed.where(F.col("__existing_id").isNull()).drop("__existing_id"),
+                             list(order), id_col, base=max_id(target, id_col))
+    fresh = fresh.select(*reused.columns)
+    created = fresh.select(*[c for c in fresh.columns if c in target.columns])
+    return append(target, created), reused.unionByName(fresh)

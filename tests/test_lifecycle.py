@@ -86,3 +86,17 @@ def test_seed_roles_is_idempotent(spark):
     assert sorted(r.name for r in out.collect()) == ["Admin", "PortalAdmin", "Support"]
     assert out.where("name = 'PortalAdmin'").first().role_id
     assert seeding.seed_roles(out, ["Support"]).count() == 3
+
+
+def test_get_or_create_reuses_existing_keys(spark):
+    from msgledger.operators.mutations import get_or_create
+    # Made-up plans for the test: (customer, plan) keys, one already in the target.
+    target = spark.createDataFrame([(5, 1, 10, "old")], "id long, customer_id long, plan_id long, note string")
+    parents = spark.createDataFrame(
+        [(1, 10, "a"), (2, 20, "b"), (None, 10, "c")], "customer_id long, plan_id long, note string")
+    new_target, mapped = get_or_create(target, parents, ["customer_id", "plan_id"], "id",
+                                       ["customer_id", "plan_id", "note"])
+    ids = {(r.customer_id, r.plan_id): r.id for r in mapped.collect()}
+    assert ids[(1, 10)] == 5
+    assert sorted([ids[(2, 20)], ids[(None, 10)]]) == [6, 7]
+    assert new_target.count() == 3
