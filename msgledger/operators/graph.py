@@ -51,11 +51,13 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     nodes = (links.select(F.col("a").alias("node"))
              .unionByName(links.select(F.col("b").alias("node"))).distinct())
     edges = checkpointed(_canonical(links))
+    edge_count = edges.count()
     for _ in range(max_rounds):
         nxt = checkpointed(_small_star(_large_star(edges)))
-        if nxt.count() == edges.count() and nxt.exceptAll(edges).isEmpty():
+        nxt_count = nxt.count()
+        if nxt_count == edge_count and nxt.exceptAll(edges).isEmpty():
             break
-        edges = nxt
+        edges, edge_count = nxt, nxt_count
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every non-root node has exactly one edge, to its component's root.

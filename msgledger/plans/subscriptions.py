@@ -308,16 +308,16 @@ def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     out = out_dir or work_dir(spark, "report-exports")
     subs = t.report_subscriptions.where(F.col("is_active"))
     manifest = checkpointed(build_report_manifest(subs, as_of))
-    tsv_rows = usage_extract(manifest, subs, t.portal_users, t.accounts, t.messages,
-                             t.message_usages, as_of)
-    xml_rows = message_extract(manifest, subs, t.portal_users, t.messages, t.message_usages)
+    # Each extract is computed once: the checkpoint feeds both its write and its row counts.
+    tsv_rows = checkpointed(usage_extract(manifest, subs, t.portal_users, t.accounts, t.messages,
+                                          t.message_usages, as_of))
+    xml_rows = checkpointed(message_extract(manifest, subs, t.portal_users, t.messages,
+                                            t.message_usages))
     tsv_rows.repartition("subscription_id").write.partitionBy("subscription_id") \
         .options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/tsv")
     xml_rows.repartition("subscription_id").write.partitionBy("subscription_id") \
         .format("xml").options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/xml")
-    written = (spark.read.options(**TSV_OPTIONS).csv(f"{out}/tsv").select("subscription_id")
-               .unionByName(spark.read.format("xml").option("rowTag", XML_ROW_TAG)
-                            .load(f"{out}/xml").select("subscription_id")))
+    written = tsv_rows.select("subscription_id").unionByName(xml_rows.select("subscription_id"))
     return _manifest_with_counts(manifest, written, out)
 
 
