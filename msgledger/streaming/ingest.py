@@ -6,8 +6,8 @@ same checkpoint neither loses nor repeats rows.
 
 * ``confirm_users_stream`` is stateless: a projection into the exactly-once
   file sink.
-* ``stream_usage_dedup`` drops redelivered rows with a keyed streaming
-  deduplication (state on all four columns; use the RocksDB state store at scale).
+* ``stream_usage_dedup`` drops redelivered rows without a state store: each
+  micro-batch anti-joins against the day partitions of the table it writes.
 * ``stream_hourly_message_counts`` aggregates hourly windows under a 20-day
   watermark in update mode; every micro-batch writes the groups it changed into
   its own ``batch_id`` partition, so a replayed batch overwrites itself, and the
@@ -87,14 +87,47 @@ def confirm_users_stream(spark: SparkSession, root: str, out_dir: str | None = N
 USAGE_COLUMNS = ["message_id", "created_date", "units_sent", "is_rejected"]
 
 
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def dedup_batch_writer(table: str):
+    """foreachBatch sink appending only usage rows the table does not hold yet.
+
+    The table is partitioned by the day of ``created_date``; a redelivered copy has
+    the same day, so each batch is compared only with the partitions of the days it
+    carries (the join on ``day`` prunes the others).  Rows equal in all four
+    columns, NULL equal to NULL, are the same row.  A replayed batch finds its own
+    rows already written and adds nothing, so no state store is needed.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = (batch.dropDuplicates(USAGE_COLUMNS)
+                 .withColumn("day", F.to_date("created_date")))
+        if _table_exists(spark, table):
+            held = spark.read.schema(fresh.schema).parquet(table)
+            same = [fresh[c].eqNullSafe(held[c]) for c in USAGE_COLUMNS + ["day"]]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            fresh = fresh.join(held, cond, "left_anti")
+        fresh.write.mode("append").partitionBy("day").parquet(table)
+    return write
+
+
 def start_usage_dedup(spark: SparkSession, source: str, table: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that writes each distinct usage row once into ``table``."""
     usage = read_stream(spark, "message_usages", source, max_files_per_trigger)
-    return (usage.dropDuplicates(USAGE_COLUMNS)
-            .writeStream.format("parquet").outputMode("append")
-            .option("path", table).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (usage.writeStream.foreachBatch(dedup_batch_writer(table))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def deduplicated_usage(spark: SparkSession, table: str) -> DataFrame:
+    """The deduplicated usage table, in the raw table's columns."""
+    return spark.read.parquet(table).select(*USAGE_COLUMNS)
 
 
 def stream_usage_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -102,7 +135,7 @@ def stream_usage_dedup(spark: SparkSession, root: str, out_dir: str | None = Non
     out = out_dir or work_dir(spark, "usage-dedup")
     run_to_completion(start_usage_dedup(spark, table_path(root, "message_usages"),
                                         f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.schema(SCHEMAS["message_usages"]).parquet(f"{out}/table")
+    return deduplicated_usage(spark, f"{out}/table")
 
 
 # -- hourly message counts ------------------------------------------------------

@@ -37,8 +37,8 @@ def test_usage_dedup_survives_restart(spark, odd_dir, scratch_dir):
     _land(second.unionByName(first), f"{landing}", 2)
     ingest.run_to_completion(ingest.start_usage_dedup(spark, landing, table, ck, 1))
     ingest.run_to_completion(ingest.start_usage_dedup(spark, landing, table, ck, 1))
-    got = spark.read.parquet(table)
-    assert spark_rows(got.select(*ingest.USAGE_COLUMNS)) == spark_rows(usage.distinct())
+    got = ingest.deduplicated_usage(spark, table)
+    assert spark_rows(got) == spark_rows(usage.distinct())
 
 
 def test_confirm_users_restart_adds_no_duplicates(spark, odd_dir, scratch_dir):
