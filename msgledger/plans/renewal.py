@@ -606,3 +606,48 @@ SELECT (SELECT max(plan_usage_id) FROM plan_usage) + row_number() OVER (ORDER BY
 FROM plan_usage pu JOIN due d ON d.plan_usage_id = pu.plan_usage_id
 WHERE d.renews
 """
+
+
+RENEW_LEGACY_SQL = """
+WITH legacy AS (
+  SELECT i.customer_plan_id, pu.user_id, pu.start_date, pu.end_date, pu.year, pu.month, pu.is_current,
+         pu.is_in_use, pu.renewal_count, pu.units_sent, pu.change_notes, pu.create_date,
+         pu.plan_usage_id AS source_plan_usage_id
+  FROM plan_usage pu JOIN plan_instances i ON i.customer_plan_instance_id = pu.customer_plan_instance_id
+), attrs AS (
+  SELECT cp.customer_plan_id, cp.allowed_renewals, lower(rtrim(c.range)) AS rk,
+         lower(rtrim(c.renewal_type)) AS tk
+  FROM customer_plans cp JOIN plan_catalog c ON c.plan_id = cp.plan_id
+), cand AS (
+  SELECT l.*, a.allowed_renewals, a.tk FROM legacy l JOIN attrs a ON a.customer_plan_id = l.customer_plan_id
+  WHERE l.is_current AND a.rk = 'monthly' AND l.user_id IN (SELECT user_id FROM portal_users)
+), pairs AS (SELECT DISTINCT customer_plan_id, user_id FROM cand),
+closed AS (
+  SELECT l.customer_plan_id, l.user_id, l.start_date, l.end_date, l.year, l.month,
+         CASE WHEN p.user_id IS NOT NULL AND l.is_current AND l.year = 2024 AND l.month = 1
+              THEN false ELSE l.is_current END AS is_current,
+         CASE WHEN p.user_id IS NOT NULL AND l.is_current AND l.year = 2024 AND l.month = 1
+              THEN false ELSE l.is_in_use END AS is_in_use,
+         l.renewal_count, l.units_sent, l.change_notes, l.create_date, l.source_plan_usage_id
+  FROM legacy l LEFT JOIN pairs p ON p.customer_plan_id = l.customer_plan_id AND p.user_id = l.user_id
+), newest AS (
+  SELECT user_id, customer_plan_id FROM closed
+  WHERE NOT is_current AND year = 2024 AND month = 2
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY create_date DESC, source_plan_usage_id DESC) = 1
+), promoted AS (
+  SELECT c.*, n.user_id IS NOT NULL AND NOT c.is_current AND c.year = 2024 AND c.month = 2 AS hit
+  FROM closed c LEFT JOIN newest n ON n.user_id = c.user_id AND n.customer_plan_id = c.customer_plan_id
+)
+SELECT customer_plan_id, user_id, start_date, end_date, year, month,
+       CASE WHEN hit THEN true ELSE is_current END AS is_current, renewal_count, units_sent,
+       CASE WHEN hit THEN change_notes || ' ; Plan Started' ELSE change_notes END AS change_notes,
+       source_plan_usage_id, false AS is_successor,
+       CASE WHEN hit THEN true ELSE is_in_use END AS is_in_use
+FROM promoted
+UNION ALL
+SELECT customer_plan_id, user_id, TIMESTAMP '2024-02-01 00:00:00', TIMESTAMP '2024-02-29 23:59:59', 2024, 2,
+       true, coalesce(renewal_count, 0) + 1, 0, 'Plan Renewed', source_plan_usage_id, true, true
+FROM cand
+WHERE tk = 'auto' AND (allowed_renewals IS NULL OR allowed_renewals > coalesce(renewal_count, 0))
+  AND month <> 2
+"""

@@ -13,6 +13,7 @@ CASES = [
     (renewal.monthly_renewal, renewal.MONTHLY_RENEWAL_SQL),
     (renewal.renew_yearly, renewal.RENEW_YEARLY_SQL),
     (renewal.renew_simple, renewal.RENEW_SIMPLE_SQL),
+    (renewal.renew_legacy, renewal.RENEW_LEGACY_SQL),
 ]
 
 
