@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.operators.ids import assign_dense_ids, max_id
-from msgledger.session import work_dir
+from msgledger.session import output_dir
 from msgledger.sources.tables import Tables
 
 ADDED_NOTE = "Plan Added"
@@ -155,7 +155,7 @@ def migrate_plans(spark: SparkSession, root: str, out_dir: str | None = None) ->
     mapping of every written row: (table_name, new_id, legacy_id).
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "plan-migration")
+    out = output_dir(spark, root, out_dir, "plan-migration")
     legacy_usage = (t.plan_usage.join(
         t.plan_instances.select("customer_plan_instance_id", "customer_plan_id"),
         "customer_plan_instance_id").drop("customer_plan_instance_id"))

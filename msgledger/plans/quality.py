@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgledger.functions.text import fold_address
-from msgledger.session import checkpointed, work_dir
+from msgledger.session import checkpointed, output_dir
 from msgledger.sources.tables import Tables
 
 USAGE_COLUMNS = ("message_id", "created_date", "units_sent", "is_rejected")
@@ -70,7 +70,7 @@ def quarantine_usage_rows(spark: SparkSession, root: str, out_dir: str | None =
     one join instead of repeating them.
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "usage-quarantine")
+    out = output_dir(spark, root, out_dir, "usage-quarantine")
     classified = checkpointed(classify_usage(t.message_usages, t.messages))
     classified.where(F.col("reason").isNull()).select(*USAGE_COLUMNS) \
         .write.mode("errorifexists").parquet(f"{out}/billable_usage")

@@ -27,7 +27,7 @@ from msgledger.operators.mutations import update_where
 from msgledger.plans.plan_reports import (ACTIVE, AUTO_RENEWAL, MONTHLY_RANGES,
                                           PLAN_STATUS_CATEGORY, RENEWING_RANGE, YEARLY_RANGES,
                                           normalize_catalog, plan_status_row)
-from msgledger.session import checkpointed, work_dir
+from msgledger.session import checkpointed, output_dir
 from msgledger.sources.schemas import SCHEMAS
 from msgledger.sources.tables import Tables
 
@@ -289,7 +289,7 @@ def monthly_renewal(spark: SparkSession, root: str, month_start: datetime = MONT
     no input path can be overwritten.
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "monthly-renewal")
+    out = output_dir(spark, root, out_dir, "monthly-renewal")
     run = monthly_renewal_run(t.plan_usage, t.plan_instances, t.customer_plans, t.plan_catalog,
                               t.portal_users, t.lookups, month_start, as_of)
     write_snapshot(run.customer_plans, f"{out}/customer_plans.parquet")
@@ -306,7 +306,7 @@ def renewal_projection(spark: SparkSession, root: str, first_month: datetime = d
     current_after from the snapshot it wrote.
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "renewal-projection")
+    out = output_dir(spark, root, out_dir, "renewal-projection")
     plans, usage = t.customer_plans, t.plan_usage
     reports = []
     for k in range(1, runs + 1):
@@ -361,7 +361,7 @@ def renew_yearly(spark: SparkSession, root: str, as_of: datetime = AS_OF, term_m
                  out_dir: str | None = None) -> DataFrame:
     """Run the yearly renewal, write the next plan_usage snapshot in one write, return it."""
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "yearly-renewal")
+    out = output_dir(spark, root, out_dir, "yearly-renewal")
     next_usage = renew_yearly_usage(t.plan_usage, t.plan_instances, t.customer_plans,
                                     t.plan_catalog, t.portal_users, t.lookups, as_of, term_months)
     write_snapshot(next_usage, f"{out}/plan_usage.parquet")
@@ -516,7 +516,7 @@ def renew_legacy(spark: SparkSession, root: str, as_of: datetime = AS_OF,
                  out_dir: str | None = None) -> DataFrame:
     """Run the legacy-shape renewal, write its snapshot in one write, and return it."""
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "legacy-renewal")
+    out = output_dir(spark, root, out_dir, "legacy-renewal")
     result = renew_legacy_usage(t.plan_usage, t.plan_instances, t.customer_plans, t.plan_catalog,
                                 t.portal_users, as_of)
     write_snapshot(result, f"{out}/legacy_usage.parquet")

@@ -16,14 +16,13 @@ sharing.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.periods import AS_OF, RETENTION_DAYS, purge_cutoff, ts_lit
 from msgledger.operators.mutations import delete_using, delete_where
-from msgledger.session import work_dir
+from msgledger.session import checkpointed, output_dir
 from msgledger.sources.schemas import SCHEMAS
 from msgledger.sources.tables import Tables
 
@@ -67,14 +66,22 @@ def _pairs(df: DataFrame, entries: list[tuple[str, Column]]) -> DataFrame:
             .where(F.col("record_key").isNotNull()))
 
 
-def removal_log(messages: DataFrame, destinations: DataFrame, usages: DataFrame,
-                cutoff: datetime) -> DataFrame:
-    """Every record the purge removes: (table_name, record_key, removed_rows)."""
-    dm = doomed_messages(messages, cutoff)
+def doomed_key_sets(messages: DataFrame, destinations: DataFrame,
+                    cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """(doomed messages, doomed destinations), each with its id and side-table pointers."""
+    dm = doomed_messages(messages, cutoff).select(
+        "message_id", *[col for _, col in MESSAGE_SIDE_TABLES])
+    dd = destinations.join(dm.select("message_id"), "message_id", "left_semi").select(
+        "destination_id", *[col for _, col in DESTINATION_SIDE_TABLES])
+    return dm, dd
+
+
+def removal_log_from_sets(dm: DataFrame, dd: DataFrame, usages: DataFrame,
+                          cutoff: datetime) -> DataFrame:
+    """The removal log from already collected doomed key sets."""
     msg_pairs = _pairs(dm, [("messages", F.col("message_id")),
                             ("message_application_settings", F.col("message_id"))]
                        + [(name, F.col(col)) for name, col in MESSAGE_SIDE_TABLES])
-    dd = doomed_destinations(destinations, messages, cutoff)
     dest_pairs = _pairs(dd, [("destinations", F.col("destination_id"))]
                         + [(name, F.col(col)) for name, col in DESTINATION_SIDE_TABLES])
     keyed = (msg_pairs.unionByName(dest_pairs).distinct()
@@ -86,10 +93,18 @@ def removal_log(messages: DataFrame, destinations: DataFrame, usages: DataFrame,
     return keyed.unionByName(usage_rows)
 
 
+def removal_log(messages: DataFrame, destinations: DataFrame, usages: DataFrame,
+                cutoff: datetime) -> DataFrame:
+    """Every record the purge removes: (table_name, record_key, removed_rows)."""
+    dm, dd = doomed_key_sets(messages, destinations, cutoff)
+    return removal_log_from_sets(dm, dd, usages, cutoff)
+
+
 def surviving_tables(messages: DataFrame, destinations: DataFrame, usages: DataFrame,
-                     cutoff: datetime) -> dict[str, DataFrame]:
+                     cutoff: datetime, doomed_ids: DataFrame | None = None) -> dict[str, DataFrame]:
     """The messages, destinations and message_usages snapshots after the purge."""
-    gone = doomed_messages(messages, cutoff).select("message_id")
+    gone = doomed_ids if doomed_ids is not None else \
+        doomed_messages(messages, cutoff).select("message_id")
     return {
         "messages": delete_where(messages, F.col("date") < ts_lit(cutoff)),
         "destinations": delete_using(destinations, gone, "message_id"),
@@ -101,17 +116,21 @@ def retention_purge(spark: SparkSession, root: str, as_of: datetime = AS_OF,
                     retention_days: int = RETENTION_DAYS, out_dir: str | None = None) -> DataFrame:
     """Purge messages past the retention horizon; write survivors and the removal log.
 
-    Writes ``messages``, ``destinations`` and ``message_usages`` snapshots and
-    ``removed_records`` into a fresh folder (which can itself be purged again, and
-    then removes nothing) and returns the removal log.
+    The doomed message and destination key sets are taken from the input once and
+    checkpointed; the four writes (messages, destinations and message_usages
+    snapshots, and ``removed_records``) all derive from them.  The output folder
+    can itself be purged again, and then nothing is removed.  Returns the log.
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "retention-purge")
+    out = output_dir(spark, root, out_dir, "retention-purge")
     cutoff = purge_cutoff(as_of, retention_days)
-    survivors = surviving_tables(t.messages, t.destinations, t.message_usages, cutoff)
+    dm, dd = doomed_key_sets(t.messages, t.destinations, cutoff)
+    dm, dd = checkpointed(dm), checkpointed(dd)
+    survivors = surviving_tables(t.messages, t.destinations, t.message_usages, cutoff,
+                                 doomed_ids=dm.select("message_id"))
     for name, df in survivors.items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
-    removal_log(t.messages, t.destinations, t.message_usages, cutoff) \
+    removal_log_from_sets(dm, dd, t.message_usages, cutoff) \
         .write.mode("errorifexists").parquet(f"{out}/removed_records.parquet")
     return spark.read.parquet(f"{out}/removed_records.parquet")
 
@@ -190,6 +209,3 @@ def survivors_schema_check(spark: SparkSession, folder: str) -> dict[str, DataFr
     return {name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
             for name in ("messages", "destinations", "message_usages")}
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

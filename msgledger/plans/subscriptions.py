@@ -20,7 +20,7 @@ from msgledger.functions.periods import (AS_OF, in_window, midnight, month_abbr,
                                          report_window, ts_lit)
 from msgledger.functions.text import fold_address
 from msgledger.plans.reporting import build_usage_by_user
-from msgledger.session import checkpointed, work_dir
+from msgledger.session import checkpointed, output_dir
 from msgledger.sources.tables import Tables
 
 # The only window token the service schedules with.
@@ -277,7 +277,7 @@ def export_usage_tsv(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     blanks preserved.
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "usage-report")
+    out = output_dir(spark, root, out_dir, "usage-report")
     start, _ = report_window(as_of)
     target = f"{out}/MonthlyUserReport_{month_name(start)}{start.year}.csv"
     report = build_usage_by_user(t.portal_users, t.accounts, t.messages, t.message_usages, as_of)
@@ -305,7 +305,7 @@ def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     name, its folder and its row count (a subscription with no rows gets no folder).
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "report-exports")
+    out = output_dir(spark, root, out_dir, "report-exports")
     subs = t.report_subscriptions.where(F.col("is_active"))
     manifest = checkpointed(build_report_manifest(subs, as_of))
     # Each extract is computed once: the checkpoint feeds both its write and its row counts.
@@ -337,7 +337,7 @@ def export_report_xml(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     surrounding blanks kept.
     """
     t = Tables(spark, root)
-    out = out_dir or work_dir(spark, "report-xml")
+    out = output_dir(spark, root, out_dir, "report-xml")
     subs = t.report_subscriptions.where(F.col("is_active"))
     manifest = build_report_manifest(subs, as_of)
     rows = message_extract(manifest, subs, t.portal_users, t.messages, t.message_usages)

@@ -65,3 +65,16 @@ def checkpointed(df):
     """``df.checkpoint()`` into the session's reliable checkpoint folder (never a local one on a cluster)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def output_dir(spark: SparkSession, root: str, out_dir: str | None, label: str) -> str:
+    """The folder a job writes into: ``out_dir``, or a fresh one in the checkpoint folder.
+
+    Writing a snapshot over the folder it is read from would destroy the input
+    while it is being read, so an ``out_dir`` equal to the input folder is refused.
+    """
+    if out_dir is None:
+        return work_dir(spark, label)
+    if out_dir.rstrip("/") == root.rstrip("/"):
+        raise ValueError(f"output folder {out_dir} is the input folder; choose a new one")
+    return out_dir

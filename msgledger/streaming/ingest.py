@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from msgledger.functions.text import fold_address
-from msgledger.session import work_dir
+from msgledger.session import output_dir
 from msgledger.sources.schemas import SCHEMAS
 from msgledger.sources.tables import Tables, table_path
 
@@ -75,7 +75,7 @@ def start_confirm_users(spark: SparkSession, source: str, table: str, checkpoint
 
 def confirm_users_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream the portal users into a confirmed-users table and return the table."""
-    out = out_dir or work_dir(spark, "confirm-users")
+    out = output_dir(spark, root, out_dir, "confirm-users")
     run_to_completion(start_confirm_users(spark, table_path(root, "portal_users"),
                                           f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table").select(
@@ -132,7 +132,7 @@ def deduplicated_usage(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_usage_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream the usage records into a deduplicated usage table and return the table."""
-    out = out_dir or work_dir(spark, "usage-dedup")
+    out = output_dir(spark, root, out_dir, "usage-dedup")
     run_to_completion(start_usage_dedup(spark, table_path(root, "message_usages"),
                                         f"{out}/table", f"{out}/checkpoint"))
     return deduplicated_usage(spark, f"{out}/table")
@@ -188,7 +188,7 @@ def hourly_counts_table(spark: SparkSession, table: str) -> DataFrame:
 def stream_hourly_message_counts(spark: SparkSession, root: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Stream the messages into hourly counts that accept rows up to 20 days late."""
-    out = out_dir or work_dir(spark, "hourly-counts")
+    out = output_dir(spark, root, out_dir, "hourly-counts")
     run_to_completion(start_hourly_counts(spark, table_path(root, "messages"),
                                           f"{out}/table", f"{out}/checkpoint"))
     return hourly_counts_table(spark, f"{out}/table")
@@ -238,7 +238,7 @@ def sender_daily_units_table(spark: SparkSession, table: str) -> DataFrame:
 def stream_sender_daily_units(spark: SparkSession, root: str,
                               out_dir: str | None = None) -> DataFrame:
     """Stream the usage records into running accepted units per sender and day."""
-    out = out_dir or work_dir(spark, "sender-daily-units")
+    out = output_dir(spark, root, out_dir, "sender-daily-units")
     messages = Tables(spark, root).messages
     run_to_completion(start_sender_daily_units(spark, table_path(root, "message_usages"),
                                                messages, f"{out}/table", f"{out}/checkpoint"))

@@ -100,3 +100,9 @@ def test_get_or_create_reuses_existing_keys(spark):
     assert ids[(1, 10)] == 5
     assert sorted([ids[(2, 20)], ids[(None, 10)]]) == [6, 7]
     assert new_target.count() == 3
+
+
+def test_jobs_refuse_to_write_over_their_input(spark, odd_dir):
+    from msgledger.plans import renewal
+    with pytest.raises(ValueError, match="is the input folder"):
+        renewal.monthly_renewal(spark, odd_dir, out_dir=odd_dir)
