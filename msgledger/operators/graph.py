@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from msgledger.operators.skew import join_per_key
 from msgledger.session import checkpointed
 
 MAX_ROUNDS = 200
@@ -65,4 +66,5 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     labelled = (nodes.join(root_of, "node", "left")
                 .select("node", F.coalesce("component", "node").alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("node", "component", "size")
+    # One component may hold most nodes; its size is attached by broadcast.
+    return join_per_key(labelled, sizes, "component", "size").select("node", "component", "size")

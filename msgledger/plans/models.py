@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.text import fold_address, mail_domain
+from msgledger.operators.skew import join_per_key
 from msgledger.plans.delivery import BOUNCED
 from msgledger.plans.reporting import build_units_by_customer_month
 from msgledger.sources.tables import Tables
@@ -29,17 +30,23 @@ FEATURE_SPACE = 1 << 14
 def destination_features(destinations: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per destination with its label and model inputs.
 
-    Message fan-out and the sender's volume are per-key counts joined back, both
-    combined map-side before the join.
+    Message fan-out and the sender's volume are per-key counts (combined map-side)
+    joined back with the heavy-key split, so neither the bulk message nor the bulk
+    sender gathers in one task.
     """
     fanout = destinations.groupBy("message_id").agg(F.count(F.lit(1)).alias("fanout"))
     msg = messages.select("message_id", "message_type", "date", "subject",
                           fold_address("sender_address").alias("sender"))
-    volume = msg.groupBy("sender").agg(F.count(F.lit(1)).alias("sender_messages"))
-    return (destinations.select("destination_id", "message_id", "recipient_address", "status")
-            .join(msg, "message_id", "left")
-            .join(fanout, "message_id", "left")
-            .join(volume, "sender", "left")
+    # One row per message id found in destinations, weighted by its destinations.
+    per_message = fanout.join(msg, "message_id", "left")
+    per_sender = (per_message.groupBy("sender")
+                  .agg(F.sum("fanout").alias("sender_destinations"),
+                       F.count("message_type").alias("sender_messages")))
+    # A bulk message or a bulk sender is attached by broadcast, the rest by shuffle.
+    with_message = join_per_key(
+        destinations.select("destination_id", "message_id", "recipient_address", "status"),
+        per_message, "message_id", "fanout", how="left")
+    return (join_per_key(with_message, per_sender, "sender", "sender_destinations", how="left")
             .select(
                 "destination_id", "message_id",
                 F.col("status").isin(*BOUNCED).cast("double").alias("label"),

@@ -146,3 +146,16 @@ def test_forecast_runs_on_tables(spark, odd_dir):
     out = models.monthly_units_forecast(spark, odd_dir)
     assert out.where(F.col("forecast_units") < 0).count() == 0
     assert out.select("customer_id").distinct().count() == out.count()
+
+
+def test_join_per_key_splits_heavy_keys(spark):
+    from msgledger.operators.skew import join_per_key
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2000, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"),
+        "id")
+    per_key = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    out = join_per_key(rows, per_key, "key", "n", max_heavy=10)
+    assert out.count() == 3000
+    assert out.where("key = 'hot'").select("n").distinct().collect()[0].n == 2000
+    text = out.sparkSession._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
+    assert "BroadcastHashJoin" in text
