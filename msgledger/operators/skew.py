@@ -24,10 +24,9 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, weight: str,
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
-    total = per_key.agg(F.sum(weight).alias("__total"))
-    # One aggregate row; the heavy keys are at most max_heavy rows by construction.
-    heavy_flag = per_key.crossJoin(F.broadcast(total)).withColumn(
-        "__heavy", F.col(weight) * F.lit(max_heavy) >= F.col("__total")).drop("__total")
+    total = per_key.agg(F.sum(weight)).scalar()
+    # The heavy keys are at most max_heavy rows by construction, so they may be broadcast.
+    heavy_flag = per_key.withColumn("__heavy", F.col(weight) * F.lit(max_heavy) >= total)
     heavy = heavy_flag.where("__heavy").drop("__heavy")
     light = heavy_flag.where(~F.col("__heavy")).drop("__heavy")
     heavy_rows = rows.join(F.broadcast(heavy), key)

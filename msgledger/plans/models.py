@@ -21,6 +21,7 @@ from msgledger.functions.text import fold_address, mail_domain
 from msgledger.operators.skew import join_per_key
 from msgledger.plans.delivery import BOUNCED
 from msgledger.plans.reporting import build_units_by_customer_month
+from msgledger.session import checkpointed
 from msgledger.sources.tables import Tables
 
 HOLDOUT_BUCKETS = 5          # one destination in five is held out, by hash of its id
@@ -72,7 +73,12 @@ def bounce_pipeline() -> Pipeline:
 
 
 def train_and_score(features: DataFrame) -> DataFrame:
-    """Fit on the training slice; score every row with its bounce probability."""
+    """Fit on the training slice; score every row with its bounce probability.
+
+    The features are written once to the checkpoint folder: fitting and scoring
+    both read them, and neither repeats the joins that built them.
+    """
+    features = checkpointed(features)
     fitted = bounce_pipeline().fit(features.where(~F.col("held_out")))
     scored = fitted.transform(features)
     return scored.select("destination_id", "message_id", "label", "held_out",
@@ -101,9 +107,9 @@ def fit_trends(history: DataFrame) -> DataFrame:
     of the whole history count as zero when missing.
     """
     indexed = history.withColumn("m", F.col("year") * 12 + F.col("month") - 1)
-    last = indexed.agg(F.max("m").alias("last_m"))
+    last = indexed.agg(F.max("m")).scalar()
     spans = (indexed.groupBy("customer_id").agg(F.min("m").alias("first_m"))
-             .crossJoin(F.broadcast(last)))
+             .withColumn("last_m", last))
     months = spans.select("customer_id", "last_m",
                           F.explode(F.sequence("first_m", "last_m")).alias("m"))
     filled = (months.join(indexed.select("customer_id", "m", "units"), ["customer_id", "m"], "left")

@@ -50,21 +50,23 @@ def transition(plans: DataFrame, lookups: DataFrame, month_start: datetime = MON
                as_of: datetime = AS_OF) -> DataFrame:
     """Activate every ToBeActivated plan, then cancel Active plans whose termination has come.
 
-    The status ids come from a one-row aggregate of the lookups, joined as a
-    broadcast of exactly one row.
+    The status ids come from a one-row aggregate of the lookups, read once as a
+    scalar subquery into a struct column; the plans are never joined.
     """
     ids = plan_status_row(lookups)
-    staged = plans.crossJoin(F.broadcast(ids))
+    staged = plans.withColumn("__ids", ids.select(F.struct(*ids.columns)).scalar())
+    active, to_be_activated, cancelled_id = (
+        F.col(f"__ids.{c}") for c in ("active_id", "to_be_activated_id", "cancelled_id"))
     stamp = {"modified_by": F.lit(RENEWAL_SERVICE), "modified_date": ts_lit(as_of)}
     activated = update_where(
-        staged, F.col("status_lookup_id") == F.col("to_be_activated_id"),
-        {"status_lookup_id": F.col("active_id"),
+        staged, F.col("status_lookup_id") == to_be_activated,
+        {"status_lookup_id": active,
          "notes": append_note("notes", ACTIVATED_NOTE), **stamp})
     cancelled = update_where(
         activated,
-        (F.col("status_lookup_id") == F.col("active_id"))
+        (F.col("status_lookup_id") == active)
         & (F.col("termination_date") <= ts_lit(month_start)),
-        {"status_lookup_id": F.col("cancelled_id"),
+        {"status_lookup_id": cancelled_id,
          "notes": append_note("notes", CANCELLED_NOTE), **stamp})
     return cancelled.select(*PLAN_COLUMNS)
 
@@ -319,10 +321,10 @@ def renewal_projection(spark: SparkSession, root: str, first_month: datetime = d
         plans = spark.read.schema(SCHEMAS["customer_plans"]).parquet(
             f"{out}/run{k}/customer_plans.parquet")
         usage = spark.read.schema(SCHEMAS["plan_usage"]).parquet(f"{out}/run{k}/plan_usage.parquet")
-        current = usage.agg(F.count_if("is_current").alias("current_after"))
-        reports.append(run.stats().crossJoin(current).select(
+        current = usage.agg(F.count_if("is_current")).scalar()
+        reports.append(run.stats().select(
             F.lit(k).cast("int").alias("run"), ts_lit(month_start).alias("month_start"),
-            "closed", "renewed", "opened", "current_after"))
+            "closed", "renewed", "opened", current.alias("current_after")))
     result = reports[0]
     for report in reports[1:]:
         result = result.unionByName(report)

@@ -97,8 +97,8 @@ def build_monthly_volume(messages: DataFrame, usages: DataFrame,
     usage_rows = (usages.where(in_window(F.col("created_date"), start, end))
                   .agg(F.count(F.lit(1)).alias("usage_rows")))
     message_rows = (messages.where(in_window(F.col("date"), start, end))
-                    .agg(F.count(F.lit(1)).alias("messages")))
-    return usage_rows.crossJoin(message_rows)
+                    .agg(F.count(F.lit(1)))).scalar()
+    return usage_rows.select("usage_rows", message_rows.alias("messages"))
 
 
 def monthly_volume(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -58,14 +58,13 @@ def seed_lookup_category(lookups: DataFrame, category: str = MANAGER_TYPE_CATEGO
     entry_df = spark.createDataFrame(
         [(i + 1, value, description) for i, (value, description) in enumerate(entries)],
         entry_schema)
-    tops = lookups.agg(F.max("lookup_id").alias("top_id"),
-                       F.max("lookup_category_id").alias("top_category"),
-                       F.max("category_code").alias("top_code"))
-    # Both sides are bounded: one aggregate row times the handful of seeded entries.
-    rows = entry_df.crossJoin(F.broadcast(tops)).select(
-        (F.coalesce("top_id", F.lit(0)) + F.col("position")).alias("lookup_id"),
-        (F.coalesce("top_category", F.lit(0)) + 1).alias("lookup_category_id"),
-        (F.col("top_code") + CATEGORY_CODE_STEP).cast("int").alias("category_code"),
+    top_id, top_category, top_code = (
+        lookups.agg(F.max(c)).scalar()
+        for c in ("lookup_id", "lookup_category_id", "category_code"))
+    rows = entry_df.select(
+        (F.coalesce(top_id, F.lit(0)) + F.col("position")).alias("lookup_id"),
+        (F.coalesce(top_category, F.lit(0)) + 1).alias("lookup_category_id"),
+        (top_code + CATEGORY_CODE_STEP).cast("int").alias("category_code"),
         F.lit(category).alias("category"), "value", "description",
         F.lit(True).alias("is_active"), ts_lit(as_of).alias("create_date"))
     return append(lookups, rows)
@@ -104,12 +103,12 @@ def backfill_manager_details(managers: DataFrame, links: DataFrame, lookups: Dat
     flags from the link row; each matching (manager, link) pair gives one row, with
     no duplicate guard.
     """
-    type_id = manager_type_id(lookups, manager_type)
+    type_id = manager_type_id(lookups, manager_type).scalar()
     return (managers.select(F.col("manager_id"), "first_name", "last_name")
             .join(links, "manager_id")
-            .crossJoin(F.broadcast(type_id))
             .select("manager_id", F.lit(ACCOUNT_MANAGER_NOTE).alias("notes"),
-                    "first_name", "last_name", "type_lookup_id", "provider_id", "customer_id",
+                    "first_name", "last_name", type_id.alias("type_lookup_id"),
+                    "provider_id", "customer_id",
                     "created_by", "create_date", "modified_by", "modified_date",
                     "is_primary_contact", "is_active"))
 
