@@ -7,6 +7,10 @@ map-side and never gathered into one task.  The rounds converge in O(log^2 n)
 steps to stars whose centres are the smallest node of each component.  Each
 round's edge set is checkpointed, which keeps the plan short and lets a lost
 executor recompute only the current round.
+
+The rounds stop as soon as the edges form stars: no node is both the lower and
+the upper end of edges, and every upper end has exactly one edge.  That test is
+one aggregate per node, combined map-side, instead of comparing whole edge sets.
 """
 
 from __future__ import annotations
@@ -42,6 +46,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(moved)
 
 
+def _is_stars(edges: DataFrame) -> bool:
+    """True when every component is a star centred on its smallest node."""
+    ends = (edges.select(F.col("lo").alias("node"), F.lit(1).alias("as_lo"), F.lit(0).alias("as_hi"))
+            .unionByName(edges.select(F.col("hi").alias("node"), F.lit(0).alias("as_lo"),
+                                      F.lit(1).alias("as_hi"))))
+    per_node = ends.groupBy("node").agg(F.max("as_lo").alias("as_lo"), F.sum("as_hi").alias("as_hi"))
+    return per_node.where(((F.col("as_lo") == 1) & (F.col("as_hi") > 0))
+                          | (F.col("as_hi") > 1)).isEmpty()
+
+
 def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component, size) for every node of ``links`` (columns ``a`` and ``b``).
 
@@ -52,17 +66,14 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     nodes = (links.select(F.col("a").alias("node"))
              .unionByName(links.select(F.col("b").alias("node"))).distinct())
     edges = checkpointed(_canonical(links))
-    edge_count = edges.count()
     for _ in range(max_rounds):
-        nxt = checkpointed(_small_star(_large_star(edges)))
-        nxt_count = nxt.count()
-        if nxt_count == edge_count and nxt.exceptAll(edges).isEmpty():
+        if _is_stars(edges):
             break
-        edges, edge_count = nxt, nxt_count
+        edges = checkpointed(_small_star(_large_star(edges)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged: every non-root node has exactly one edge, to its component's root.
-    root_of = nxt.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    # Stars: every non-root node has exactly one edge, to its component's root.
+    root_of = edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     labelled = (nodes.join(root_of, "node", "left")
                 .select("node", F.coalesce("component", "node").alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

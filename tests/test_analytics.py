@@ -101,6 +101,24 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in got} == {"n0000"} and {r.size for r in got} == {n + 1}
 
 
+def test_components_of_random_graphs_match_union_find(spark):
+    # Many small random graphs side by side, with disjoint node names: leaves shared
+    # by two low nodes, self loops, repeated edges in both directions, NULL ends.
+    import random
+    rnd = random.Random(11)
+    pairs = []
+    for g in range(40):
+        size = rnd.randint(1, 12)
+        for _ in range(rnd.randint(0, 2 * size)):
+            a, b = rnd.randrange(size), rnd.randrange(size)
+            pairs.append((f"g{g:02d}-{a:02d}", f"g{g:02d}-{b:02d}"))
+    pairs += [("v-1", "v-3"), ("v-2", "v-3"), ("v-2", "v-3"), ("v-3", "v-1"), ("w-1", "w-1")]
+    with_nulls = pairs + [("x-1", None), (None, "x-2"), (None, None)]
+    links = spark.createDataFrame(with_nulls, "a string, b string")
+    got = {r.node: (r.component, r.size) for r in connected_components(links).collect()}
+    assert got == _union_find(pairs)
+
+
 def test_bounce_classifier_learns_a_planted_signal(spark):
     # Made-up deliveries for the test: one recipient domain bounces far more often.
     import random
