@@ -287,6 +287,15 @@ def export_usage_tsv(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     return spark.read.options(**TSV_READ_OPTIONS).schema(USAGE_REPORT_SCHEMA).csv(target)
 
 
+def _by_subscription(rows: DataFrame) -> DataFrame:
+    """All rows of a subscription in one task, so each subscription gets exactly one file.
+
+    A subscription's attachment is one file and a file has one writer, so a large
+    subscription is written by one task; the extract itself is computed in parallel.
+    """
+    return rows.repartition("subscription_id")
+
+
 def _manifest_with_counts(manifest: DataFrame, rows: DataFrame, out: str) -> DataFrame:
     counts = rows.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("rows"))
     return (manifest.join(counts, "subscription_id", "left")
@@ -307,15 +316,16 @@ def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "report-exports")
     subs = t.report_subscriptions.where(F.col("is_active"))
-    manifest = checkpointed(build_report_manifest(subs, as_of))
+    # The manifest is one row per subscription and deterministic, so it is recomputed.
+    manifest = build_report_manifest(subs, as_of)
     # Each extract is computed once: the checkpoint feeds both its write and its row counts.
     tsv_rows = checkpointed(usage_extract(manifest, subs, t.portal_users, t.accounts, t.messages,
                                           t.message_usages, as_of))
     xml_rows = checkpointed(message_extract(manifest, subs, t.portal_users, t.messages,
                                             t.message_usages))
-    tsv_rows.repartition("subscription_id").write.partitionBy("subscription_id") \
+    _by_subscription(tsv_rows).write.partitionBy("subscription_id") \
         .options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/tsv")
-    xml_rows.repartition("subscription_id").write.partitionBy("subscription_id") \
+    _by_subscription(xml_rows).write.partitionBy("subscription_id") \
         .format("xml").options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/xml")
     written = tsv_rows.select("subscription_id").unionByName(xml_rows.select("subscription_id"))
     return _manifest_with_counts(manifest, written, out)
@@ -341,7 +351,7 @@ def export_report_xml(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     subs = t.report_subscriptions.where(F.col("is_active"))
     manifest = build_report_manifest(subs, as_of)
     rows = message_extract(manifest, subs, t.portal_users, t.messages, t.message_usages)
-    rows.repartition("subscription_id").write.partitionBy("subscription_id").format("xml") \
+    _by_subscription(rows).write.partitionBy("subscription_id").format("xml") \
         .options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/xml")
     return (spark.read.format("xml").option("rowTag", XML_ROW_TAG)
             .option("ignoreSurroundingSpaces", "false")

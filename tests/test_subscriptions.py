@@ -64,3 +64,13 @@ def test_export_reports_counts_rows(spark, odd_dir, scratch_dir):
     active = subscriptions.Tables(spark, odd_dir).report_subscriptions.where("is_active").count()
     assert manifest.count() == active
     assert manifest.where(F.col("rows") < 0).count() == 0
+    # Every subscription with rows has exactly one file, holding exactly its rows.
+    for row in manifest.where(F.col("rows") > 0).collect():
+        folder = row.path.replace("file:", "")
+        files = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert len(files) == 1, (row.subscription_id, files)
+        if row.format == "tsv":
+            back = spark.read.options(**subscriptions.TSV_READ_OPTIONS).csv(folder)
+        else:
+            back = spark.read.format("xml").option("rowTag", subscriptions.XML_ROW_TAG).load(folder)
+        assert back.count() == row.rows
