@@ -98,16 +98,26 @@ def dedup_batch_writer(table: str):
 
     The table is partitioned by the day of ``created_date``; a redelivered copy has
     the same day, so each batch is compared only with the partitions of the days it
-    carries (the join on ``day`` prunes the others).  Rows equal in all four
-    columns, NULL equal to NULL, are the same row.  A replayed batch finds its own
-    rows already written and adds nothing, so no state store is needed.
+    carries.  Those days are read first (one small aggregate: a batch holds at most
+    one row per calendar day of its span) and filter the table's partitions
+    before any file is listed; the anti join alone would not prune, so every batch
+    would read the whole table.  Rows equal in all four columns, NULL equal to
+    NULL, are the same row.  A replayed batch finds its own rows already written
+    and adds nothing, so no state store is needed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = (batch.dropDuplicates(USAGE_COLUMNS)
                  .withColumn("day", F.to_date("created_date")))
         if _table_exists(spark, table):
-            held = spark.read.schema(fresh.schema).parquet(table)
+            days = [r.day for r in fresh.select("day").distinct().collect()]
+            if not days:
+                return
+            known = [d for d in days if d is not None]
+            in_days = F.col("day").isin(known) if known else F.lit(False)
+            if len(known) < len(days):
+                in_days = in_days | F.col("day").isNull()
+            held = spark.read.schema(fresh.schema).parquet(table).where(in_days)
             same = [fresh[c].eqNullSafe(held[c]) for c in USAGE_COLUMNS + ["day"]]
             cond = same[0]
             for c in same[1:]:
