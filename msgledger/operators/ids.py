@@ -3,22 +3,25 @@
 A global ``row_number()`` moves every row to one task.  Instead rows are range
 partitioned on the order, which keeps buckets in order; each bucket is counted,
 the (few) counts are prefix-summed into offsets, and each row takes its bucket's
-offset plus its rank inside the bucket.  The result depends only on the order, not
-on how the input was partitioned.
+offset plus its position inside the bucket.  Buckets are the partitions of a
+checkpoint, so the position comes from sorting within the partition, with no
+second shuffle.  The result depends only on the order, not on how the input was
+partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from msgledger.session import checkpointed
 
 _BUCKET = "__bucket"
-_OFFSET = "__offset"
+# monotonically_increasing_id() puts the partition index above the low 33 bits.
+_ROW_BITS = 33
 
 
 def assign_dense_ids(rows: DataFrame, order: Sequence[str], id_col: str, base: int = 0,
@@ -27,25 +30,26 @@ def assign_dense_ids(rows: DataFrame, order: Sequence[str], id_col: str, base: i
 
     ``order`` must be a total order (end it with a unique column).  The bucketed
     rows are checkpointed so that bucket membership is fixed before it is counted
-    and ranked, whatever the retries.
+    and ranked, whatever the retries; partition ``i`` of the checkpoint is bucket ``i``.
     """
     spark = rows.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = checkpointed(rows.repartitionByRange(n, *order)
                             .withColumn(_BUCKET, F.spark_partition_id()))
     counts = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())
-    offsets, running = [], 0
+    offsets, running = {}, 0
     for bucket, count in counts:
-        offsets.append((int(bucket), running))
+        offsets[int(bucket)] = running
         running += int(count)
-    offset_schema = StructType([StructField(_BUCKET, LongType()), StructField(_OFFSET, LongType())])
-    offset_df = spark.createDataFrame(offsets, offset_schema)
-    within = Window.partitionBy(_BUCKET).orderBy(*order)
-    # The offsets table has one row per bucket, at most ``n`` rows.
-    return (bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("long"))
-            .join(F.broadcast(offset_df), _BUCKET)
-            .withColumn(id_col, F.lit(base) + F.col(_OFFSET) + F.row_number().over(within))
-            .drop(_BUCKET, _OFFSET))
+    if not offsets:
+        return bucketed.withColumn(id_col, F.lit(None).cast("long")).drop(_BUCKET)
+    # At most ``n`` entries, one per bucket.
+    offset_of = F.create_map(*[F.lit(v) for v in chain.from_iterable(offsets.items())])
+    position = (F.monotonically_increasing_id()
+                - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS))
+    return (bucketed.sortWithinPartitions(*order)
+            .withColumn(id_col, F.lit(base) + offset_of[F.col(_BUCKET)] + position + 1)
+            .drop(_BUCKET))
 
 
 def max_id(df: DataFrame, col: str) -> int:

@@ -64,6 +64,17 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert pairs_a == pairs_b == {(k, k + 11) for k in range(500)}
 
 
+def test_dense_ids_rank_without_a_second_shuffle(spark):
+    from msgledger.operators.ids import assign_dense_ids
+    rows = spark.range(0, 300).select((F.col("id") % 30).alias("g"), F.col("id").alias("u"))
+    ranked = assign_dense_ids(rows, ["g", "u"], "new_id", buckets=6)
+    assert "Exchange" not in ranked._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.g, r.u, r.new_id) for r in ranked.collect())
+    assert [r[2] for r in got] == list(range(1, 301))
+    empty = assign_dense_ids(rows.where("u < 0"), ["g", "u"], "new_id")
+    assert empty.count() == 0 and "new_id" in empty.columns
+
+
 def test_seed_config_adds_only_missing_pairs(spark):
     # Made-up configuration rows for the test.
     target = spark.createDataFrame(
