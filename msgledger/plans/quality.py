@@ -7,10 +7,11 @@ reported as tables so they can be watched and repaired.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.functions.text import fold_address
+from msgledger.operators.ids import assign_dense_ids
 from msgledger.session import checkpointed, output_dir
 from msgledger.sources.tables import Tables
 
@@ -194,13 +195,24 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 
 
 def build_period_gaps(usage: DataFrame) -> DataFrame:
-    order = (Window.partitionBy("customer_plan_instance_id", "user_id")
-             .orderBy("start_date", "plan_usage_id"))
-    return (usage.where(not_deleted())
-            .select("plan_usage_id", "start_date",
-                    F.lag("plan_usage_id").over(order).alias("previous_id"),
-                    F.lag("end_date").over(order).alias("previous_end"))
-            .where(F.col("previous_id").isNotNull())
+    """Each period paired with its predecessor on the same instance and user, where time is uncovered.
+
+    A window partitioned by instance and user would move a whole user's history
+    into one task.  Instead every live period gets its dense rank in the order
+    (instance, user, start_date, plan_usage_id), computed over range buckets, and
+    is joined to the period ranked just before it; the pair counts only when both
+    belong to the same instance and user.  The join key is unique on both sides.
+    """
+    keys = ["customer_plan_instance_id", "user_id"]
+    live = usage.where(not_deleted()).select(*keys, "plan_usage_id", "start_date", "end_date")
+    ranked = assign_dense_ids(live, [*keys, "start_date", "plan_usage_id"], "seq")
+    previous = ranked.select((F.col("seq") + 1).alias("seq"),
+                             *[F.col(k).alias(f"previous_{k}") for k in keys],
+                             F.col("plan_usage_id").alias("previous_id"),
+                             F.col("end_date").alias("previous_end"))
+    same_owner = [F.col(k).eqNullSafe(F.col(f"previous_{k}")) for k in keys]
+    return (ranked.join(previous, "seq")
+            .where(same_owner[0] & same_owner[1])
             .select("plan_usage_id", "previous_id",
                     (F.timestamp_diff("SECOND", F.col("previous_end"), F.col("start_date"))
                      - F.lit(1)).cast("long").alias("gap_seconds"))

@@ -7,7 +7,7 @@ from datetime import datetime as dt
 
 from pyspark.sql import functions as F
 
-from msgledger.plans import renewal, reporting, retention
+from msgledger.plans import quality, renewal, reporting, retention
 from msgledger.sources.schemas import SCHEMAS
 
 
@@ -135,3 +135,31 @@ def test_monthly_run_quirks(spark):
     assert (s.plan_usage_id, s.customer_plan_instance_id, s.user_id, s.renewal_count) == (6, 10, 1, 1)
     assert (s.start_date, s.end_date, s.month, s.change_notes) == (
         dt(2024, 2, 1), dt(2024, 2, 29, 23, 59, 59), 2, "Plan Renewed")
+
+
+def test_period_gaps_of_a_hot_user_match_a_brute_force(spark):
+    # One (instance, user) pair holds most periods, so its history spans many
+    # range buckets; starts tie, some rows are deleted and some have no flag.
+    import random
+    from datetime import timedelta
+    rnd = random.Random(3)
+    rows = []
+    for i in range(1, 401):
+        owner = (1, 7) if i <= 300 else (rnd.randint(2, 5), rnd.randint(1, 3))
+        start = dt(2023, 1, 1) + timedelta(days=rnd.randint(0, 200))
+        rows.append({"plan_usage_id": i, "customer_plan_instance_id": owner[0], "user_id": owner[1],
+                     "start_date": start, "end_date": start + timedelta(days=rnd.randint(0, 40)),
+                     "is_deleted": rnd.choice([False, False, True, None])})
+    live = sorted((r for r in rows if not r["is_deleted"]),
+                  key=lambda r: (r["customer_plan_instance_id"], r["user_id"],
+                                 r["start_date"], r["plan_usage_id"]))
+    expected = set()
+    for prev, cur in zip(live, live[1:]):
+        if (prev["customer_plan_instance_id"], prev["user_id"]) == \
+                (cur["customer_plan_instance_id"], cur["user_id"]):
+            gap = int((cur["start_date"] - prev["end_date"]).total_seconds()) - 1
+            if gap > 0:
+                expected.add((cur["plan_usage_id"], prev["plan_usage_id"], gap))
+    got = quality.build_period_gaps(frame(spark, "plan_usage", rows))
+    assert {tuple(r) for r in got.collect()} == expected
+    assert expected
