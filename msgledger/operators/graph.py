@@ -62,7 +62,9 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``component`` is the smallest node of the component in the column's order.
     Raises if the rounds have not converged after ``max_rounds``.
     """
-    links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    # The links are computed once: the node list and the first edge set both read them.
+    links = checkpointed(links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+                         .select("a", "b"))
     nodes = (links.select(F.col("a").alias("node"))
              .unionByName(links.select(F.col("b").alias("node"))).distinct())
     edges = checkpointed(_canonical(links))
