@@ -166,6 +166,30 @@ def test_forecast_runs_on_tables(spark, odd_dir):
     assert out.select("customer_id").distinct().count() == out.count()
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_forecast_matches_numpy_least_squares(spark, request, folder):
+    import numpy as np
+    from msgledger.plans.reporting import build_units_by_customer_month
+    t = Tables(spark, request.getfixturevalue(folder))
+    history = build_units_by_customer_month(t.accounts, t.portal_users, t.messages, t.message_usages)
+    rows = [(r.customer_id, r.year * 12 + r.month - 1, r.units) for r in history.collect()]
+    last_m = max(m for _, m, _ in rows)
+    per_account = {}
+    for cid, m, units in rows:
+        per_account.setdefault(cid, {})[m] = units
+    got = {r.customer_id: r for r in models.fit_trends(history).collect()}
+    assert set(got) == set(per_account)
+    for cid, months in per_account.items():
+        xs = np.arange(min(months) - last_m, 1, dtype=float)
+        ys = np.array([months.get(int(x) + last_m, 0) for x in xs], dtype=float)
+        slope, intercept = np.polyfit(xs, ys, 1) if len(xs) > 1 else (0.0, ys[0])
+        r = got[cid]
+        assert r.history_months == len(xs) and r.last_units == ys[-1]
+        assert r.trend_per_month == pytest.approx(slope, rel=1e-6, abs=1e-6)
+        assert r.forecast_units == pytest.approx(max(intercept + slope, 0.0), rel=1e-6, abs=1e-6)
+        assert (r.forecast_year * 12 + r.forecast_month - 1) == last_m + 1
+
+
 def test_join_per_key_splits_heavy_keys(spark):
     from msgledger.operators.skew import join_per_key
     rows = spark.range(0, 3000).select(
