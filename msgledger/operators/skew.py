@@ -26,7 +26,9 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, weight: str,
         raise ValueError(f"unsupported join type {how}")
     total = per_key.agg(F.sum(weight)).scalar()
     # The heavy keys are at most max_heavy rows by construction, so they may be broadcast.
-    heavy_flag = per_key.withColumn("__heavy", F.col(weight) * F.lit(max_heavy) >= total)
+    # A NULL weight (or an empty table) counts as light, so no key is dropped.
+    heavy_flag = per_key.withColumn(
+        "__heavy", F.coalesce(F.col(weight) * F.lit(max_heavy) >= total, F.lit(False)))
     heavy = heavy_flag.where("__heavy").drop("__heavy")
     light = heavy_flag.where(~F.col("__heavy")).drop("__heavy")
     heavy_rows = rows.join(F.broadcast(heavy), key)

@@ -201,3 +201,15 @@ def test_join_per_key_splits_heavy_keys(spark):
     assert out.where("key = 'hot'").select("n").distinct().collect()[0].n == 2000
     text = out.sparkSession._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
     assert "BroadcastHashJoin" in text
+
+
+def test_join_per_key_keeps_keys_with_null_weight(spark):
+    from msgledger.operators.skew import join_per_key
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, id int")
+    per_key = spark.createDataFrame([("a", 2, "x"), ("b", None, "y")], "key string, n long, v string")
+    inner = {(r.id, r.v) for r in join_per_key(rows, per_key, "key", "n").collect()}
+    assert inner == {(1, "x"), (2, "x"), (3, "y")}
+    left = {(r.id, r.v) for r in join_per_key(rows, per_key, "key", "n", how="left").collect()}
+    assert left == {(1, "x"), (2, "x"), (3, "y"), (4, None)}
+    empty = per_key.where("n > 100")
+    assert join_per_key(rows, empty, "key", "n", how="left").count() == 4
