@@ -7,6 +7,6 @@ DataFrame transformations.  Jobs never mutate their inputs: each returns the nex
 snapshot, and the few that write do so to a fresh location.
 """
 
-from msgledger.session import build_session, work_dir
+from msgledger.session import build_session, size_shuffles, work_dir
 
-__all__ = ["build_session", "work_dir"]
+__all__ = ["build_session", "size_shuffles", "work_dir"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from msgledger.session import build_session
+from msgledger.session import build_session, size_shuffles
 
 # Job name -> module that defines the job function of that name.
 JOB_MODULES = {
@@ -73,6 +73,7 @@ def main(argv: list[str] | None = None) -> None:
                 print(name)
         return
     spark = build_session(master=args.master)
+    size_shuffles(spark, args.tables)
     result = job(args.job)(spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

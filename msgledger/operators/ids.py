@@ -17,7 +17,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgledger.session import checkpointed
+from msgledger.session import checkpointed, shuffle_partitions
 
 _BUCKET = "__bucket"
 # monotonically_increasing_id() puts the partition index above the low 33 bits.
@@ -33,7 +33,7 @@ def assign_dense_ids(rows: DataFrame, order: Sequence[str], id_col: str, base: i
     and ranked, whatever the retries; partition ``i`` of the checkpoint is bucket ``i``.
     """
     spark = rows.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or shuffle_partitions(spark)
     bucketed = checkpointed(rows.repartitionByRange(n, *order)
                             .withColumn(_BUCKET, F.spark_partition_id()))
     counts = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())

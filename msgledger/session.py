@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -32,6 +33,45 @@ def build_session(app_name: str = "msgledger", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Snapshot bytes one initial shuffle partition is sized for.  Adaptive execution
+# then merges small neighbouring partitions down to its advisory size.
+BYTES_PER_SHUFFLE_PARTITION = 256 * 1024 * 1024
+INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def snapshot_bytes(spark: SparkSession, root: str) -> int:
+    """Total size of the files under a snapshot folder (one metadata call)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def size_shuffles(spark: SparkSession, root: str,
+                  bytes_per_partition: int = BYTES_PER_SHUFFLE_PARTITION) -> int:
+    """Start shuffles with one partition per ``bytes_per_partition`` of the snapshot.
+
+    Adaptive execution only merges shuffle partitions, so the initial count has to
+    cover the largest input: Spark's default of 200 would put half a terabyte into
+    each partition of a 100 TB snapshot.  The count is never below
+    ``spark.sql.shuffle.partitions``, and a count already set is left as it is.
+    Returns the initial count in force.
+    """
+    current = spark.conf.get(INITIAL_PARTITIONS_KEY, None)
+    if current:
+        return int(current)
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = max(floor, math.ceil(snapshot_bytes(spark, root) / bytes_per_partition))
+    spark.conf.set(INITIAL_PARTITIONS_KEY, str(count))
+    return count
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions a shuffle starts with under the session's settings."""
+    initial = spark.conf.get(INITIAL_PARTITIONS_KEY, None)
+    return int(initial) if initial else int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
     root = spark.sparkContext.getCheckpointDir()
