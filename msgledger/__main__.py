@@ -19,7 +19,8 @@ JOB_MODULES = {
     "msgledger.sources.tables": ["load_raw_tables"],
     "msgledger.plans.reporting": ["usage_by_user", "monthly_volume", "top_senders",
                                   "unattributed_usage", "units_by_customer_month",
-                                  "monthly_active_senders", "rejection_rate_by_type"],
+                                  "monthly_active_senders", "rejection_rate_by_type",
+                                  "billing_reconciliation"],
     "msgledger.plans.delivery": ["daily_message_volume", "delivery_status_summary",
                                  "fanout_distribution", "largest_mailings", "recipient_domains",
                                  "late_messages", "orphan_destinations"],

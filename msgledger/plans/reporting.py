@@ -296,3 +296,76 @@ SELECT message_type, usage_rows, rejected, unknown,
        CASE WHEN usage_rows - unknown <> 0 THEN rejected::DOUBLE / (usage_rows - unknown) END AS rejected_share
 FROM g
 """
+
+
+def accepted_units_per_sender_day(messages: DataFrame, usages: DataFrame) -> DataFrame:
+    """Accepted units per folded sender and calendar day of the usage record.
+
+    Usage is summed per message and day before the join to its message, and per
+    sender and day after it, so a bulk sender ends as one row per day.
+    """
+    per_message_day = (accepted_usage(usages)
+                       .groupBy("message_id", F.to_date("created_date").alias("day"))
+                       .agg(F.sum(F.coalesce("units_sent", F.lit(0))).alias("units")))
+    return (per_message_day.join(sender_of(messages), "message_id")
+            .where(F.col("sender").isNotNull())
+            .groupBy("sender", "day").agg(F.sum("units").alias("units")))
+
+
+def build_billing_reconciliation(periods: DataFrame, users: DataFrame, messages: DataFrame,
+                                 usages: DataFrame) -> DataFrame:
+    """Each live billing period's recorded units beside the accepted units its user sent.
+
+    A period covers the calendar days from its start date's day through its end
+    date's day; the user's sends are those from the user's folded address (users
+    sharing an address each see the address's whole sum).  Periods are expanded
+    into the months they touch and joined with the daily sums on (sender, month),
+    so each period meets at most a month of days and no sender's history is
+    paired with all of its periods.  A period meeting no sends keeps one row
+    through the outer joins and gets zero.
+    """
+    daily = accepted_units_per_sender_day(messages, usages).select(
+        F.col("sender").alias("d_sender"), F.trunc("day", "month").alias("d_month"), "day", "units")
+    start_day, end_day = F.to_date("start_date"), F.to_date("end_date")
+    months = F.when(end_day >= start_day, F.sequence(
+        F.trunc(start_day, "month"), F.trunc(end_day, "month"), F.expr("INTERVAL 1 MONTH")))
+    period_cols = ["plan_usage_id", "user_id", "start_date", "end_date", "recorded_units"]
+    expanded = (periods.where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
+                .join(users.select("user_id", fold_address("address").alias("sender")), "user_id")
+                .select("plan_usage_id", "user_id", "start_date", "end_date",
+                        F.col("units_sent").alias("recorded_units"), "sender",
+                        start_day.alias("start_day"), end_day.alias("end_day"),
+                        F.explode_outer(months).alias("month")))
+    covered = ((F.col("sender") == F.col("d_sender")) & (F.col("month") == F.col("d_month"))
+               & F.col("day").between(F.col("start_day"), F.col("end_day")))
+    totals = (expanded.join(daily, covered, "left")
+              .groupBy(*period_cols)
+              .agg(F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("accepted_units")))
+    return totals.withColumn(
+        "unrecorded_units", (F.col("accepted_units") - F.col("recorded_units")).cast("long"))
+
+
+def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Units recorded on each live billing period against the accepted units actually sent."""
+    t = Tables(spark, root)
+    return build_billing_reconciliation(t.plan_usage, t.portal_users, t.messages, t.message_usages)
+
+
+BILLING_RECONCILIATION_SQL = """
+WITH sent AS (
+  SELECT lower(rtrim(m.sender_address)) AS k, CAST(u.created_date AS DATE) AS day,
+         sum(coalesce(u.units_sent, 0)) AS units
+  FROM message_usages u JOIN messages m ON m.message_id = u.message_id
+  WHERE u.is_rejected = false AND m.sender_address IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT p.plan_usage_id, p.user_id, p.start_date, p.end_date, p.units_sent AS recorded_units,
+       CAST(coalesce(sum(s.units), 0) AS BIGINT) AS accepted_units,
+       CAST(coalesce(sum(s.units), 0) - p.units_sent AS BIGINT) AS unrecorded_units
+FROM plan_usage p
+JOIN portal_users pu ON pu.user_id = p.user_id
+LEFT JOIN sent s ON s.k = lower(rtrim(pu.address))
+  AND s.day BETWEEN CAST(p.start_date AS DATE) AND CAST(p.end_date AS DATE)
+WHERE NOT coalesce(p.is_deleted, false)
+GROUP BY p.plan_usage_id, p.user_id, p.start_date, p.end_date, p.units_sent
+"""

@@ -13,6 +13,7 @@ CASES = [
     (reporting.units_by_customer_month, reporting.UNITS_BY_CUSTOMER_MONTH_SQL),
     (reporting.monthly_active_senders, reporting.MONTHLY_ACTIVE_SENDERS_SQL),
     (reporting.rejection_rate_by_type, reporting.REJECTION_RATE_BY_TYPE_SQL),
+    (reporting.billing_reconciliation, reporting.BILLING_RECONCILIATION_SQL),
     (delivery.daily_message_volume, delivery.DAILY_MESSAGE_VOLUME_SQL),
     (delivery.delivery_status_summary, delivery.DELIVERY_STATUS_SUMMARY_SQL),
     (delivery.fanout_distribution, delivery.FANOUT_DISTRIBUTION_SQL),
