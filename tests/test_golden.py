@@ -163,3 +163,52 @@ def test_period_gaps_of_a_hot_user_match_a_brute_force(spark):
     got = quality.build_period_gaps(frame(spark, "plan_usage", rows))
     assert {tuple(r) for r in got.collect()} == expected
     assert expected
+
+
+def test_billing_reconciliation_on_odd_periods(spark):
+    # Two users share one address up to case and trailing blanks; one period spans
+    # three months, one ends before it starts, one is deleted; usage has rejected
+    # rows, an unknown flag and NULL units.
+    users = frame(spark, "portal_users", [
+        {"user_id": 1, "address": "A@x.test ", "identity_id": "i1", "user_name": "a",
+         "registered_at": dt(2023, 1, 1)},
+        {"user_id": 2, "address": "a@x.test", "identity_id": "i2", "user_name": "b",
+         "registered_at": dt(2023, 1, 1)},
+        {"user_id": 3, "address": "c@x.test", "identity_id": "i3", "user_name": "c",
+         "registered_at": dt(2023, 1, 1)}])
+    messages = frame(spark, "messages", [
+        {"message_id": f"m{i}", "sender_address": s, "received_at": dt(2024, 1, 1),
+         "message_type": "Standard", "message_context_id": 1, "message_setting_id": 1}
+        for i, s in enumerate(["a@X.test", "a@x.test  ", "b@x.test", None])])
+    sends = [("m0", dt(2024, 1, 31, 23, 59, 59), 5, False), ("m0", dt(2024, 2, 1), 7, False),
+             ("m1", dt(2024, 2, 29, 23, 0), 11, False), ("m1", dt(2024, 3, 1), 13, False),
+             ("m1", dt(2024, 2, 10), 17, True), ("m1", dt(2024, 2, 11), 19, None),
+             ("m0", dt(2024, 2, 12), None, False), ("m2", dt(2024, 2, 13), 23, False),
+             ("m3", dt(2024, 2, 14), 29, False), ("m9", dt(2024, 2, 15), 31, False)]
+    usages = frame(spark, "message_usages", [
+        {"message_id": m, "created_date": c, "units_sent": u, "is_rejected": r} for m, c, u, r in sends])
+    periods = [(10, 1, dt(2024, 2, 1), dt(2024, 2, 29, 23, 59, 59), 20, False),
+               (11, 2, dt(2024, 1, 15), dt(2024, 3, 10), 0, None),
+               (12, 3, dt(2024, 2, 1), dt(2024, 2, 29), 4, False),
+               (13, 1, dt(2024, 3, 1), dt(2024, 2, 1), 0, False),
+               (14, 1, dt(2024, 2, 1), dt(2024, 2, 29), 9, True),
+               (15, 99, dt(2024, 2, 1), dt(2024, 2, 29), 1, False)]
+    usage = frame(spark, "plan_usage", [
+        {"plan_usage_id": p, "user_id": u, "start_date": s, "end_date": e, "units_sent": n,
+         "is_deleted": d, "customer_plan_instance_id": 1, "is_current": True, "is_in_use": True,
+         "month": 2, "year": 2024, "renew_date": s, "create_date": s, "modified_date": s}
+        for p, u, s, e, n, d in periods])
+    got = {r.plan_usage_id: (r.recorded_units, r.accepted_units, r.unrecorded_units)
+           for r in reporting.build_billing_reconciliation(usage, users, messages, usages).collect()}
+    senders = {"m0": "a@x.test", "m1": "a@x.test", "m2": "b@x.test"}
+    address = {1: "a@x.test", 2: "a@x.test", 3: "c@x.test"}
+    expected = {}
+    for p, u, s, e, n, d in periods:
+        if d or u not in address:
+            continue
+        total = sum(units or 0 for m, c, units, rejected in sends
+                    if rejected is False and senders.get(m) == address[u]
+                    and s.date() <= c.date() <= e.date())
+        expected[p] = (n, total, total - n)
+    assert got == expected
+    assert got[10] == (20, 18, -2) and got[11] == (0, 36, 36) and got[13] == (0, 0, 0)
