@@ -33,6 +33,11 @@ TABLE_JOBS = REPORT_MONTH_JOBS + [
     ("msgledger.plans.retention", "purge_usage_orphans"),
     ("msgledger.plans.sketches", "approx_recipients_by_sender"),
     ("msgledger.plans.subscriptions", "report_manifest"),
+    ("msgledger.plans.reporting", "billing_reconciliation"),
+    ("msgledger.plans.renewal", "transition_plans"),
+    ("msgledger.plans.sketches", "heavy_senders"),
+    ("msgledger.plans.seeding", "seed_lookups"),
+    ("msgledger.plans.quality", "address_collisions"),
 ]
 
 
@@ -48,11 +53,13 @@ def test_report_window_is_pushed_to_the_scan(spark, sf_small, module, name):
 
 
 @pytest.mark.parametrize("module,name", TABLE_JOBS, ids=[n for _, n in TABLE_JOBS])
-def test_no_python_and_no_single_partition_window(spark, sf_small, module, name):
+def test_no_python_no_cross_product_and_no_single_partition_window(spark, sf_small, module, name):
     text = _plan(_job(module, name)(spark, sf_small))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                         "MapInPandas", "PythonUDF"):
         assert python_node not in text
+    # No pairing of every row with every row, not even with a one-row side.
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     # A window over a single partition may only run on rows a top-k already cut.
     if "SinglePartition" in text and "Window" in text:
         assert "TakeOrderedAndProject" in text
