@@ -93,6 +93,22 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def held_days(fresh: DataFrame, table: str) -> DataFrame | None:
+    """The rows of the day-partitioned ``table`` on the days ``fresh`` carries; None if none.
+
+    The days are read first (one small aggregate) so the filter on the partition
+    column is a literal set, which prunes partitions before any file is listed.
+    """
+    days = [r.day for r in fresh.select("day").distinct().collect()]
+    if not days:
+        return None
+    known = [d for d in days if d is not None]
+    in_days = F.col("day").isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        in_days = in_days | F.col("day").isNull()
+    return fresh.sparkSession.read.schema(fresh.schema).parquet(table).where(in_days)
+
+
 def dedup_batch_writer(table: str):
     """foreachBatch sink appending only usage rows the table does not hold yet.
 
@@ -110,14 +126,9 @@ def dedup_batch_writer(table: str):
         fresh = (batch.dropDuplicates(USAGE_COLUMNS)
                  .withColumn("day", F.to_date("created_date")))
         if _table_exists(spark, table):
-            days = [r.day for r in fresh.select("day").distinct().collect()]
-            if not days:
+            held = held_days(fresh, table)
+            if held is None:
                 return
-            known = [d for d in days if d is not None]
-            in_days = F.col("day").isin(known) if known else F.lit(False)
-            if len(known) < len(days):
-                in_days = in_days | F.col("day").isNull()
-            held = spark.read.schema(fresh.schema).parquet(table).where(in_days)
             same = [fresh[c].eqNullSafe(held[c]) for c in USAGE_COLUMNS + ["day"]]
             cond = same[0]
             for c in same[1:]:

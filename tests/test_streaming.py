@@ -95,3 +95,27 @@ def test_sender_daily_units_restart_counts_once(spark, odd_dir, scratch_dir):
     ingest.run_to_completion(ingest.start_sender_daily_units(spark, landing, t.messages, table, ck))
     assert_matches_sql(ingest.sender_daily_units_table(spark, table),
                        ingest.SENDER_DAILY_UNITS_SQL, odd_dir)
+
+
+def test_dedup_reads_only_the_days_of_its_batch(spark, scratch_dir):
+    # Made-up usage rows on three days, one with no date, written as the deduplicated table.
+    from datetime import datetime as dt
+    rows = [("m1", dt(2024, 1, 1, 8), 1, False), ("m2", dt(2024, 1, 2, 9), 2, False),
+            ("m3", dt(2024, 1, 3, 10), 3, True), ("m4", None, 4, False)]
+    usage = spark.createDataFrame(rows, "message_id string, created_date timestamp_ntz, "
+                                        "units_sent int, is_rejected boolean")
+    table = f"{scratch_dir}/dedup"
+    writer = ingest.dedup_batch_writer(table)
+    writer(usage, 0)
+    fresh = usage.where("message_id = 'm2'").withColumn("day", F.to_date("created_date"))
+    held = ingest.held_days(fresh, table)
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    pruning = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "day#" in pruning and "= 2024-01-02" in pruning
+    assert {r.message_id for r in held.collect()} == {"m2"}
+    undated = usage.where("message_id = 'm4'").withColumn("day", F.to_date("created_date"))
+    assert {r.message_id for r in ingest.held_days(undated, table).collect()} == {"m4"}
+    assert ingest.held_days(fresh.where("false"), table) is None
+    # A replayed batch adds nothing.
+    writer(usage, 1)
+    assert spark.read.parquet(table).count() == 4
