@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from msgledger.functions.periods import (AS_OF, in_window, midnight, month_abbr, month_name,
+from msgledger.functions.periods import (AS_OF, midnight, month_abbr, month_name,
                                          report_window, ts_lit)
 from msgledger.functions.text import fold_address
 from msgledger.plans.reporting import build_usage_by_user
