@@ -210,7 +210,7 @@ def quality_verdicts(docs: DataFrame, model: QualityModel | None, id_column: str
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, most=4 << 20):
+        for batch in by_size(batches):
             found = judge(model, batch["text"])
             yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(found[n]) for n in names)],
                                              names=[id_column, *names])
@@ -223,7 +223,7 @@ def quality_verdicts(docs: DataFrame, model: QualityModel | None, id_column: str
 def keep_good_texts(docs: DataFrame, model: QualityModel | None, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, all columns unchanged."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, text_column, 4 << 20):
+        for batch in by_size(batches, text_column):
             yield batch.filter(pa.array(judge(model, batch[text_column])["kept"]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+BATCH = (1 << 21) - (1 << 16)          # bytes of text worked on at a time
 _BASE = 0x9E3779B97F4A7C15            # odd, so it has an inverse modulo 2**64
 _UP, _DOWN = np.ones(1, np.uint64), np.ones(1, np.uint64)
 WHITE = np.zeros(256, bool)           # ASCII white space, by byte
@@ -61,7 +62,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str = "text",
-            most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+            most: int = BATCH) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that a batch holds about ``most`` bytes of text; a longer text stands alone."""
     held: list[pa.RecordBatch] = []
     size = 0
