@@ -55,7 +55,7 @@ class OpenWindows:
         return done
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, open_windows: int = OPEN_WINDOWS,
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW, open_windows: int = OPEN_WINDOWS,
                    id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False) -> DataFrame:
     """Cut and pack every document's tokens, with an end id, into sequences of ``window`` tokens.
 
@@ -66,6 +66,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, o
     at the end are packed anew across partitions.  A null or empty text is its end id
     alone; repeated rows are packed each; other columns are ignored.
     """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     names = [part.split()[0] for part in PIECE.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,6 @@ def merge_leftovers(group: int, pieces: pd.DataFrame, window: int = WINDOW) -> p
     return pieces.iloc[order].assign(sequence_id=MERGED | (int(group) << 33) | sequence, offset=offset)
 
 
-def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document packed into sequences of 2048 tokens of the 49,408-word vocabulary."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_file)
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))

@@ -20,7 +20,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")   # Spark runs one task
 from tokenizers import Tokenizer
 
 from msgledger.llm.merges import PairMerges
-from msgledger.llm.spans import WHITE, Remembered, distinct, span_keys, take_spans
+from msgledger.llm.spans import WHITE, Remembered, distinct, span_keys, take_spans, text_bytes
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -73,7 +73,6 @@ class WordEncoder:
 
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column one after the other, and the number of each row."""
-        from msgledger.llm.spans import text_bytes
         data, offsets = text_bytes(column)
         data = LOWER[data]
         starts, ends = word_spans(data, offsets)
