@@ -16,9 +16,9 @@ from msgledger.llm.words import word_spans
 MIN_WORDS = 50             # fewer words fail the rules
 MOST_REPEATED = 50         # percent of words in repeated three-word windows above which the rules fail
 KEEP_FROM = 0.5            # probability of good quality from which a text is kept
-SAMPLE_PER_CLASS = 2000    # labelled rows of each class the model is fitted on, at most
+SAMPLE_PER_CLASS = 1000    # labelled rows of each class the model is fitted on, at most
 CALIBRATION_SHARE = 4      # every fourth of them calibrates the probabilities instead
-BUCKET_BITS = 12           # hashed features of each kind: 4096
+BUCKET_BITS = 11           # hashed features of each kind: 2048
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -147,7 +147,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
     if rows["quality"].nunique() < 2:
         return None
-    x = np.zeros((len(rows), 3 << BUCKET_BITS), np.float32)
+    x = np.zeros((len(rows), (3 << BUCKET_BITS) + 1), np.float32)
+    x[:, -1] = 1                                         # the intercept
     for i, (bucket, value) in enumerate(zip(rows["bucket"], rows["value"])):
         x[i, bucket] = value
     y = rows["quality"].to_numpy(np.float32)
@@ -160,32 +161,34 @@ def train(x: np.ndarray, y: np.ndarray, numbers: dict[int, int]) -> QualityModel
     for q in (0, 1):
         held[np.flatnonzero(y == q)[CALIBRATION_SHARE - 1::CALIBRATION_SHARE]] = True
     fit = ~held
-    scale = 1 / np.sqrt(x[fit].mean(axis=0) + 1e-5)      # evens out frequent and rare features
+    scale = np.ones(x.shape[1], np.float32)              # evens out frequent and rare features
+    scale[:-1] = 1 / np.sqrt(x[:, :-1].mean(axis=0) + 1e-5)
     x *= scale
-    even = np.where(y == 1, 0.5 / (y[fit] == 1).sum(), 0.5 / (y[fit] == 0).sum())
-    weight, bias = descend(x[fit], y[fit], even[fit], 1e-4, 300)
-    score = x @ weight + bias
+    even = np.where(y == 1, 0.5 / (y[fit] == 1).sum(), 0.5 / (y[fit] == 0).sum()) * fit
+    weight = descend(x, y, even, 1e-4, 300)
     rest = held if len(set(y[held])) == 2 else fit
     share = np.where(y == 1, numbers[1] / (y[rest] == 1).sum(), numbers[0] / (y[rest] == 0).sum()) / sum(numbers.values())
-    (slope,), offset = descend(score[rest, None], y[rest], share[rest], 1e-3, 2000)
-    return QualityModel((weight * scale).reshape(3, -1).astype(np.float64), float(bias), float(slope), float(offset))
+    score = np.column_stack([x @ weight, np.ones(len(y))])
+    slope, offset = descend(score, y, share * rest, 1e-3, 2000)
+    weight = weight * scale
+    return QualityModel(weight[:-1].reshape(3, -1).astype(np.float64), float(weight[-1]), float(slope), float(offset))
 
 
-def descend(x: np.ndarray, y: np.ndarray, share: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient steps over all rows."""
-    x1 = np.column_stack([x, np.ones(len(x), x.dtype)])
-    probe = np.ones(x1.shape[1], x1.dtype)
+def descend(x: np.ndarray, y: np.ndarray, share: np.ndarray, penalty: float, steps: int) -> np.ndarray:
+    """Logistic regression by accelerated gradient steps over all rows, each weighted by its share."""
+    share = share.astype(x.dtype)
+    probe = np.ones(x.shape[1], x.dtype)
     for _ in range(20):                                  # largest curvature, by power iteration
-        probe = x1.T @ (share.astype(x1.dtype) * (x1 @ probe))
+        probe = x.T @ (share * (x @ probe))
         top = float(np.linalg.norm(probe))
         probe /= max(top, 1e-30)
     rate = 1 / (top / 4 + penalty)
-    w = ahead = np.zeros(x1.shape[1])
+    w = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(x1 @ ahead.astype(x1.dtype), -50, 50)))
-        new = ahead - rate * (x1.T @ (share * (p - y)).astype(x1.dtype) + penalty * ahead)
-        ahead, w = new + (step - 1) / (step + 2) * (new - w), new
-    return w[:-1], float(w[-1])
+        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -50, 50)))
+        new = ahead - x.dtype.type(rate) * (x.T @ (share * (p - y).astype(x.dtype)) + x.dtype.type(penalty) * ahead)
+        ahead, w = new + x.dtype.type((step - 1) / (step + 2)) * (new - w), new
+    return w
 
 
 def judge(model: QualityModel | None, column: pa.Array) -> dict[str, np.ndarray]:
