@@ -148,9 +148,12 @@ def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Returns None where no text has a language.
     """
     known = docs.filter(docs[lang_column].isNotNull() & docs[text_column].isNotNull() & ~held_out(docs[id_column]))
-    place = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    drawn = (known.select(docs[id_column].alias("id"), docs[lang_column].alias("lang"))
-             .withColumn("place", place).filter(F.col("place") <= most).select("id").distinct())
+    order = F.xxhash64("id")
+    place = F.row_number().over(W.partitionBy("lang").orderBy(order, "id"))
+    names = known.select(docs[id_column].alias("id"), docs[lang_column].alias("lang"))
+    # A first cut by hash leaves about twice the wanted ids, so that no frequent language is sorted whole.
+    drawn = (names.join(names.groupBy("lang").count(), "lang")
+             .filter(F.pmod(order, F.lit(1_000_000)) * F.col("count") <= 2_000_000 * most).withColumn("place", place).filter(F.col("place") <= most).select("id").distinct())
     # At most ``most`` ids for each language, so they may be sent to every task.
     sample = known.select(docs[id_column].alias("id"), docs[lang_column].alias("lang"), docs[text_column].alias("text")
                           ).join(F.broadcast(drawn), "id", "left_semi")

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-BATCH = (1 << 21) - (1 << 16)          # bytes of text worked on at a time
+BATCH = (1 << 20) - (1 << 15)          # bytes of text worked on at a time
 _BASE = 0x9E3779B97F4A7C15            # odd, so it has an inverse modulo 2**64
 _UP, _DOWN = np.ones(1, np.uint64), np.ones(1, np.uint64)
 WHITE = np.zeros(256, bool)           # ASCII white space, by byte
@@ -92,7 +92,7 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 class Remembered:
     """Results (runs of integers) kept by 64-bit key, forgotten together when they reach ``most``."""
 
-    def __init__(self, most: int = 12_000_000):
+    def __init__(self, most: int = 6_000_000):
         self.most = most
         self._forget()
 
