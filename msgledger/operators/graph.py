@@ -4,7 +4,9 @@ The large-star / small-star rounds of Kiveris et al. ("Connected Components in
 MapReduce and Beyond", SoCC 2014) each reduce to a per-node minimum (an ordinary
 aggregate) and a join back to the edges, so a very high-degree node is combined
 map-side and never gathered into one task.  The rounds converge in O(log^2 n)
-steps to stars whose centres are the smallest node of each component.  Each
+steps to stars whose centres are the smallest node of each component.  The
+minima are written before they are joined, because Spark splits a hot node's edges
+only where the other side of the join is not an aggregate on that node.  Each
 round's edge set is checkpointed, which keeps the plan short and lets a lost
 executor recompute only the current round.
 
@@ -34,13 +36,13 @@ def _canonical(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     sym = (edges.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
            .unionByName(edges.select(F.col("hi").alias("a"), F.col("lo").alias("b"))))
-    mins = sym.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    mins = checkpointed(sym.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
     return _canonical(sym.join(mins, "a").where(F.col("b") > F.col("a"))
                       .select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    mins = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    mins = checkpointed(edges.groupBy("hi").agg(F.min("lo").alias("m")))
     moved = (edges.join(mins, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
              .unionByName(mins.select(F.col("hi").alias("a"), F.col("m").alias("b"))))
     return _canonical(moved)
@@ -71,7 +73,7 @@ def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     for _ in range(max_rounds):
         if _is_stars(edges):
             break
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Stars: every non-root node has exactly one edge, to its component's root.

@@ -12,14 +12,13 @@ partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgledger.session import checkpointed, shuffle_partitions
 
-_BUCKET = "__bucket"
+_BUCKET, _OFFSET, _POSITION = "__bucket", "__offset", "__position"
 # monotonically_increasing_id() puts the partition index above the low 33 bits.
 _ROW_BITS = 33
 
@@ -32,24 +31,19 @@ def assign_dense_ids(rows: DataFrame, order: Sequence[str], id_col: str, base: i
     rows are checkpointed so that bucket membership is fixed before it is counted
     and ranked, whatever the retries; partition ``i`` of the checkpoint is bucket ``i``.
     """
-    spark = rows.sparkSession
-    n = buckets or shuffle_partitions(spark)
+    n = buckets or shuffle_partitions(rows.sparkSession)
     bucketed = checkpointed(rows.repartitionByRange(n, *order)
                             .withColumn(_BUCKET, F.spark_partition_id()))
-    counts = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())
-    offsets, running = {}, 0
-    for bucket, count in counts:
-        offsets[int(bucket)] = running
-        running += int(count)
-    if not offsets:
-        return bucketed.withColumn(id_col, F.lit(None).cast("long")).drop(_BUCKET)
-    # At most ``n`` entries, one per bucket.
-    offset_of = F.create_map(*[F.lit(v) for v in chain.from_iterable(offsets.items())])
     position = (F.monotonically_increasing_id()
                 - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS))
-    return (bucketed.sortWithinPartitions(*order)
-            .withColumn(id_col, F.lit(base) + offset_of[F.col(_BUCKET)] + position + 1)
-            .drop(_BUCKET))
+    ranked = bucketed.sortWithinPartitions(*order).withColumn(_POSITION, position)
+    # One row per bucket, so its running sum is small and may be sent to every task.
+    counts = bucketed.groupBy(_BUCKET).count()
+    before = F.sum("count").over(Window.orderBy(_BUCKET)) - F.col("count")
+    offsets = F.broadcast(counts.select(_BUCKET, before.alias(_OFFSET)))
+    return (ranked.join(offsets, _BUCKET)
+            .withColumn(id_col, F.lit(base) + F.col(_OFFSET) + F.col(_POSITION) + 1)
+            .drop(_BUCKET, _OFFSET, _POSITION))
 
 
 def max_id(df: DataFrame, col: str) -> int:

@@ -57,9 +57,13 @@ def delete_where(target: DataFrame, cond: Column) -> DataFrame:
 
 
 def delete_using(target: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """DELETE by a join: remove every target row whose key appears in ``keys``."""
+    """DELETE by a join: remove every target row whose key appears in ``keys``.
+
+    The keys are not made distinct first: an anti join does not need it, and Spark
+    splits a hot key's rows only where no aggregate on that key stands on the other side.
+    """
     cols = [on] if isinstance(on, str) else list(on)
-    return target.join(keys.select(*cols).distinct(), cols, "left_anti")
+    return target.join(keys.select(*cols), cols, "left_anti")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column], order: Sequence[str]) -> DataFrame:

@@ -19,11 +19,15 @@ allocator, never from a single-partition row number.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgledger.operators.ids import assign_dense_ids, max_id
-from msgledger.session import output_dir
+from msgledger.operators.mutations import append, get_or_create
+from msgledger.plans.plan_reports import plan_status_row
+from msgledger.session import checkpointed, output_dir
 from msgledger.sources.tables import Tables
 
 ADDED_NOTE = "Plan Added"
@@ -113,64 +117,110 @@ FROM f
 """
 
 
-def migrate(legacy: DataFrame, legacy_usage: DataFrame, plan_base: int = 0,
-            instance_base: int = 0) -> dict[str, DataFrame]:
-    """The split-shape customer_plans, plan_instances and plan_usage of a migration.
+def migrate(legacy: DataFrame, legacy_usage: DataFrame, statuses: DataFrame,
+            target: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The target's customer_plans, plan_instances and plan_usage after a migration into it.
+
+    ``legacy_usage`` has the columns of plan_usage, with ``customer_plan_id``, the legacy
+    row it bills, for the instance; usage of no legacy row is left out.  A legacy row joins
+    the target's plan of its customer and catalogue plan (the lowest id if several); the
+    others get new plans, one per group.  Instances of Cancelled plans become inactive, those
+    the target held before too.  ``statuses`` is the one row of plan status ids.
 
-    ``legacy_usage`` carries ``customer_plan_id``, the legacy row it bills; usage
-    of no legacy row is left out.  New ids continue after the bases given.
+    ``id_mapping`` tells the origin of everything added: (table_name, new_id, legacy_id),
+    where usage rows name the legacy plan they billed.
     """
     groups = legacy_groups(legacy)
-    plans = assign_dense_ids(groups, ["customer_id", "plan_id", "first_row_id"],
-                             "new_plan_id", base=plan_base)
-    instances = assign_dense_ids(legacy_instances(legacy, groups),
-                                 ["customer_id", "plan_id", "legacy_id"],
-                                 "new_instance_id", base=instance_base)
-    instances = instances.join(plans.select("first_row_id", "new_plan_id"), "first_row_id")
-    usage = (legacy_usage.join(instances.select(F.col("legacy_id").alias("customer_plan_id"),
-                                                "new_instance_id"), "customer_plan_id")
-             .drop("customer_plan_id")
-             .withColumnRenamed("new_instance_id", "customer_plan_instance_id"))
+    active, cancelled = (F.lit(statuses.select(c).scalar()) for c in ("active_id", "cancelled_id"))
+    wanted = groups.select(
+        "first_row_id", "customer_id", "plan_id", "allowed_renewals", "notes", "start_date", "termination_date",
+        F.when(F.col("status") == ACTIVE_STATUS, active).otherwise(cancelled).alias("status_lookup_id"),
+        (F.col("status") == ACTIVE_STATUS).alias("is_active"), F.col("start_date").alias("create_date"),
+        "created_by", F.col("start_date").alias("modified_date"), F.col("created_by").alias("modified_by"))
+    plans, placed = get_or_create(target["customer_plans"], wanted, ["customer_id", "plan_id"],
+                                  "customer_plan_id", ["customer_id", "plan_id", "first_row_id"])
+    placed = checkpointed(placed.select("first_row_id", "customer_plan_id"))
+    group_of = groups.select("group", "first_row_id")
+    rows = (legacy.withColumn("group", group_key()).withColumnRenamed("customer_plan_id", "legacy_id").join(group_of, "group").join(placed, "first_row_id")
+            .select("legacy_id", "customer_plan_id", "is_active", "create_date", "created_by",
+                    F.col("create_date").alias("modified_date"), F.col("created_by").alias("modified_by")))
+    new = checkpointed(assign_dense_ids(rows, ["legacy_id"], "customer_plan_instance_id",
+                                        base=max_id(target["plan_instances"], "customer_plan_instance_id")))
+    closed = plans.where(F.col("status_lookup_id") == cancelled).select("customer_plan_id", F.lit(True).alias("closed"))
+    instances = append(target["plan_instances"], new.drop("legacy_id")).join(closed, "customer_plan_id", "left")
+    instances = instances.withColumn("is_active", F.when(F.col("closed"), F.lit(False)).otherwise(F.col("is_active")))
+    billed = legacy_usage.withColumnRenamed("customer_plan_id", "legacy_id").join(
+        new.select("legacy_id", "customer_plan_instance_id"), "legacy_id")
+
+    def mapped(table: str, rows: DataFrame, new_id: str, legacy_id: str) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.col(new_id).alias("new_id"),
+                           F.col(legacy_id).alias("legacy_id"))
+
+    created = placed.join(target["customer_plans"].select("customer_plan_id"), "customer_plan_id", "left_anti")
     return {
-        "customer_plans": plans.select(
-            F.col("new_plan_id").alias("customer_plan_id"), "customer_id", "plan_id",
-            "status", "allowed_renewals", "notes", "start_date", "termination_date",
-            F.col("start_date").alias("create_date"), F.col("start_date").alias("modified_date"),
-            "created_by", F.col("created_by").alias("modified_by"), "first_row_id"),
-        "plan_instances": instances.select(
-            F.col("new_instance_id").alias("customer_plan_instance_id"),
-            F.col("new_plan_id").alias("customer_plan_id"), "is_active", "create_date",
-            "created_by", F.col("create_date").alias("modified_date"),
-            F.col("created_by").alias("modified_by"), "legacy_id"),
-        "plan_usage": usage,
+        "customer_plans": plans,
+        "plan_instances": instances.select(*target["plan_instances"].columns),
+        "plan_usage": append(target["plan_usage"], billed.drop("legacy_id")),
+        "id_mapping": mapped("customer_plans", created, "customer_plan_id", "first_row_id")
+        .unionByName(mapped("plan_instances", new, "customer_plan_instance_id", "legacy_id"))
+        .unionByName(mapped("plan_usage", billed, "plan_usage_id", "legacy_id")),
     }
 
 
+def usage_by_plan(usage: DataFrame, instances: DataFrame) -> DataFrame:
+    """Billing periods keyed by the customer plan that their instance belongs to."""
+    return usage.join(instances.select("customer_plan_instance_id", "customer_plan_id"),
+                      "customer_plan_instance_id").drop("customer_plan_instance_id")
+
+
+def write_migration(spark: SparkSession, result: Mapping[str, DataFrame], out: str) -> None:
+    for name, df in result.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+
+
 def migrate_plans(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Migrate flat legacy plans into plans and instances; write all three tables.
+    """Migrate flat legacy plans into an empty target; write its three tables and the id mapping.
 
     The snapshot's customer_plans are read as the flat legacy table and its
     billing periods, keyed through their instance's customer plan, as the legacy
-    usage.  New ids continue after the largest existing ids.  Returns the id
-    mapping of every written row: (table_name, new_id, legacy_id).
+    usage.  The written tables have their declared columns, so every other job can
+    read them.  Returns the mapping of every written row: (table_name, new_id, legacy_id).
     """
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "plan-migration")
-    legacy_usage = (t.plan_usage.join(
-        t.plan_instances.select("customer_plan_instance_id", "customer_plan_id"),
-        "customer_plan_instance_id").drop("customer_plan_instance_id"))
-    result = migrate(t.customer_plans, legacy_usage,
-                     plan_base=max_id(t.customer_plans, "customer_plan_id"),
-                     instance_base=max_id(t.plan_instances, "customer_plan_instance_id"))
-    for name, df in result.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
-    read = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in result}
-    return (read["customer_plans"].select(F.lit("customer_plans").alias("table_name"),
-                                          F.col("customer_plan_id").alias("new_id"),
-                                          F.col("first_row_id").alias("legacy_id"))
-            .unionByName(read["plan_instances"].select(
-                F.lit("plan_instances").alias("table_name"),
-                F.col("customer_plan_instance_id").alias("new_id"), "legacy_id"))
-            .unionByName(read["plan_usage"].select(
-                F.lit("plan_usage").alias("table_name"), F.col("plan_usage_id").alias("new_id"),
-                F.col("customer_plan_instance_id").alias("legacy_id"))))
+    names = ("customer_plans", "plan_instances", "plan_usage")
+    result = migrate(t.customer_plans, usage_by_plan(t.plan_usage, t.plan_instances), plan_status_row(t.lookups),
+                     {name: t[name].limit(0) for name in names})
+    write_migration(spark, result, out)
+    return spark.read.parquet(f"{out}/id_mapping.parquet")
+
+
+def migrate_into_target(legacy: DataFrame, legacy_usage: DataFrame, statuses: DataFrame,
+                        target: Mapping[str, DataFrame], out: str) -> DataFrame:
+    """Migrate into a target that holds plans, write it to ``out``, and describe every instance there.
+
+    ``source_id`` is the legacy plan of a new instance (``is_new``), else the instance's own
+    id; ``plan_source_id`` the reused plan's id or the first legacy row of a new one; then the
+    plan's status, whether the instance is active, and its billing periods with their units.
+    """
+    spark = legacy.sparkSession
+    write_migration(spark, migrate(legacy, legacy_usage, statuses, target), out)
+    done = Tables(spark, out)
+    mapping = spark.read.parquet(f"{out}/id_mapping.parquet")
+
+    def origin(table: str, new_id: str, name: str) -> DataFrame:
+        return mapping.where(F.col("table_name") == table).select(F.col("new_id").alias(new_id),
+                                                                  F.col("legacy_id").alias(name))
+
+    periods = done.plan_usage.groupBy("customer_plan_instance_id").agg(
+        F.count(F.lit(1)).alias("periods"), F.sum("units_sent").alias("units"))
+    return (done.plan_instances.select("customer_plan_instance_id", "customer_plan_id", "is_active")
+            .join(done.customer_plans.select("customer_plan_id", "status_lookup_id"), "customer_plan_id", "left")
+            .join(origin("plan_instances", "customer_plan_instance_id", "from_row"), "customer_plan_instance_id", "left")
+            .join(origin("customer_plans", "customer_plan_id", "from_plan"), "customer_plan_id", "left")
+            .join(periods, "customer_plan_instance_id", "left")
+            .select(F.coalesce("from_row", "customer_plan_instance_id").alias("source_id"),
+                    F.col("from_row").isNotNull().alias("is_new"),
+                    F.coalesce("from_plan", "customer_plan_id").alias("plan_source_id"), "status_lookup_id",
+                    "is_active", F.coalesce("periods", F.lit(0)).cast("long").alias("periods"),
+                    F.coalesce("units", F.lit(0)).cast("long").alias("units")))

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -17,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgledger.functions.periods import AS_OF
 from msgledger.functions.text import fold_address, mail_domain
 from msgledger.operators.skew import join_per_key
 from msgledger.plans.delivery import BOUNCED
@@ -26,6 +29,7 @@ from msgledger.sources.tables import Tables
 
 HOLDOUT_BUCKETS = 5          # one destination in five is held out, by hash of its id
 FEATURE_SPACE = 1 << 14
+PENDING = "Pending"
 
 
 def destination_features(destinations: DataFrame, messages: DataFrame) -> DataFrame:
@@ -50,7 +54,8 @@ def destination_features(destinations: DataFrame, messages: DataFrame) -> DataFr
     return (join_per_key(with_message, per_sender, "sender", "sender_destinations", how="left")
             .select(
                 "destination_id", "message_id",
-                F.col("status").isin(*BOUNCED).cast("double").alias("label"),
+                # A pending destination has no outcome yet: it is scored, never learned from.
+                F.when(F.col("status") != PENDING, F.col("status").isin(*BOUNCED).cast("double")).alias("label"),
                 F.coalesce("message_type", F.lit("none")).alias("message_type"),
                 F.coalesce(mail_domain("recipient_address"), F.lit("none")).alias("domain"),
                 F.coalesce(mail_domain("sender"), F.lit("none")).alias("sender_domain"),
@@ -79,7 +84,7 @@ def train_and_score(features: DataFrame) -> DataFrame:
     both read them, and neither repeats the joins that built them.
     """
     features = checkpointed(features)
-    fitted = bounce_pipeline().fit(features.where(~F.col("held_out")))
+    fitted = bounce_pipeline().fit(features.where(~F.col("held_out") & F.col("label").isNotNull()))
     scored = fitted.transform(features)
     return scored.select("destination_id", "message_id", "label", "held_out",
                          vector_to_array(F.col("probability"))[1].alias("bounce_probability"))
@@ -94,7 +99,7 @@ def bounce_classifier(spark: SparkSession, root: str) -> DataFrame:
 def holdout_auc(scored: DataFrame) -> float:
     """Area under the ROC curve on the held-out slice (rank statistic, distributed)."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    held = scored.where("held_out").withColumn("raw", F.col("bounce_probability"))
+    held = scored.where("held_out and label is not null").withColumn("raw", F.col("bounce_probability"))
     return BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label",
                                          metricName="areaUnderROC").evaluate(held)
 
@@ -135,9 +140,14 @@ def fit_trends(history: DataFrame) -> DataFrame:
         F.col("last_units"))
 
 
-def monthly_units_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next month's accepted units per account from a linear trend over its months."""
+def complete_months(history: DataFrame, as_of: datetime) -> DataFrame:
+    """The months that had ended by ``as_of``; a month under way would bend every trend."""
+    return history.where(F.col("year") * 12 + F.col("month") < as_of.year * 12 + as_of.month)
+
+
+def monthly_units_forecast(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Accepted units per account in the month after the last complete one, from a linear trend."""
     t = Tables(spark, root)
     history = build_units_by_customer_month(t.accounts, t.portal_users, t.messages,
                                             t.message_usages)
-    return fit_trends(history)
+    return fit_trends(complete_months(history, as_of))

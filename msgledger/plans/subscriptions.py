@@ -10,7 +10,7 @@ own attachment without any loop on the driver.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,26 +195,27 @@ def scope_senders(manifest: DataFrame, subscriptions: DataFrame, users: DataFram
 
 
 def message_extract(manifest: DataFrame, subscriptions: DataFrame, users: DataFrame,
-                    messages: DataFrame, usages: DataFrame) -> DataFrame:
+                    messages: DataFrame, usages: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Rows of the XML reports: the scope's messages of the report's type in its window.
 
-    The window compares calendar dates, as the bounds are passed on without
-    their time of day, and both ends are inclusive.
+    The window covers whole calendar days, both ends included.  It is the same for
+    every subscription of a run, so it reaches the scan as two constants.
     """
     types = F.create_map(*[x for report, _, _, mtype in XML_REPORTS
                            for x in (F.lit(report), F.lit(mtype))])
     xml_subs = (manifest.where(F.col("format") == "xml")
-                .select("subscription_id", types[F.col("report_name")].alias("message_type"),
-                        F.to_date("from_date").alias("from_day"),
-                        F.to_date("to_date").alias("to_day")))
+                .select("subscription_id", types[F.col("report_name")].alias("message_type")))
+    first, last = (midnight(day) for day in report_window(midnight(as_of)))
+    in_window = (F.col("date") >= ts_lit(first)) & (F.col("date") < ts_lit(last + timedelta(days=1)))
+    scopes = scope_senders(xml_subs, subscriptions, users).join(xml_subs, "subscription_id")
+    scoped = (messages.where(in_window)
+              .select("message_id", "sender_address", "date", "message_type", "subject",
+                      fold_address("sender_address").alias("sender"))
+              .join(scopes, ["sender", "message_type"]))
     units = (usages.where(F.col("is_rejected") == F.lit(False))
+             .join(scoped.select("message_id"), "message_id", "left_semi")
              .groupBy("message_id").agg(F.sum(F.coalesce("units_sent", F.lit(0))).alias("units")))
-    scoped = (messages.select("message_id", "sender_address", "date", "message_type", "subject",
-                              fold_address("sender_address").alias("sender"))
-              .join(scope_senders(xml_subs, subscriptions, users), "sender"))
-    return (scoped.join(xml_subs, ["subscription_id", "message_type"])
-            .where(F.to_date("date").between(F.col("from_day"), F.col("to_day")))
-            .join(units, "message_id", "left")
+    return (scoped.join(units, "message_id", "left")
             .select("subscription_id", "message_id", "sender_address", "date", "message_type",
                     "subject", F.coalesce("units", F.lit(0)).cast("long").alias("units")))
 
@@ -236,7 +237,8 @@ TSV_OPTIONS = {"sep": "\t", "header": "true", "ignoreLeadingWhiteSpace": "false"
                "ignoreTrailingWhiteSpace": "false"}
 # On read, a quoted empty field is an empty string and an unquoted one is NULL;
 # the NULL marker is set to a character the data never holds so the two differ.
-TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0000"}
+# Values may hold line breaks, so lines and records are told apart by the quotes.
+TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 XML_ROW_TAG, XML_ROOT_TAG = "row", "rows"
 # Timestamps are written to the microsecond, so an extract loses no precision.
 XML_OPTIONS = {"rowTag": XML_ROW_TAG, "rootTag": XML_ROOT_TAG,
@@ -281,7 +283,7 @@ def export_usage_tsv(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     start, _ = report_window(as_of)
     target = f"{out}/MonthlyUserReport_{month_name(start)}{start.year}.csv"
     report = build_usage_by_user(t.portal_users, t.accounts, t.messages, t.message_usages, as_of)
-    report.repartition(1).sortWithinPartitions("address") \
+    report.repartition(1) \
         .write.options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/_staging")
     _publish_single_part(spark, f"{out}/_staging", target, ".csv")
     return spark.read.options(**TSV_READ_OPTIONS).schema(USAGE_REPORT_SCHEMA).csv(target)
@@ -296,46 +298,69 @@ def _by_subscription(rows: DataFrame) -> DataFrame:
     return rows.repartition("subscription_id")
 
 
-def _manifest_with_counts(manifest: DataFrame, rows: DataFrame, out: str) -> DataFrame:
-    counts = rows.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("rows"))
-    return (manifest.join(counts, "subscription_id", "left")
-            .withColumn("rows", F.coalesce("rows", F.lit(0)))
-            .withColumn("path", F.concat(F.lit(f"{out}/"), F.col("format"),
-                                         F.lit("/subscription_id="), F.col("subscription_id"))))
+def _publish_attachments(spark: SparkSession, manifest: DataFrame, staging: str, out: str, empty: str) -> None:
+    """Give every subscription its attachment ``<out>/<subscription>/<file name>``, by one rename each.
+
+    A subscription without rows gets a file that holds ``empty`` alone.  The manifest comes
+    row by row, so the driver never holds it whole.
+    """
+    fs, _ = _hadoop_fs(spark, out)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for row in manifest.select("subscription_id", "file_name").toLocalIterator():
+        part = fs.globStatus(path(f"{staging}/subscription_id={row.subscription_id}/part-*"))
+        folder, target = path(f"{out}/{row.subscription_id}"), path(f"{out}/{row.subscription_id}/{row.file_name}")
+        fs.mkdirs(folder)
+        if part and len(part) > 1:
+            raise RuntimeError(f"subscription {row.subscription_id} has {len(part)} files")
+        if part:
+            if not fs.rename(part[0].getPath(), target):
+                raise RuntimeError(f"could not publish {target}")
+        else:
+            stream = fs.create(target)
+            stream.write(bytearray(empty.encode()))
+            stream.close()
+    fs.delete(path(staging), True)
+
+
+def _write_xml(spark: SparkSession, manifest: DataFrame, rows: DataFrame, out: str) -> None:
+    _by_subscription(rows).write.partitionBy("subscription_id").format("xml") \
+        .options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/_xml")
+    _publish_attachments(spark, manifest, f"{out}/_xml", out, f"<{XML_ROOT_TAG}>\n</{XML_ROOT_TAG}>\n")
 
 
 def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
                    out_dir: str | None = None) -> DataFrame:
-    """Write every active subscription's extract under its subscription; return the manifest.
+    """Write every subscription's extract as ``<subscription>/<file name>``; return the manifest.
 
     Monthly user reports go out tab-separated with a header, the message reports
-    as XML without one.  Each subscription's files sit under
-    ``<format>/subscription_id=<id>``; the manifest row carries the attachment's
-    name, its folder and its row count (a subscription with no rows gets no folder).
+    as XML without one.  Every subscription of the manifest gets its file, active or
+    not, with or without rows; the manifest row carries its ``path`` and its ``rows``.
     """
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "report-exports")
-    subs = t.report_subscriptions.where(F.col("is_active"))
+    subs = t.report_subscriptions
     # The manifest is one row per subscription and deterministic, so it is recomputed.
     manifest = build_report_manifest(subs, as_of)
     # Each extract is computed once: the checkpoint feeds both its write and its row counts.
     tsv_rows = checkpointed(usage_extract(manifest, subs, t.portal_users, t.accounts, t.messages,
                                           t.message_usages, as_of))
     xml_rows = checkpointed(message_extract(manifest, subs, t.portal_users, t.messages,
-                                            t.message_usages))
+                                            t.message_usages, as_of))
     _by_subscription(tsv_rows).write.partitionBy("subscription_id") \
-        .options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/tsv")
-    _by_subscription(xml_rows).write.partitionBy("subscription_id") \
-        .format("xml").options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/xml")
-    written = tsv_rows.select("subscription_id").unionByName(xml_rows.select("subscription_id"))
-    return _manifest_with_counts(manifest, written, out)
+        .options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/_tsv")
+    header = "\t".join(c for c in tsv_rows.columns if c != "subscription_id") + "\n"
+    _publish_attachments(spark, manifest.where(F.col("format") == "tsv"), f"{out}/_tsv", out, header)
+    _write_xml(spark, manifest.where(F.col("format") == "xml"), xml_rows, out)
+    counts = (tsv_rows.select("subscription_id").unionByName(xml_rows.select("subscription_id"))
+              .groupBy("subscription_id").agg(F.count(F.lit(1)).alias("rows")))
+    return (manifest.join(counts, "subscription_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+            .withColumn("path", F.concat_ws("/", F.lit(out), F.col("subscription_id"), F.col("file_name"))))
 
 
 XML_EXTRACT_SCHEMA = StructType([
     StructField("message_id", StringType()), StructField("sender_address", StringType()),
     StructField("date", StringType()), StructField("message_type", StringType()),
     StructField("subject", StringType()), StructField("units", LongType()),
-    StructField("subscription_id", LongType()),
 ])
 
 
@@ -348,14 +373,14 @@ def export_report_xml(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     """
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "report-xml")
-    subs = t.report_subscriptions.where(F.col("is_active"))
+    subs = t.report_subscriptions
     manifest = build_report_manifest(subs, as_of)
-    rows = message_extract(manifest, subs, t.portal_users, t.messages, t.message_usages)
-    _by_subscription(rows).write.partitionBy("subscription_id").format("xml") \
-        .options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/xml")
+    rows = message_extract(manifest, subs, t.portal_users, t.messages, t.message_usages, as_of)
+    _write_xml(spark, manifest.where(F.col("format") == "xml"), rows, out)
     return (spark.read.format("xml").option("rowTag", XML_ROW_TAG)
             .option("ignoreSurroundingSpaces", "false")
-            .schema(XML_EXTRACT_SCHEMA).load(f"{out}/xml")
+            .schema(XML_EXTRACT_SCHEMA).load(f"{out}/*/*.xml")
+            .withColumn("subscription_id", F.element_at(F.split(F.input_file_name(), "/"), -2).cast("long"))
             .withColumn("date", F.to_timestamp_ntz("date"))
             .select("subscription_id", "message_id", "sender_address", "date", "message_type",
                     "subject", "units"))

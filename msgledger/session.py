@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -37,6 +38,7 @@ def build_session(app_name: str = "msgledger", master: str | None = None,
 # then merges small neighbouring partitions down to its advisory size.
 BYTES_PER_SHUFFLE_PARTITION = 256 * 1024 * 1024
 INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SIZED_KEY = "spark.msgledger.sizedPartitions"      # the count this module set last
 
 
 def snapshot_bytes(spark: SparkSession, root: str) -> int:
@@ -54,15 +56,17 @@ def size_shuffles(spark: SparkSession, root: str,
     Adaptive execution only merges shuffle partitions, so the initial count has to
     cover the largest input: Spark's default of 200 would put half a terabyte into
     each partition of a 100 TB snapshot.  The count is never below
-    ``spark.sql.shuffle.partitions``, and a count already set is left as it is.
+    ``spark.sql.shuffle.partitions``.  A count that the user has set is left as it is; one
+    set here for another snapshot is replaced.
     Returns the initial count in force.
     """
     current = spark.conf.get(INITIAL_PARTITIONS_KEY, None)
-    if current:
+    if current and current != spark.conf.get(SIZED_KEY, None):
         return int(current)
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     count = max(floor, math.ceil(snapshot_bytes(spark, root) / bytes_per_partition))
     spark.conf.set(INITIAL_PARTITIONS_KEY, str(count))
+    spark.conf.set(SIZED_KEY, str(count))
     return count
 
 

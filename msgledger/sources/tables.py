@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from msgledger.sources.schemas import RAW_TABLES, SCHEMAS
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A table file whose columns or types differ from the declared schema."""
 
@@ -35,11 +39,19 @@ def _describe_mismatch(declared: StructType, found: StructType) -> list[str]:
 
 
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Compare the file's footer schema with the declared one; raise on any difference."""
-    found = spark.read.parquet(table_path(root, name)).schema
-    problems = _describe_mismatch(SCHEMAS[name], found)
-    if problems:
-        raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
+    """Compare every file's footer with the declared schema; raise on any difference.
+
+    Spark takes a table's schema from one of its files and reads columns that others lack
+    as NULL, so each file is asked for its own, several at a time.
+    """
+    table = spark.read.parquet(table_path(root, name))
+    files = table.inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = pool.map(lambda f: spark.read.parquet(f).schema, files) if len(files) > 1 else [table.schema]
+        for schema in found:
+            problems = _describe_mismatch(SCHEMAS[name], schema)
+            if problems:
+                raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:

@@ -134,7 +134,8 @@ def dedup_batch_writer(table: str):
             for c in same[1:]:
                 cond = cond & c
             fresh = fresh.join(held, cond, "left_anti")
-        fresh.write.mode("append").partitionBy("day").parquet(table)
+        # Dealt out by day, so a day gets as many files as its rows need, not one from every task.
+        fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)
     return write
 
 
@@ -161,13 +162,19 @@ def stream_usage_dedup(spark: SparkSession, root: str, out_dir: str | None = Non
 
 # -- hourly message counts ------------------------------------------------------
 
-def _as_event_time(col: str, zone: str) -> Column:
-    """A zone-free wall-clock timestamp as the instant with that UTC wall clock."""
-    return F.to_utc_timestamp(F.col(col).cast("timestamp"), zone)
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _from_event_time(col: Column, zone: str) -> Column:
-    return F.from_utc_timestamp(col, zone).cast("timestamp_ntz")
+def _as_event_time(col: str) -> Column:
+    """A zone-free wall-clock timestamp as the instant that many microseconds after the epoch.
+
+    No session zone takes part, so whole hours stay whole hours in zones with half-hour offsets too.
+    """
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, {col})"))
+
+
+def _from_event_time(col: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({col}), {EPOCH})")
 
 
 def _batch_writer(table: str):
@@ -181,15 +188,14 @@ def start_hourly_counts(spark: SparkSession, source: str, table: str, checkpoint
                         max_files_per_trigger: int | None = None,
                         lateness: str = LATENESS) -> StreamingQuery:
     """Start the hourly per-type, per-sender message counts under a watermark."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
     messages = (read_stream(spark, "messages", source, max_files_per_trigger)
                 .where(F.col("date").isNotNull())
-                .withColumn("event_time", _as_event_time("date", zone))
+                .withColumn("event_time", _as_event_time("date"))
                 .withWatermark("event_time", lateness))
     counts = (messages.groupBy(F.window("event_time", "1 hour").alias("w"), "message_type",
                                fold_address("sender_address").alias("sender"))
               .agg(F.count(F.lit(1)).alias("messages"))
-              .select(_from_event_time(F.col("w.start"), zone).alias("window_start"),
+              .select(_from_event_time("w.start").alias("window_start"),
                       "message_type", "sender", "messages"))
     return (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -213,3 +213,19 @@ def test_join_per_key_keeps_keys_with_null_weight(spark):
     assert left == {(1, "x"), (2, "x"), (3, "y"), (4, None)}
     empty = per_key.where("n > 100")
     assert join_per_key(rows, empty, "key", "n", how="left").count() == 4
+
+
+def test_forecast_leaves_out_the_month_under_way(spark):
+    from datetime import datetime
+    rows = spark.createDataFrame([(1, 2023, 12, 10), (1, 2024, 1, 20), (1, 2024, 2, 3)],
+                                 "customer_id long, year int, month int, units long")
+    got = models.fit_trends(models.complete_months(rows, datetime(2024, 2, 20))).first()
+    assert (got.forecast_month, round(got.forecast_units)) == (2, 30)
+
+
+def test_pending_destinations_are_scored_but_not_learned_from(spark, sf_small):
+    from msgledger.sources.tables import Tables
+    t = Tables(spark, sf_small)
+    features = models.destination_features(t.destinations, t.messages).join(
+        t.destinations.select("destination_id", "status"), "destination_id")
+    assert features.where("(status = 'Pending') != (label is null)").count() == 0

@@ -50,7 +50,15 @@ def test_migration_conserves_rows_and_units(spark, odd_dir, scratch_dir):
     ids = mapping.where("table_name = 'plan_instances'")
     assert ids.select("new_id").distinct().count() == ids.count()
     matched = t.plan_usage.join(t.plan_instances, "customer_plan_instance_id", "left_semi")
-    moved = spark.read.parquet(f"{scratch_dir}/mig/plan_usage.parquet")
+    legacy_ids = {r[0] for r in t.customer_plans.select("customer_plan_id").collect()}
+    assert {r.legacy_id for r in mapping.collect()} <= legacy_ids
+    owner = {r.plan_usage_id: r.customer_plan_id for r in t.plan_usage.join(t.plan_instances, "customer_plan_instance_id")
+             .select("plan_usage_id", "customer_plan_id").collect()}
+    assert all(owner[r.new_id] is not None for r in mapping.where("table_name = 'plan_usage'").collect())
+    written = Tables(spark, f"{scratch_dir}/mig")       # fails where columns differ from the declared ones
+    assert written.customer_plans.count() == counts["customer_plans"]
+    assert written.plan_instances.join(written.customer_plans, "customer_plan_id", "left_anti").count() == 0
+    moved = written.plan_usage
     assert moved.agg(F.sum("units_sent")).first()[0] == matched.agg(F.sum("units_sent")).first()[0]
 
 
@@ -68,7 +76,11 @@ def test_dense_ids_rank_without_a_second_shuffle(spark):
     from msgledger.operators.ids import assign_dense_ids
     rows = spark.range(0, 300).select((F.col("id") % 30).alias("g"), F.col("id").alias("u"))
     ranked = assign_dense_ids(rows, ["g", "u"], "new_id", buckets=6)
-    assert "Exchange" not in ranked._jdf.queryExecution().executedPlan().toString()
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    # Only the buckets' counts are exchanged: by bucket, to one task, and to every task.
+    moves = [line for line in plan.splitlines() if "Exchange" in line]
+    assert moves and all("BroadcastExchange" in m or "SinglePartition" in m or "hashpartitioning(__bucket" in m for m in moves)
+    assert plan.count("rangepartitioning") == 0 and "SortMergeJoin" not in plan
     got = sorted((r.g, r.u, r.new_id) for r in ranked.collect())
     assert [r[2] for r in got] == list(range(1, 301))
     empty = assign_dense_ids(rows.where("u < 0"), ["g", "u"], "new_id")
@@ -117,3 +129,27 @@ def test_jobs_refuse_to_write_over_their_input(spark, odd_dir):
     from msgledger.plans import renewal
     with pytest.raises(ValueError, match="is the input folder"):
         renewal.monthly_renewal(spark, odd_dir, out_dir=odd_dir)
+
+
+def test_migration_reuses_plans_of_its_target(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    plan = t.customer_plans.where("customer_id is not null").orderBy("customer_plan_id").limit(1)
+    statuses = migration.plan_status_row(t.lookups)
+    target = {"customer_plans": plan, "plan_usage": t.plan_usage.limit(0), "plan_instances": t.plan_instances.limit(0)}
+    legacy = plan.withColumn("customer_plan_id", F.lit(10**6).cast("long"))
+    again = migration.migrate_into_target(legacy, migration.usage_by_plan(t.plan_usage.limit(0), t.plan_instances),
+                                          statuses, target, f"{scratch_dir}/into").collect()
+    assert [(r.source_id, r.is_new, r.plan_source_id) for r in again] == [(10**6, True, plan.first().customer_plan_id)]
+    assert Tables(spark, f"{scratch_dir}/into").customer_plans.count() == 1
+
+
+def test_one_odd_file_of_a_table_is_found(spark, sf_small, scratch_dir):
+    from msgledger.sources.tables import SchemaMismatch, read_table
+    accounts = Tables(spark, sf_small).accounts
+    for order in (0, 1):
+        path = f"{scratch_dir}/two{order}/accounts.parquet"
+        for i in (0, 1):
+            part = accounts.drop("name") if i == order else accounts
+            part.coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch, match="accounts"):
+            read_table(spark, f"{scratch_dir}/two{order}", "accounts")

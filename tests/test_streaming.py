@@ -119,3 +119,16 @@ def test_dedup_reads_only_the_days_of_its_batch(spark, scratch_dir):
     # A replayed batch adds nothing.
     writer(usage, 1)
     assert spark.read.parquet(table).count() == 4
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
+def test_hourly_windows_do_not_depend_on_the_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:20:01' AS date")
+        windows = rows.select(F.window(ingest._as_event_time("date"), "1 hour").alias("w"))
+        found = windows.select(ingest._from_event_time("w.start").cast("string")).first()[0]
+        assert found == "2024-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -51,7 +51,7 @@ def test_tsv_round_trip_equals_usage_report(spark, odd_dir, scratch_dir):
 
 def test_xml_round_trip_keeps_text(spark, odd_dir, scratch_dir):
     back = subscriptions.export_report_xml(spark, odd_dir, out_dir=f"{scratch_dir}/xml")
-    t_subs = subscriptions.Tables(spark, odd_dir).report_subscriptions.where("is_active")
+    t_subs = subscriptions.Tables(spark, odd_dir).report_subscriptions
     manifest = subscriptions.build_report_manifest(t_subs)
     t = subscriptions.Tables(spark, odd_dir)
     expected = subscriptions.message_extract(manifest, t_subs, t.portal_users, t.messages,
@@ -59,18 +59,35 @@ def test_xml_round_trip_keeps_text(spark, odd_dir, scratch_dir):
     assert spark_rows(back) == spark_rows(expected.select(*back.columns))
 
 
-def test_export_reports_counts_rows(spark, odd_dir, scratch_dir):
-    manifest = subscriptions.export_reports(spark, odd_dir, out_dir=f"{scratch_dir}/rep")
-    active = subscriptions.Tables(spark, odd_dir).report_subscriptions.where("is_active").count()
-    assert manifest.count() == active
-    assert manifest.where(F.col("rows") < 0).count() == 0
-    # Every subscription with rows has exactly one file, holding exactly its rows.
-    for row in manifest.where(F.col("rows") > 0).collect():
-        folder = row.path.replace("file:", "")
-        files = [f for f in os.listdir(folder) if f.startswith("part-")]
-        assert len(files) == 1, (row.subscription_id, files)
+def test_every_subscription_gets_its_named_file(spark, odd_dir, scratch_dir):
+    manifest = subscriptions.export_reports(spark, odd_dir, out_dir=f"{scratch_dir}/rep").collect()
+    wanted = {r.subscription_id: r.file_name for r in subscriptions.report_manifest(spark, odd_dir).collect()}
+    assert {r.subscription_id: r.file_name for r in manifest} == wanted
+    folders = [f for f in os.listdir(f"{scratch_dir}/rep") if not f.startswith("_")]
+    assert sorted(folders) == sorted(map(str, wanted))
+    assert {r.rows == 0 for r in manifest} == {True, False}
+    for row in manifest:
+        path = row.path.replace("file:", "")
+        assert [f for f in os.listdir(os.path.dirname(path)) if not f.startswith(".")] == [row.file_name]
         if row.format == "tsv":
-            back = spark.read.options(**subscriptions.TSV_READ_OPTIONS).csv(folder)
+            back = spark.read.options(**subscriptions.TSV_READ_OPTIONS).csv(path)
         else:
-            back = spark.read.format("xml").option("rowTag", subscriptions.XML_ROW_TAG).load(folder)
+            back = spark.read.format("xml").option("rowTag", subscriptions.XML_ROW_TAG).load(path)
         assert back.count() == row.rows
+
+
+def test_both_window_bounds_reach_the_message_scan(spark, sf_small):
+    t = subscriptions.Tables(spark, sf_small)
+    manifest = subscriptions.build_report_manifest(t.report_subscriptions)
+    plan = subscriptions.message_extract(manifest, t.report_subscriptions, t.portal_users, t.messages,
+                                         t.message_usages)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2024-01-01" in plan and "LessThan(date,2024-02-01" in plan
+
+
+def test_tab_separated_values_keep_line_breaks(spark, scratch_dir):
+    # Made-up values with every character that could end a field or a line.
+    values = ["a\nb", "c\rd", "e\r\nf", "tab\there", 'quote " here', " blanks ", "", None, "\\"]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v string").repartition(1)
+    rows.write.options(**subscriptions.TSV_OPTIONS).csv(f"{scratch_dir}/t")
+    back = spark.read.options(**subscriptions.TSV_READ_OPTIONS).schema("id long, v string").csv(f"{scratch_dir}/t")
+    assert {r.id: r.v for r in back.collect()} == dict(enumerate(values))
