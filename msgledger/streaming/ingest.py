@@ -168,9 +168,12 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def _as_event_time(col: str) -> Column:
     """A zone-free wall-clock timestamp as the instant that many microseconds after the epoch.
 
-    No session zone takes part, so whole hours stay whole hours in zones with half-hour offsets too.
+    It is put together from the day and the time of day, so no session zone takes part:
+    neither half-hour offsets nor skipped hours move a window.
     """
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, {col})"))
+    return F.timestamp_micros(F.expr(
+        f"unix_date(to_date({col})) * 86400000000L + hour({col}) * 3600000000L + minute({col}) * 60000000L"
+        f" + CAST(extract(SECOND FROM {col}) * 1000000 AS BIGINT)"))
 
 
 def _from_event_time(col: str) -> Column:
