@@ -12,8 +12,9 @@ partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgledger.session import checkpointed, shuffle_partitions
@@ -37,10 +38,11 @@ def assign_dense_ids(rows: DataFrame, order: Sequence[str], id_col: str, base: i
     position = (F.monotonically_increasing_id()
                 - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS))
     ranked = bucketed.sortWithinPartitions(*order).withColumn(_POSITION, position)
-    # One row per bucket, so its running sum is small and may be sent to every task.
-    counts = bucketed.groupBy(_BUCKET).count()
-    before = F.sum("count").over(Window.orderBy(_BUCKET)) - F.col("count")
-    offsets = F.broadcast(counts.select(_BUCKET, before.alias(_OFFSET)))
+    # One row per bucket: small enough to sum up here and to send to every task.
+    counts = sorted(tuple(r) for r in bucketed.groupBy(_BUCKET).count().collect())
+    before = accumulate((count for _, count in counts), initial=0)
+    offsets = F.broadcast(rows.sparkSession.createDataFrame(
+        [(bucket, at) for (bucket, _), at in zip(counts, before)], f"{_BUCKET} int, {_OFFSET} long"))
     return (ranked.join(offsets, _BUCKET)
             .withColumn(id_col, F.lit(base) + F.col(_OFFSET) + F.col(_POSITION) + 1)
             .drop(_BUCKET, _OFFSET, _POSITION))

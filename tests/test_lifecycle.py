@@ -77,10 +77,8 @@ def test_dense_ids_rank_without_a_second_shuffle(spark):
     rows = spark.range(0, 300).select((F.col("id") % 30).alias("g"), F.col("id").alias("u"))
     ranked = assign_dense_ids(rows, ["g", "u"], "new_id", buckets=6)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
-    # Only the buckets' counts are exchanged: by bucket, to one task, and to every task.
-    moves = [line for line in plan.splitlines() if "Exchange" in line]
-    assert moves and all("BroadcastExchange" in m or "SinglePartition" in m or "hashpartitioning(__bucket" in m for m in moves)
-    assert plan.count("rangepartitioning") == 0 and "SortMergeJoin" not in plan
+    # The rows stay where they are; only the buckets' offsets are sent out.
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
     got = sorted((r.g, r.u, r.new_id) for r in ranked.collect())
     assert [r[2] for r in got] == list(range(1, 301))
     empty = assign_dense_ids(rows.where("u < 0"), ["g", "u"], "new_id")
