@@ -19,6 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from msgledger.functions.periods import AS_OF, RETENTION_DAYS, purge_cutoff, ts_lit
 from msgledger.operators.mutations import delete_using, delete_where
@@ -135,6 +136,55 @@ def retention_purge(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     return spark.read.parquet(f"{out}/removed_records.parquet")
 
 
+def archive_expiring_messages(spark: SparkSession, root: str, as_of: datetime = AS_OF,
+                              retention_days: int = RETENTION_DAYS, archive_dir: str | None = None) -> DataFrame:
+    """Archive by month what the purge removes of messages, destinations and usage, whole rows.
+
+    A row that the archive holds already is not added again, however often a run is
+    repeated or cut short; of repeated usage rows each one is kept.  Returns archived rows,
+    messages and units per table and month, as read back.
+    """
+    t = Tables(spark, root)
+    archive = output_dir(spark, root, archive_dir, "archive")
+    cutoff = purge_cutoff(as_of, retention_days)
+    months = checkpointed(doomed_messages(t.messages, cutoff).groupBy("message_id").agg(F.min("date").alias("__month")))
+    expiring = {
+        "messages": doomed_messages(t.messages, cutoff).withColumn("__month", F.col("date")),
+        "destinations": t.destinations.join(months, "message_id"),
+        "message_usages": t.message_usages.where(doomed("created_date", cutoff)).withColumn(
+            "__month", F.col("created_date")),
+    }
+    report = []
+    for name, rows in expiring.items():
+        path = f"{archive}/{name}"
+        columns = SCHEMAS[name].fields
+        kept = StructType([*columns, StructField("year", IntegerType()), StructField("month", IntegerType())])
+        rows = rows.select(*[c.name for c in columns], F.year("__month").alias("year"), F.month("__month").alias("month"))
+        # An append of no rows makes a new archive readable.
+        rows.limit(0).write.mode("append").partitionBy("year", "month").parquet(path)
+        held = spark.read.schema(kept).parquet(path)
+        checkpointed(rows.exceptAll(held)).repartition("year", "month", F.pmod(F.xxhash64("message_id"), F.lit(64))) \
+            .write.mode("append").partitionBy("year", "month").parquet(path)
+        units = F.sum(F.coalesce("units_sent", F.lit(0))) if name == "message_usages" else F.lit(None).cast("long")
+        report.append(spark.read.schema(kept).parquet(path).groupBy("year", "month").agg(
+            F.count(F.lit(1)).alias("archived_rows"), F.count_distinct("message_id").alias("messages"),
+            units.alias("units")).select(F.lit(name).alias("table_name"), "year", "month", "archived_rows", "messages", "units"))
+    return report[0].unionByName(report[1]).unionByName(report[2])
+
+
+ARCHIVE_EXPIRING_MESSAGES_SQL = """
+WITH old AS (SELECT * FROM messages WHERE date < TIMESTAMP '2024-01-21 00:00:00'),
+rows AS (
+  SELECT 'messages' AS table_name, date AS d, message_id, NULL AS units FROM old
+  UNION ALL SELECT 'destinations', old.date, message_id, NULL FROM destinations JOIN old USING (message_id)
+  UNION ALL SELECT 'message_usages', created_date, message_id, coalesce(units_sent, 0) FROM message_usages
+  WHERE created_date < TIMESTAMP '2024-01-21 00:00:00')
+SELECT table_name, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS archived_rows,
+       count(DISTINCT message_id) AS messages, CAST(sum(units) AS BIGINT) AS units
+FROM rows GROUP BY ALL
+"""
+
+
 def _side_sql(alias: str, table: str, col: str) -> str:
     return (f"SELECT DISTINCT '{table}' AS table_name, CAST({col} AS VARCHAR) AS record_key, "
             f"CAST(1 AS BIGINT) AS removed_rows FROM {alias} WHERE {col} IS NOT NULL")

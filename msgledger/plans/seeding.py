@@ -16,8 +16,10 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, S
                                TimestampNTZType)
 
 from msgledger.functions.periods import AS_OF, ts_lit
+from msgledger.functions.text import fold_address
 from msgledger.operators.mutations import add_columns, append, insert_missing, update_where
-from msgledger.sources.tables import Tables
+from msgledger.session import output_dir
+from msgledger.sources.tables import Tables, read_table, table_path
 
 # The lookup category the manager backfill tags its rows with, and its values.
 MANAGER_TYPE_CATEGORY = "ManagerType"
@@ -29,6 +31,19 @@ CATEGORY_CODE_STEP = 10
 ACCOUNT_MANAGER = "AccountManager"
 ACCOUNT_MANAGER_NOTE = "Account Manager added"
 
+# Parameters that every core application has from this release on.
+CORE_APPLICATIONS = ("CoreMail21", "CoreMail22")
+CORE_VERSION = "2.0.0"
+CORE_PARAMETERS = {
+    "LargeFileDownloadExpiration": "14",
+    "LargeFileDownloadReminder": "7",
+    "FileSizeLimitTrialUser": "100",
+    "FileSizeLimitPayingUser": "102400",
+    "LargeFileDownloadUrl": "http://largemail.example/files/{key}",
+    "XLargeMailHdr": "X-LargeMail",
+}
+PORTAL_ROLES = ("DistributorAdmin", "ServiceProviderAdmin", "Distributor", "ResellerAdmin", "Reseller")
+
 # Arrivals of the portal's newest intake: users registered from this moment on.
 ARRIVALS_FROM = datetime(2024, 1, 1)
 
@@ -152,11 +167,8 @@ FROM portal_users
 """
 
 
-CONFIG_SCHEMA = StructType([
-    StructField("application", StringType()), StructField("version", StringType()),
-    StructField("name", StringType()), StructField("value", StringType()),
-    StructField("created_date", TimestampNTZType()),
-])
+def folded(name: str) -> Column:
+    return fold_address(F.col(name))
 
 
 def config_pairs(spark: SparkSession, names: str, values: str, sep: str = ",") -> DataFrame:
@@ -168,40 +180,61 @@ def config_pairs(spark: SparkSession, names: str, values: str, sep: str = ",") -
     value_items = [v.strip() for v in values.split(sep)]
     if len(name_items) != len(value_items):
         raise ValueError(f"{len(name_items)} names but {len(value_items)} values")
-    schema = StructType([StructField("position", LongType()), StructField("name", StringType()),
-                         StructField("value", StringType())])
     return spark.createDataFrame(
-        [(i, n, v) for i, (n, v) in enumerate(zip(name_items, value_items))], schema)
+        [(i, n, v) for i, (n, v) in enumerate(zip(name_items, value_items))],
+        "position long, name string, value string")
 
 
-def seed_config(target: DataFrame, applications: DataFrame, version: str, pairs: DataFrame,
+def seed_config(target: DataFrame, applications: Sequence[str], version: str, pairs: DataFrame,
                 as_of: datetime = AS_OF) -> DataFrame:
     """Add every missing (application, version, name) configuration pair.
 
-    Keys compare with application and name lower-cased; existing values and the
-    first duplicate win.  ``applications`` has one ``application`` column.
+    Keys compare in lower case without trailing blanks; an existing value stays, even
+    NULL, and of a name listed twice the first pair counts.
     """
-    rows = (pairs.crossJoin(F.broadcast(applications.select("application").distinct()))
-            .select("application", F.lit(version).alias("version"), "name", "value",
-                    ts_lit(as_of).alias("created_date"), "position"))
-    fold = {"application": F.lower, "name": F.lower}
-
-    def folded(c):
-        return fold.get(c, F.col)(F.col(c)) if c in fold else F.col(c)
-
+    rows = pairs.select(
+        F.explode(F.array(*[F.lit(a) for a in applications])).alias("application"),
+        F.lit(version).alias("version"), "name", "value",
+        ts_lit(as_of).alias("created_date"), "position")
     merged = insert_missing(target.withColumn("position", F.lit(None).cast("long")),
-                            rows, ["application", "version", "name"], ["position"],
-                            fold=folded)
+                            rows, ["application", "version", "name"], ["position"], fold=folded)
     return merged.drop("position")
 
 
-ROLE_SCHEMA = StructType([StructField("role_id", StringType()), StructField("name", StringType()),
-                          StructField("normalized_name", StringType())])
+def seed_config_run(spark: SparkSession, root: str, applications: Sequence[str] = CORE_APPLICATIONS,
+                    version: str = CORE_VERSION, names: str = ",".join(CORE_PARAMETERS),
+                    values: str = ",".join(CORE_PARAMETERS.values()), as_of: datetime = AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """Give each core application the release's parameters it lacks; write and return the snapshot."""
+    pairs = config_pairs(spark, names, values)
+    out = output_dir(spark, root, out_dir, "seed-config")
+    path = table_path(out, "configuration_parameters")
+    seed_config(Tables(spark, root).configuration_parameters, applications, version, pairs,
+                as_of).write.mode("errorifexists").parquet(path)
+    return read_table(spark, out, "configuration_parameters")
+
+
+SEED_CONFIG_SQL = """
+SELECT * FROM configuration_parameters
+UNION ALL
+SELECT a.application, '2.0.0', p.name, p.value, TIMESTAMP '2024-02-20 09:30:00'
+FROM (VALUES ('CoreMail21'), ('CoreMail22')) a(application),
+     (VALUES ('LargeFileDownloadExpiration', '14'), ('LargeFileDownloadReminder', '7'),
+             ('FileSizeLimitTrialUser', '100'), ('FileSizeLimitPayingUser', '102400'),
+             ('LargeFileDownloadUrl', 'http://largemail.example/files/{key}'),
+             ('XLargeMailHdr', 'X-LargeMail')) p(name, value)
+WHERE NOT EXISTS (SELECT 1 FROM configuration_parameters c
+                  WHERE lower(rtrim(c.application, ' ')) = lower(a.application)
+                    AND rtrim(c.version, ' ') = '2.0.0' AND lower(rtrim(c.name, ' ')) = lower(p.name))
+"""
 
 
 def seed_roles(target: DataFrame, names: Sequence[str],
                ids: Sequence[str | None] | None = None) -> DataFrame:
-    """Add roles whose name is missing; a role without an explicit id gets a new UUID."""
+    """Add roles whose name is missing; a role without an explicit id gets a new UUID.
+
+    Names compare in lower case without trailing blanks.
+    """
     spark = target.sparkSession
     given = list(ids) if ids is not None else [None] * len(names)
     rows = spark.createDataFrame(
@@ -210,10 +243,19 @@ def seed_roles(target: DataFrame, names: Sequence[str],
     rows = rows.select(F.coalesce("given_id", F.expr("uuid()")).alias("role_id"), "name",
                        F.upper("name").alias("normalized_name"), "position")
     merged = insert_missing(target.withColumn("position", F.lit(None).cast("long")),
-                            rows, ["name"], ["position"], fold=lambda c: F.lower(F.col(c)))
+                            rows, ["name"], ["position"], fold=folded)
     return merged.drop("position")
 
 
+def seed_roles_run(spark: SparkSession, root: str, names: Sequence[str] = PORTAL_ROLES,
+                   out_dir: str | None = None) -> DataFrame:
+    """Add the portal roles that no role is named after; write and return the snapshot."""
+    out = output_dir(spark, root, out_dir, "seed-roles")
+    seed_roles(Tables(spark, root).asp_net_roles, names).write.mode("errorifexists").parquet(
+        table_path(out, "asp_net_roles"))
+    return read_table(spark, out, "asp_net_roles")
+
+
 MANAGER_SCHEMA = StructType([
     StructField("manager_id", LongType()), StructField("first_name", StringType()),
     StructField("last_name", StringType()),

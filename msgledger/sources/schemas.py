@@ -69,3 +69,11 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 RAW_TABLES = tuple(SCHEMAS)
+
+# Settings of the service itself, beside the raw tables of its business.
+SCHEMAS |= {
+    "configuration_parameters": _struct(
+        "application string, version string, name string, value string, created_date ts"),
+    "asp_net_roles": _struct(
+        "role_id string, name string, normalized_name string"),
+}

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from msgledger.sources.schemas import RAW_TABLES
+from msgledger.sources.schemas import SCHEMAS
 
 
 def _norm(value):
@@ -32,7 +32,7 @@ def spark_rows(df) -> Counter:
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

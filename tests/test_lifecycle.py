@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgledger.plans import migration, retention, seeding
+from msgledger.sources.schemas import SCHEMAS
 from msgledger.sources.tables import Tables
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, spark_rows
 
 CASES = [
     (retention.retention_purge, retention.RETENTION_PURGE_SQL),
@@ -88,8 +89,8 @@ def test_dense_ids_rank_without_a_second_shuffle(spark):
 def test_seed_config_adds_only_missing_pairs(spark):
     # Made-up configuration rows for the test.
     target = spark.createDataFrame(
-        [("Portal", "1.0", "Timeout", "30", None)], seeding.CONFIG_SCHEMA)
-    apps = spark.createDataFrame([("portal",), ("Mailer",)], "application string")
+        [("Portal", "1.0", "Timeout", "30", None)], SCHEMAS["configuration_parameters"])
+    apps = ["portal", "Mailer"]
     pairs = seeding.config_pairs(spark, " timeout, Retries ,Retries", "60, 3 , 5")
     out = seeding.seed_config(target, apps, "1.0", pairs)
     got = {(r.application.lower(), r.name.lower(), r.value) for r in out.collect()}
@@ -102,13 +103,27 @@ def test_seed_config_adds_only_missing_pairs(spark):
 
 
 def test_seed_roles_is_idempotent(spark):
-    target = spark.createDataFrame([("r1", "Admin", "ADMIN")], seeding.ROLE_SCHEMA)
+    target = spark.createDataFrame([("r1", "Admin", "ADMIN")], SCHEMAS["asp_net_roles"])
     out = seeding.seed_roles(target, ["admin", "PortalAdmin", "Support"], ["x", None, "s1"])
     assert sorted(r.name for r in out.collect()) == ["Admin", "PortalAdmin", "Support"]
     assert out.where("name = 'PortalAdmin'").first().role_id
     assert seeding.seed_roles(out, ["Support"]).count() == 3
 
 
+def test_settings_runs_write_snapshots_that_a_rerun_leaves_alone(spark, odd_dir, scratch_dir):
+    assert_matches_sql(seeding.seed_config_run(spark, odd_dir, out_dir=f"{scratch_dir}/a"), seeding.SEED_CONFIG_SQL, odd_dir)
+    once = spark_rows(Tables(spark, f"{scratch_dir}/a").configuration_parameters)
+    assert spark_rows(seeding.seed_config_run(spark, f"{scratch_dir}/a", out_dir=f"{scratch_dir}/b")) == once
+    before = spark_rows(Tables(spark, odd_dir).asp_net_roles)
+    roles = seeding.seed_roles_run(spark, odd_dir, out_dir=f"{scratch_dir}/c")
+    added = spark_rows(roles) - before
+    held = {(name or "").rstrip(" ").lower() for _, name, _ in before}
+    assert not before - spark_rows(roles)
+    assert sorted(name for _, name, _ in added) == sorted(n for n in seeding.PORTAL_ROLES if n.lower() not in held)
+    assert all(len(role_id) == 36 and upper == name.upper() for role_id, name, upper in added)
+    assert spark_rows(seeding.seed_roles_run(spark, f"{scratch_dir}/c", out_dir=f"{scratch_dir}/d")) == spark_rows(roles)
+
+
 def test_get_or_create_reuses_existing_keys(spark):
     from msgledger.operators.mutations import get_or_create
     # Made-up plans for the test: (customer, plan) keys, one already in the target.
