@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from msgledger.llm.spans import WHITE, by_size, text_bytes
 from msgledger.llm.words import LOWER, word_spans
 
-SAMPLE_PER_LANGUAGE = 1500     # texts of each language the word model is fitted on, at most
+SAMPLE_PER_LANGUAGE = 1500     # texts of each language the word model is fitted on, about
 GRAM_BITS = 15                 # hashed byte trigrams: 32,768
 SWITCH = 12.0                  # log-probability that a change of language has to gain
 SCRIPT_SHARE = 0.01            # of a language's letters that a script must have to be one of its own
@@ -143,20 +142,17 @@ def held_out(column) -> object:
 
 def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
                   most: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Count the trigrams of at most ``most`` texts a language, drawn by a hash of their id, held-out ids excluded.
+    """Count the trigrams of about ``most`` texts a language, held-out ids excluded.
 
-    Returns None where no text has a language.
+    A language's texts take part where a hash of their id falls into the share that gives
+    ``most`` of them, or all where it has fewer.  Returns None where no text has a language.
     """
-    known = docs.filter(docs[lang_column].isNotNull() & docs[text_column].isNotNull() & ~held_out(docs[id_column]))
-    order = F.xxhash64("id")
-    place = F.row_number().over(W.partitionBy("lang").orderBy(order, "id"))
-    names = known.select(docs[id_column].alias("id"), docs[lang_column].alias("lang"))
-    # A first cut by hash leaves about twice the wanted ids, so that no frequent language is sorted whole.
-    drawn = (names.join(names.groupBy("lang").count(), "lang")
-             .filter(F.pmod(order, F.lit(1_000_000)) * F.col("count") <= 2_000_000 * most).withColumn("place", place).filter(F.col("place") <= most).select("id").distinct())
-    # At most ``most`` ids for each language, so they may be sent to every task.
-    sample = known.select(docs[id_column].alias("id"), docs[lang_column].alias("lang"), docs[text_column].alias("text")
-                          ).join(F.broadcast(drawn), "id", "left_semi")
+    known = docs.filter(docs[lang_column].isNotNull() & docs[text_column].isNotNull() & ~held_out(docs[id_column])).select(
+        docs[id_column].alias("id"), docs[lang_column].alias("lang"), docs[text_column].alias("text"))
+    # One row per language, of which the model holds weights for each; so it may be sent to every task.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))
+    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
+    sample = known.join(sizes, "lang").filter(place * F.col("size") < 1_000_000 * most).select("id", "lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
