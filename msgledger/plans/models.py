@@ -3,6 +3,8 @@
 * ``bounce_classifier`` trains a logistic regression (Spark ML, distributed) on
   features of each destination and its message, holds out a deterministic slice
   of destinations, and scores every destination.
+* ``cancellation_risk`` learns the same way which customer plans were cancelled, from
+  their terms and use, and scores the active ones.
 * ``monthly_units_forecast`` fits a least-squares trend to each account's
   monthly accepted units with plain aggregates (n, sums of x, y, xy and x²), so
   one grouped pass fits every account, however many there are.
@@ -23,6 +25,7 @@ from msgledger.functions.periods import AS_OF
 from msgledger.functions.text import fold_address, mail_domain
 from msgledger.operators.skew import join_per_key
 from msgledger.plans.delivery import BOUNCED
+from msgledger.plans.plan_reports import PLAN_STATUS_CATEGORY, normalize_catalog
 from msgledger.plans.reporting import build_units_by_customer_month
 from msgledger.session import checkpointed
 from msgledger.sources.tables import Tables
@@ -37,20 +40,21 @@ def destination_features(destinations: DataFrame, messages: DataFrame) -> DataFr
 
     Message fan-out and the sender's volume are per-key counts (combined map-side)
     joined back with the heavy-key split, so neither the bulk message nor the bulk
-    sender gathers in one task.
+    sender gathers in one task.  Both steps are written once, as each split reads its
+    inputs several times.
     """
     fanout = destinations.groupBy("message_id").agg(F.count(F.lit(1)).alias("fanout"))
     msg = messages.select("message_id", "message_type", "date", "subject",
                           fold_address("sender_address").alias("sender"))
     # One row per message id found in destinations, weighted by its destinations.
-    per_message = fanout.join(msg, "message_id", "left")
+    per_message = checkpointed(fanout.join(msg, "message_id", "left"))
     per_sender = (per_message.groupBy("sender")
                   .agg(F.sum("fanout").alias("sender_destinations"),
                        F.count("message_type").alias("sender_messages")))
     # A bulk message or a bulk sender is attached by broadcast, the rest by shuffle.
-    with_message = join_per_key(
+    with_message = checkpointed(join_per_key(
         destinations.select("destination_id", "message_id", "recipient_address", "status"),
-        per_message, "message_id", "fanout", how="left")
+        per_message, "message_id", "fanout", how="left"))
     return (join_per_key(with_message, per_sender, "sender", "sender_destinations", how="left")
             .select(
                 "destination_id", "message_id",
@@ -66,12 +70,10 @@ def destination_features(destinations: DataFrame, messages: DataFrame) -> DataFr
                 (F.abs(F.xxhash64("destination_id")) % HOLDOUT_BUCKETS == 0).alias("held_out")))
 
 
-def bounce_pipeline() -> Pipeline:
-    hasher = FeatureHasher(
-        inputCols=["message_type", "domain", "sender_domain", "hour", "log_fanout",
-                   "log_sender_messages", "log_subject_length"],
-        categoricalCols=["message_type", "domain", "sender_domain", "hour"],
-        outputCol="features", numFeatures=FEATURE_SPACE)
+def hashed_classifier(categories: list[str], numbers: list[str]) -> Pipeline:
+    """Logistic regression on hashed categories and plain numbers."""
+    hasher = FeatureHasher(inputCols=categories + numbers, categoricalCols=categories,
+                           outputCol="features", numFeatures=FEATURE_SPACE)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
                                regParam=0.01, probabilityCol="probability")
     return Pipeline(stages=[hasher, model])
@@ -84,7 +86,9 @@ def train_and_score(features: DataFrame) -> DataFrame:
     both read them, and neither repeats the joins that built them.
     """
     features = checkpointed(features)
-    fitted = bounce_pipeline().fit(features.where(~F.col("held_out") & F.col("label").isNotNull()))
+    classifier = hashed_classifier(["message_type", "domain", "sender_domain", "hour"],
+                                   ["log_fanout", "log_sender_messages", "log_subject_length"])
+    fitted = classifier.fit(features.where(~F.col("held_out") & F.col("label").isNotNull()))
     scored = fitted.transform(features)
     return scored.select("destination_id", "message_id", "label", "held_out",
                          vector_to_array(F.col("probability"))[1].alias("bounce_probability"))
@@ -104,6 +108,53 @@ def holdout_auc(scored: DataFrame) -> float:
                                          metricName="areaUnderROC").evaluate(held)
 
 
+def plan_features(plans: DataFrame, instances: DataFrame, usage: DataFrame, catalog: DataFrame,
+                  lookups: DataFrame) -> DataFrame:
+    """Active and cancelled customer plans with their terms and use; the label says cancelled.
+
+    Dates, flags and notes are left out: cancelling a plan changes them, so they would give
+    the outcome away.
+    """
+    status = (lookups.where((F.col("category") == PLAN_STATUS_CATEGORY) & F.lower("value").isin("active", "cancelled"))
+              .select(F.col("lookup_id").alias("status_lookup_id"), F.lower("value").alias("status")))
+    terms = normalize_catalog(catalog).select("plan_id", "range_key", "renewal_key").join(
+        catalog.select("plan_id", "included_units"), "plan_id")
+    # Periods shrink to one row per instance before they meet their plan.
+    per_instance = usage.where(~F.coalesce("is_deleted", F.lit(False))).groupBy("customer_plan_instance_id").agg(
+        F.count(F.lit(1)).alias("periods"), F.sum(F.coalesce("units_sent", F.lit(0))).alias("units"))
+    per_plan = (instances.join(per_instance, "customer_plan_instance_id").groupBy("customer_plan_id")
+                .agg(F.sum("periods").alias("periods"), F.sum("units").alias("units")))
+    included = F.coalesce("included_units", F.lit(0))
+    return (plans.select("customer_plan_id", "customer_id", "plan_id", "status_lookup_id", "allowed_renewals")
+            .join(status, "status_lookup_id").join(terms, "plan_id", "left").join(per_plan, "customer_plan_id", "left")
+            .select("customer_plan_id", "customer_id", (F.col("status") == "cancelled").cast("double").alias("label"),
+                    F.coalesce(F.col("plan_id").cast("string"), F.lit("none")).alias("plan"),
+                    F.coalesce("range_key", F.lit("none")).alias("range"),
+                    F.coalesce("renewal_key", F.lit("none")).alias("renewal"),
+                    F.coalesce(F.col("allowed_renewals").cast("string"), F.lit("none")).alias("cap"),
+                    F.log1p(F.coalesce("periods", F.lit(0))).alias("log_periods"),
+                    F.log1p(F.greatest(F.coalesce(F.col("units") / F.col("periods"), F.lit(0)), F.lit(0))).alias("log_units"),
+                    F.log1p(F.greatest(included, F.lit(0))).alias("log_included"),
+                    (F.abs(F.xxhash64("customer_plan_id")) % HOLDOUT_BUCKETS == 0).alias("held_out")))
+
+
+def score_cancellations(features: DataFrame) -> DataFrame:
+    """Fit on the training slice and give every plan its probability of being cancelled."""
+    features = checkpointed(features)
+    classifier = hashed_classifier(["plan", "range", "renewal", "cap"], ["log_periods", "log_units", "log_included"])
+    fitted = classifier.fit(features.where(~F.col("held_out")))
+    return fitted.transform(features).select(
+        "customer_plan_id", "customer_id", "label", "held_out",
+        vector_to_array(F.col("probability"))[1].alias("cancellation_probability"))
+
+
+def cancellation_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each active customer plan is to be cancelled, judged by what became of others like it."""
+    t = Tables(spark, root)
+    scored = score_cancellations(plan_features(t.customer_plans, t.plan_instances, t.plan_usage, t.plan_catalog, t.lookups))
+    return scored.where("label = 0").drop("label")
+
+
 def fit_trends(history: DataFrame) -> DataFrame:
     """Least-squares line per account through (month index, units); forecast the next month.
 

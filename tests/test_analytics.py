@@ -147,6 +147,32 @@ def test_bounce_classifier_scores_every_destination(spark, odd_dir):
     assert scored.where((F.col("bounce_probability") < 0) | (F.col("bounce_probability") > 1)).count() == 0
 
 
+def test_cancellation_risk_learns_a_planted_signal(spark, odd_dir):
+    # Made-up plans for the test: those of catalogue plan 2 are mostly cancelled.
+    import random
+    rnd = random.Random(8)
+    t = Tables(spark, odd_dir)
+    lookups = spark.createDataFrame([(1, "CustomerPlanStatus", "Active"), (2, "CustomerPlanStatus", "Cancelled"),
+                                     (3, "Other", "Active")], "lookup_id long, category string, value string")
+    plans = spark.createDataFrame(
+        [(i, i, 1 + i % 2, 2 if rnd.random() < (0.8 if i % 2 else 0.1) else 1, None) for i in range(600)],
+        "customer_plan_id long, customer_id long, plan_id long, status_lookup_id long, allowed_renewals int")
+    scored = models.score_cancellations(models.plan_features(
+        plans, t.plan_instances.limit(0), t.plan_usage.limit(0), t.plan_catalog.limit(0), lookups))
+    held = {r.customer_plan_id: r.cancellation_probability for r in scored.where("held_out").collect()}
+    assert scored.count() == 600 and held
+    assert all((p > 0.5) == (i % 2 == 1) for i, p in held.items())
+
+
+def test_cancellation_risk_scores_every_active_plan_once(spark, sf_small):
+    scored = models.cancellation_risk(spark, sf_small)
+    t = Tables(spark, sf_small)
+    active = t.lookups.where("category = 'CustomerPlanStatus' and value = 'Active'").first().lookup_id
+    assert scored.count() == scored.select("customer_plan_id").distinct().count() \
+        == t.customer_plans.where(F.col("status_lookup_id") == active).count()
+    assert scored.where("cancellation_probability not between 0 and 1").count() == 0
+
+
 def test_forecast_extends_a_linear_trend(spark):
     # Made-up monthly history: account 1 grows by 10 a month, account 2 has a gap month.
     hist = spark.createDataFrame(
