@@ -43,8 +43,6 @@ DESTINATION_SIDE_TABLES = (
     ("large_attachment_headers", "attachment_header_id"),
 )
 
-FILES_PER_MONTH = 64      # of an archived table and run, at most
-
 
 def doomed(col: str, cutoff: datetime) -> Column:
     """Strictly before the cutoff; a NULL date survives."""
@@ -170,8 +168,8 @@ def archive_expiring_messages(spark: SparkSession, root: str, as_of: datetime =
             # Older months of the archive cannot hold any of these rows, so they are not read.
             held = spark.read.schema(kept).parquet(path).where(month >= since)
             fresh = checkpointed(rows.exceptAll(held))
-            fresh.repartition("year", "month", F.pmod(F.xxhash64(*SCHEMAS[name].names), F.lit(FILES_PER_MONTH))) \
-                .write.mode("append").partitionBy("year", "month").parquet(path)
+            # Rebalancing splits large months and merges small ones into files of an even size.
+            fresh.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(path)
         units = F.sum(F.coalesce("units_sent", F.lit(0))) if name == "message_usages" else F.lit(None).cast("long")
         report.append(spark.read.schema(kept).parquet(path).groupBy("year", "month").agg(
             F.count(F.lit(1)).alias("archived_rows"), F.count_distinct("message_id").alias("messages"),
