@@ -5,6 +5,10 @@ Documents are grouped into runs of bounded size.  A run first exchanges short ha
 its suffixes to learn which may occur elsewhere; only those are sorted, front-coded and
 exchanged.  Each merging task combines the sorted runs with a loser tree that keeps the
 common prefixes it has seen, and tells the runs which passages have an earlier owner.
+
+Suffixes that begin like many others, as a common line's do, are not gathered in one task:
+there each run sends a short key and its smallest document for every window around them,
+and the windows are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from msgledger.session import checkpointed
 
 PASSAGE = 50                   # bytes from which a repeated passage is removed
 RUN_BYTES = 4 << 20            # text of a run; larger runs exchange fewer, longer messages
+COMMON = 255                   # suffixes that begin alike, from which their windows are exchanged one by one
 HEAVY = 1000                   # a text with at least this fraction of all rows is handled before the runs
 
 
@@ -105,6 +110,10 @@ class Run:
         back[order] = code
         return keys, back, where[order[first]]
 
+    def offsets_of_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """(fewest, most) bytes before each suffix that a window around it may begin at; none where fewest is more."""
+        return np.maximum(0, self.window - (self.end - self.place)), np.minimum(self.reach, self.place - self.start)
+
     def tasks(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
         """(merging task, 39 further hash bits) of every suffix."""
         low = self.hashes & np.uint64((1 << 24) - 1)
@@ -113,44 +122,117 @@ class Run:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Five bytes of each number."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+    """Six bytes of each number."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
 
 
 def _unpacked(raw: bytes) -> np.ndarray:
-    out = np.zeros((len(raw) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(raw, np.uint8).reshape(-1, 5)
+    out = np.zeros((len(raw) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
     return out.view("<u8").ravel()
 
 
 def hash_messages(run: Run, parts: int) -> list[tuple[int, bytes]]:
-    """For each merging task the run's different suffix hashes, marked where two of its documents share one."""
+    """For each merging task the run's different suffix hashes, with their number up to COMMON and a mark where
+    two of its documents share one."""
     part, bits = run.tasks(parts)
     order = np.lexsort((run.row, bits, part))
     part, bits, row = part[order], bits[order], run.row[order]
     edges = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (bits[1:] != bits[:-1]))[:len(part)])
     last = np.append(edges[1:], len(part))[:len(edges)] - 1
-    marked = bits[edges] << np.uint64(1) | (row[edges] != row[last]).astype(np.uint64)
+    number = np.minimum(last - edges + 1, COMMON).astype(np.uint64)
+    marked = bits[edges] << np.uint64(9) | number << np.uint64(1) | (row[edges] != row[last]).astype(np.uint64)
     cut = np.flatnonzero(np.append(True, np.diff(part[edges]) != 0)[:len(edges)]).tolist()
     return [(int(part[edges[a]]), _packed(marked[a:b])) for a, b in zip(cut, [*cut[1:], len(edges)])]
 
 
 def repeated_hashes(messages: list[bytes]) -> list[bytes]:
-    """Of each run's hashes those that two documents have, in one run or in several."""
+    """Of each run's hashes those that two documents have, in one run or in several, marked where they are common."""
     marked = [_unpacked(m) for m in messages]
     bits = np.concatenate(marked)
-    code, _ = distinct(bits >> np.uint64(1))
+    code, _ = distinct(bits >> np.uint64(9))
     often = np.bincount(code, 1 + (bits & np.uint64(1)).astype(np.int64)) > 1
+    common = np.bincount(code, (bits >> np.uint64(1) & np.uint64(255)).astype(np.int64)) >= COMMON
+    told = bits >> np.uint64(9) << np.uint64(1) | common[code].astype(np.uint64)
     found, at = often[code], np.cumsum([0, *map(len, marked)])
-    return [_packed(m[found[a:b]] >> np.uint64(1)) for m, a, b in zip(marked, at, at[1:])]
+    return [_packed(told[a:b][found[a:b]]) for a, b in zip(at, at[1:])]
 
 
-def suffix_messages(run: Run, repeated: dict[int, bytes], parts: int) -> list[tuple[int, bytes]]:
-    """For each merging task the run's repeated suffixes, one for each different surrounding, front-coded in order."""
+def told_suffixes(run: Run, repeated: dict[int, bytes], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the run's suffixes are repeated but not common, and which are common."""
     part, bits = run.tasks(parts)
-    known = np.concatenate([_unpacked(raw) | np.uint64(p) << np.uint64(40) for p, raw in repeated.items()]
-                           or [np.zeros(0, np.uint64)])
-    shared = np.isin(bits | part.astype(np.uint64) << np.uint64(40), known)
+    told = np.concatenate([_unpacked(raw) | np.uint64(p) << np.uint64(40) for p, raw in repeated.items()]
+                          or [np.zeros(0, np.uint64)])
+    own = bits << np.uint64(1) | part.astype(np.uint64) << np.uint64(40)
+    return np.isin(own, told), np.isin(own | np.uint64(1), told)
+
+
+WINDOW = np.dtype([("key", "<u8"), ("doc", "<i8")])
+
+
+def window_messages(run: Run, common: np.ndarray, parts: int) -> dict[int, bytes]:
+    """For each merging task the windows around the run's common suffixes, each once with its smallest document.
+
+    The lowest bit of a window's key tells whether several documents of the run have it.
+    """
+    if not common.any():
+        return {}
+    place = run.place[common]
+    near, far = (x[common] for x in run.offsets_of_windows())
+    some = near <= far
+    n = len(run.data) + 1
+    change = (np.bincount((place - far)[some], minlength=n) - np.bincount((place - near)[some] + 1, minlength=n))
+    starts = np.flatnonzero(np.cumsum(change) > 0)
+    keys = span_keys(run.data, starts, starts + run.window) | np.uint64(1)
+    docs = run.ids[np.searchsorted(run.offsets, starts, "right") - 1]
+    order = np.lexsort((docs, keys))
+    keys, docs = keys[order], docs[order]
+    edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    last = np.append(edges[1:], len(keys))[:len(edges)] - 1
+    out = np.empty(len(edges), WINDOW)
+    out["key"] = keys[edges] ^ (docs[edges] == docs[last]).astype(np.uint64)
+    out["doc"] = docs[edges]
+    part = (keys[edges] >> np.uint64(20)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    task, first = np.unique(part[order], return_index=True)
+    return dict(zip(task.tolist(), (x.tobytes() for x in np.split(out[order], first[1:]))))
+
+
+def window_owners(messages: list[bytes]) -> list[bytes]:
+    """Of each run's windows those that an earlier document has, here or in the run, with the smallest one."""
+    sent = [np.frombuffer(m, WINDOW) for m in messages]
+    held = np.concatenate(sent or [np.zeros(0, WINDOW)])
+    code, first = distinct(held["key"] | np.uint64(1))
+    least = held["doc"][first]
+    np.minimum.at(least, code, held["doc"])
+    found = (least[code] < held["doc"]) | (held["key"] & np.uint64(1)).astype(bool)
+    told = np.empty(len(held), WINDOW)
+    told["key"], told["doc"] = held["key"] | np.uint64(1), least[code]
+    at = np.cumsum([0, *map(len, sent)])
+    return [told[a:b][found[a:b]].tobytes() for a, b in zip(at, at[1:])]
+
+
+def owned_windows(run: Run, told: np.ndarray) -> np.ndarray:
+    """Starts of the run's windows that are among ``told`` and have an earlier owner there."""
+    told = told[np.argsort(told["key"], kind="stable")]
+    likely = np.zeros(1 << 20, bool)                      # by the first bits of a key; most windows end here
+    likely[told["key"] >> np.uint64(44)] = True
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(run.data) - run.window + 1 if len(told) else 0, 1 << 18):
+        part = run.data[at:at + (1 << 18) + run.window - 1]
+        starts = np.arange(len(part) - run.window + 1)
+        keys = span_keys(part, starts, starts + run.window) | np.uint64(1)
+        starts = starts[likely[keys >> np.uint64(44)]]
+        where = np.minimum(np.searchsorted(told["key"], keys[starts]), len(told) - 1)
+        row = np.searchsorted(run.offsets, starts + at, "right") - 1
+        found.append((starts + at)[(told["key"][where] == keys[starts]) & (run.ids[row] > told["doc"][where])
+                                   & (starts + at + run.window <= run.offsets[row + 1])])
+    return np.concatenate(found)
+
+
+def suffix_messages(run: Run, shared: np.ndarray, parts: int) -> dict[int, bytes]:
+    """For each merging task the run's ``shared`` suffixes, one for each different surrounding, front-coded in order."""
+    part, _ = run.tasks(parts)
     keys, _, chosen = run.contexts(shared)
     raw = run.data.tobytes()
     context = np.zeros(len(run.place), np.uint64)
@@ -159,7 +241,7 @@ def suffix_messages(run: Run, repeated: dict[int, bytes], parts: int) -> list[tu
     for task, key, doc, start, place, end in zip(*(x[chosen].tolist() for x in (
             part, context, run.ids[run.row], run.start, run.place, run.end))):
         by_task[task].append((raw[place:end], raw[start:place], doc, key))
-    out = []
+    out = {}
     for task, entries in by_task.items():
         entries.sort()
         before, prefix = b"", bytearray()
@@ -167,9 +249,9 @@ def suffix_messages(run: Run, repeated: dict[int, bytes], parts: int) -> list[tu
             prefix.append(common_prefix(before, entry[0], 0))
             before = entry[0]
         right, left, docs, own = zip(*entries)
-        out.append((task, pickle.dumps((
+        out[task] = pickle.dumps((
             bytes(prefix), bytes(map(len, right)), b"".join(s[p:] for s, p in zip(right, prefix)),
-            bytes(map(len, left)), b"".join(left), np.array(docs).tobytes(), np.array(own, np.uint64).tobytes()), 5)))
+            bytes(map(len, left)), b"".join(left), np.array(docs).tobytes(), np.array(own, np.uint64).tobytes()), 5)
     return out
 
 
@@ -231,18 +313,19 @@ def _settle(group: list[tuple], window: int, found: dict[int, list]) -> None:
         found[run] += [(key, a, b, owner) for a, b, owner in owned[right, left] if owner < doc and a <= b]
 
 
-def cut_run(run: Run, answers: np.ndarray) -> np.ndarray:
+def cut_run(run: Run, answers: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Whether each byte of the run's texts lies in a passage that an earlier document has.
 
     ``answers`` has (key, first, last, owner) of windows owned outside the run's own first
-    document of each surrounding.
+    document of each surrounding, ``windows`` (key, owner) of those around common suffixes.
     """
     keys, code, first = run.contexts(np.ones(len(run.place), bool))
     doc, place = run.ids[run.row], run.place
-    near = np.maximum(0, run.window - (run.end - place))
-    far = np.minimum(run.reach, place - run.start)
+    near, far = run.offsets_of_windows()
     later = doc > doc[first[code]] if len(code) else np.zeros(0, bool)
-    starts, ends = [(place - far)[later & (near <= far)]], [(place - near + run.window)[later & (near <= far)]]
+    single = owned_windows(run, windows)
+    starts = [single, (place - far)[later & (near <= far)]]
+    ends = [single + run.window, (place - near + run.window)[later & (near <= far)]]
     if len(answers):
         order = np.argsort(keys, kind="stable")
         held = keys[order]
@@ -298,10 +381,11 @@ def remove_repeats(docs: DataFrame, window: int = PASSAGE, run_bytes: int = RUN_
         return Run(table["id"].to_numpy(), pa.concat_arrays(table["text"].chunks) if table.num_rows else
                    pa.array([], pa.string()), window)
 
-    def rows_of(run: int, messages: list[tuple[int, bytes]], names=("part", "run", "message")) -> pa.Table:
+    def rows_of(run: int, messages: list[tuple[int, bytes]], windows: dict[int, bytes] | None = None) -> pa.Table:
         part, raw = zip(*messages) if messages else ((), ())
-        return pa.table([pa.array(part, pa.int64()), pa.array([run] * len(part), pa.int64()), pa.array(raw, pa.binary())],
-                        names=list(names))
+        rows = {"part": pa.array(part, pa.int64()), "run": pa.array([run] * len(part), pa.int64()),
+                "message": pa.array(raw, pa.binary())}
+        return pa.table(rows if windows is None else rows | {"windows": pa.array(map(windows.get, part), pa.binary())})
 
     def send_hashes(key: tuple, table: pa.Table) -> pa.Table:
         return rows_of(key[0].as_py(), hash_messages(load(table), parts))
@@ -312,19 +396,24 @@ def remove_repeats(docs: DataFrame, window: int = PASSAGE, run_bytes: int = RUN_
 
     def send_suffixes(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return rows_of(0, [])
-        repeated = dict(zip(told["part"].to_pylist(), told["message"].to_pylist()))
-        return rows_of(key[0].as_py(), suffix_messages(load(table), repeated, parts))
+            return rows_of(0, [], {})
+        run = load(table)
+        shared, common = told_suffixes(run, dict(zip(told["part"].to_pylist(), told["message"].to_pylist())), parts)
+        whole, single = suffix_messages(run, shared, parts), window_messages(run, common, parts)
+        return rows_of(key[0].as_py(), [(p, whole.get(p)) for p in whole.keys() | single.keys()], single)
 
     def merge_suffixes(key: tuple, table: pa.Table) -> pa.Table:
-        found = owners(list(zip(table["run"].to_pylist(), table["message"].to_pylist())), window)
-        return pa.table([pa.array(found.keys(), pa.int64()), pa.array(
-            [np.array(a, ANSWER).tobytes() for a in found.values()], pa.binary())], names=["run", "answers"])
+        runs = table["run"].to_pylist()
+        found = owners([(r, m) for r, m in zip(runs, table["message"].to_pylist()) if m], window)
+        single = window_owners([m or b"" for m in table["windows"].to_pylist()])
+        return pa.table([table["run"], pa.array([np.array(found.get(r, []), ANSWER).tobytes() for r in runs], pa.binary()),
+                         pa.array(single, pa.binary())], names=["run", "answers", "windows"])
 
     def cut(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         run = load(table)
         answers = np.frombuffer(b"".join(told["answers"].to_pylist()), ANSWER)
-        return result(table, run, cut_run(run, answers))
+        windows = np.frombuffer(b"".join(told["windows"].to_pylist()), WINDOW)
+        return result(table, run, cut_run(run, answers, windows))
 
     def result(table: pa.Table, run: Run, removed: np.ndarray) -> pa.Table:
         begins = removed.copy()
@@ -344,8 +433,8 @@ def remove_repeats(docs: DataFrame, window: int = PASSAGE, run_bytes: int = RUN_
     columns = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     # All steps read the same exchange of texts.
     repeated = grouped.applyInArrow(send_hashes, message).groupBy("part").applyInArrow(compare_hashes, message)
-    suffixes = grouped.cogroup(repeated.groupBy("run")).applyInArrow(send_suffixes, message)
-    answers = suffixes.groupBy("part").applyInArrow(merge_suffixes, "run long, answers binary")
+    suffixes = grouped.cogroup(repeated.groupBy("run")).applyInArrow(send_suffixes, f"{message}, windows binary")
+    answers = suffixes.groupBy("part").applyInArrow(merge_suffixes, "run long, answers binary, windows binary")
     if keep_rows:
         kind = docs.select(*others).schema if others else None
         schema = dealt.select("id", "text", *(["others"] if others else [])).schema

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -152,26 +153,68 @@ def test_quality_model_tells_held_out_rows_apart(spark, empty):
     assert quality.fit_quality(empty, labels) is None
 
 
-def test_repeated_passages_are_cut_like_by_brute_force(docs, empty, texts):
-    raw = [(t or "").encode() for t in texts]
-    first = {}
-    for i, text in enumerate(raw):
+def cut_by_brute_force(texts: dict[int, bytes]) -> dict[int, tuple]:
+    """(bytes, removed bytes, removed runs, hash of the rest) of each text by id."""
+    first, out = {}, {}
+    for i, text in sorted(texts.items()):
         for at in range(len(text) - 49):
             first.setdefault(text[at:at + 50], i)
+    for i, text in texts.items():
+        gone = bytearray(len(text))
+        for at in range(len(text) - 49):
+            if first[text[at:at + 50]] < i:
+                gone[at:at + 50] = b"\1" * 50
+        kept = bytes(c for c, g in zip(text, gone) if not g)
+        out[i] = (len(text), sum(gone), len(re.findall(rb"\x01+", bytes(gone))), sha(kept))
+    return out
+
+
+def test_repeated_passages_are_cut_like_by_brute_force(docs, empty, texts):
+    expected = cut_by_brute_force({i: (t or "").encode() for i, t in enumerate(texts)})
     for run_bytes in (1 << 22, 2000):
         for r in repeats.remove_repeats(docs, run_bytes=run_bytes).collect():
-            text, gone = raw[r.doc_id], bytearray(len(raw[r.doc_id]))
-            for at in range(len(text) - 49):
-                if first[text[at:at + 50]] < r.doc_id:
-                    gone[at:at + 50] = b"\1" * 50
-            runs = len(re.findall(rb"\x01+", bytes(gone)))
-            kept = bytes(c for c, g in zip(text, gone) if not g)
-            assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(text), sum(gone), runs, sha(kept)), r.doc_id
+            assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id], r.doc_id
     whole = repeats.remove_repeats(docs, keep_rows=True)
     assert whole.columns == docs.columns and whole.count() == len(texts)
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def texts_with_a_common_line(number: int) -> dict[int, bytes]:
+    """Made up for the tests: one line between different words in every text, and a few longer repeats around it."""
+    rng = random.Random(11)
+    line = "\nall rights to this page are kept by the people who wrote it, every one of them\n"
+    words = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(rng.randint(1, 12)))
+    ends = [words() for _ in range(number // 8)]
+    return {i: ((rng.choice(ends) if i % 5 == 0 else words()) + line + (rng.choice(ends) if i % 3 == 0 else words())).encode()
+            for i in rng.sample(range(5 * number), number)}
+
+
+def test_a_common_line_is_cut_like_by_brute_force(spark):
+    texts = texts_with_a_common_line(700)
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string")
+    expected = cut_by_brute_force(texts)
+    for run_bytes in (1 << 22, 20000):
+        found = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(docs, run_bytes=run_bytes).collect()}
+        assert found == expected
+
+
+def test_suffixes_of_a_common_line_do_not_meet_in_one_task():
+    texts = sorted(texts_with_a_common_line(1200).items())
+    runs = [repeats.Run(np.array([i for i, _ in part]), pa.array([t.decode() for _, t in part]), 50)
+            for part in (texts[::2], texts[1::2])]
+    told = repeats.repeated_hashes([dict(repeats.hash_messages(run, 1))[0] for run in runs])
+    whole, single = [], []
+    for number, (run, raw) in enumerate(zip(runs, told)):
+        shared, common = repeats.told_suffixes(run, {0: raw}, 1)
+        whole += [repeats.decoded(m, number) for m in repeats.suffix_messages(run, shared, 1).values()]
+        single.append(repeats.window_messages(run, common, 7))
+    starts = Counter(entry[1][:20] for entry in repeats.merge_runs(whole))
+    assert max(starts.values(), default=0) < repeats.COMMON
+    for sent in single:
+        sizes = [len(m) for m in sent.values()]
+        assert len(sizes) == 7 and max(sizes) < 1.5 * min(sizes)
+
+
 @pytest.mark.parametrize("number", [0, 1, 2, 5, 8, 9])
 def test_loser_tree_merges_runs_and_keeps_common_prefixes(number):
     rng = random.Random(number)
