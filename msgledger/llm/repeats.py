@@ -31,7 +31,8 @@ from msgledger.session import checkpointed
 PASSAGE = 50                   # bytes from which a repeated passage is removed
 RUN_BYTES = 4 << 20            # text of a run; larger runs exchange fewer, longer messages
 COMMON = 255                   # suffixes that begin alike, from which their windows are exchanged one by one
-HEAVY = 1000                   # a text with at least this fraction of all rows is handled before the runs
+COPIES_SHARE = 16              # copies that fill this fraction of a run are handled before the runs
+ROW_BYTES = 100                # what a row takes besides its text
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -347,6 +348,22 @@ def cut_run(run: Run, answers: np.ndarray, windows: np.ndarray) -> np.ndarray:
 ANSWER = np.dtype([("key", "<u8"), ("first", "u1"), ("last", "u1"), ("owner", "<i8")])
 
 
+def copies_apart(keyed: DataFrame, run_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """(rows for the runs, copies of an earlier row, bytes of the former) of rows with ``id``, ``text`` and ``digest``.
+
+    All copies of a text would meet in one run.  Where they fill a noticeable part of it, only
+    the rows with the text's smallest id stay; smaller groups of copies are left to the runs.
+    """
+    texts = checkpointed(keyed.groupBy("digest").agg(
+        F.count("*").alias("copies"), F.min("id").alias("first"), F.max(F.octet_length("text") + ROW_BYTES).alias("bytes")))
+    filled = F.col("copies") * F.col("bytes")
+    many = (F.col("copies") > 1) & (filled * COPIES_SHARE >= run_bytes)
+    size = texts.agg(F.sum(F.when(many, F.col("bytes")).otherwise(filled))).first()[0]
+    # At most COPIES_SHARE texts for every run_bytes of the corpus, so they may go to every task.
+    split = keyed.join(F.broadcast(texts.filter(many).select("digest", "first")), "digest", "left")
+    return split.filter("first is null or id <= first").drop("first"), split.filter("id > first"), size or 0
+
+
 def remove_repeats(docs: DataFrame, window: int = PASSAGE, run_bytes: int = RUN_BYTES, id_column: str = "doc_id",
                    text_column: str = "text", keep_rows: bool = False) -> DataFrame:
     """Remove every byte covered by ``window`` bytes that also start in a document with a smaller id.
@@ -363,17 +380,10 @@ def remove_repeats(docs: DataFrame, window: int = PASSAGE, run_bytes: int = RUN_
     text = F.coalesce(docs[text_column], F.lit(""))
     keyed = docs.select(docs[id_column].cast("long").alias("id"), text.alias("text"), F.sha2(text, 256).alias("digest"),
                         *([F.struct(*(docs[c] for c in others)).alias("others")] if others else []))
-    texts = checkpointed(keyed.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min("id").alias("first"), F.max(F.octet_length("text")).alias("bytes")))
-    rows, size = texts.agg(F.sum("copies"), F.sum(F.col("bytes") * F.least("copies", F.lit(8)))).first()
-    runs = max(1, math.ceil((size or 0) / run_bytes))
+    rest, copies, size = copies_apart(keyed, run_bytes)
+    runs = max(1, math.ceil(size / run_bytes))
     parts = max(1, runs // 2)
-    # At most HEAVY texts have so many copies, so they may go to every task.
-    heavy = F.broadcast(texts.filter(F.col("copies") * HEAVY >= max(rows or 0, 20 * HEAVY)).select("digest", "first"))
-    split = keyed.join(heavy, "digest", "left")
-    copies = split.filter("id > first")
-    dealt = (split.filter("first is null or id <= first").drop("first")
-             .withColumn("run", F.pmod(F.xxhash64("digest"), F.lit(runs))).drop("digest").repartition("run"))
+    dealt = rest.withColumn("run", F.pmod(F.xxhash64("digest"), F.lit(runs))).drop("digest").repartition("run")
     grouped = dealt.groupBy("run")
 
     def load(table: pa.Table) -> Run:

@@ -179,6 +179,16 @@ def test_repeated_passages_are_cut_like_by_brute_force(docs, empty, texts):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_copies_do_not_fill_a_run(spark):
+    # Made up: 15 copies of one text among many different ones, and two of another.
+    texts = ["copied " * 300] * 15 + [f"text {i} " * 9 for i in range(400)] + ["twice"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("digest", F.sha2("text", 256))
+    rest, copies, size = repeats.copies_apart(docs, 50_000)
+    assert sorted(r.id for r in copies.collect()) == list(range(1, 15))
+    assert sorted(r.id for r in rest.collect()) == [0, *range(15, len(texts))]
+    assert size == sum(len(t) + repeats.ROW_BYTES for t in [texts[0], *texts[15:]])
+
+
 def texts_with_a_common_line(number: int) -> dict[int, bytes]:
     """Made up for the tests: one line between different words in every text, and a few longer repeats around it."""
     rng = random.Random(11)
