@@ -373,9 +373,11 @@ def remove_repeats(docs: DataFrame, window: int = PASSAGE, run_bytes: int = RUN_
     runs) and ``kept_sha256`` of the remaining bytes; with ``keep_rows`` the rows of
     ``docs`` with the shortened text instead, where characters cut in half are dropped
     too.  A null text is empty; rows that share an id do not remove one another's bytes.
+    Rows without an id keep their whole text and remove nothing elsewhere.
     """
     if not GRAM < window < 256:
         raise ValueError(f"passages have {GRAM + 1} to 255 bytes")
+    unknown, docs = docs.filter(docs[id_column].isNull()), docs.filter(docs[id_column].isNotNull())
     others = [c for c in docs.columns if c not in (id_column, text_column)] if keep_rows else []
     text = F.coalesce(docs[text_column], F.lit(""))
     keyed = docs.select(docs[id_column].cast("long").alias("id"), text.alias("text"), F.sha2(text, 256).alias("digest"),
@@ -453,14 +455,19 @@ def remove_repeats(docs: DataFrame, window: int = PASSAGE, run_bytes: int = RUN_
             *(["others"] if others else [])))
         picked = {id_column: F.col("id").cast(docs.schema[id_column].dataType), text_column: F.col("text"),
                   **{f.name: F.col("others")[f.name] for f in (kind or [])}}
-        return done.select(*(picked[c].alias(c) for c in docs.columns))
+        return done.select(*(picked[c].alias(c) for c in docs.columns)).unionByName(
+            unknown.withColumn(text_column, F.coalesce(text_column, F.lit(""))))
     size = F.octet_length("text").cast("long")
     gone = F.when(size < window, F.lit(0)).otherwise(size)
     done = grouped.cogroup(answers.groupBy("run")).applyInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").unionByName(copies.select(
             "id", size.alias("n_bytes"), gone.cast("long").alias("n_removed"), F.when(gone > 0, 1).otherwise(0).cast("long").alias("n_spans"),
             F.sha2(F.when(gone > 0, "").otherwise(F.col("text")), 256).alias("kept_sha256")))
-    return done.withColumnRenamed("id", id_column)
+    text = F.coalesce(unknown[text_column], F.lit(""))
+    return done.unionByName(unknown.select(
+        F.lit(None).cast("long").alias("id"), F.octet_length(text).cast("long").alias("n_bytes"),
+        F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
+        F.sha2(text, 256).alias("kept_sha256"))).withColumnRenamed("id", id_column)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -189,6 +189,16 @@ def test_copies_do_not_fill_a_run(spark):
     assert size == sum(len(t) + repeats.ROW_BYTES for t in [texts[0], *texts[15:]])
 
 
+def test_rows_without_an_id_keep_their_text(spark):
+    # Made up: one passage in rows with and without an id.
+    passage = "a passage of more than fifty bytes that stands in all of these rows, word for word"
+    docs = spark.createDataFrame([(None, passage), (None, passage), (3, passage), (4, "x" + passage)], "doc_id long, text string")
+    found = repeats.remove_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (3, 0), (4, len(passage))]
+    kept = repeats.remove_repeats(docs, keep_rows=True).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, passage), (0, passage), (3, passage), (4, "x")]
+
+
 def texts_with_a_common_line(number: int) -> dict[int, bytes]:
     """Made up for the tests: one line between different words in every text, and a few longer repeats around it."""
     rng = random.Random(11)
