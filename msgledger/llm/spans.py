@@ -61,6 +61,28 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def marked_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of marked bytes; none reaches over a row's end."""
+    outside = np.append(~inside, True)
+    begins = inside.copy()
+    begins[1:] &= outside[:-2]
+    edge = offsets[:-1][offsets[:-1] < len(inside)]
+    begins[edge] |= inside[edge]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return starts, starts
+    stop = np.flatnonzero(outside)
+    ends = stop[np.searchsorted(stop, starts)]
+    return starts, np.minimum(ends, offsets[np.searchsorted(offsets, starts, "right")])
+
+
+def text_array(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The chosen spans of UTF-8 bytes as a text column."""
+    ends = np.append(0, np.cumsum(lengths)).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(
+        len(lengths), pa.py_buffer(ends), pa.py_buffer(take_spans(data, starts, lengths)))
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: str = "text",
             most: int = BATCH) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that a batch holds about ``most`` bytes of text; a longer text stands alone."""

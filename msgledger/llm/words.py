@@ -20,7 +20,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")   # Spark runs one task
 from tokenizers import Tokenizer
 
 from msgledger.llm.merges import PairMerges
-from msgledger.llm.spans import WHITE, Remembered, distinct, span_keys, take_spans, text_bytes
+from msgledger.llm.spans import WHITE, Remembered, distinct, marked_spans, span_keys, take_spans, text_bytes
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -41,17 +41,7 @@ def byte_characters() -> list[str]:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the words between ASCII white space; none reaches over a row's end."""
-    white = np.append(WHITE[data], True)
-    begins = ~white[:-1]
-    begins[1:] &= white[:-2]
-    edge = offsets[:-1][offsets[:-1] < len(data)]
-    begins[edge] |= ~white[edge]
-    starts = np.flatnonzero(begins)
-    if not len(starts):
-        return starts, starts
-    stop = np.flatnonzero(white)
-    ends = stop[np.searchsorted(stop, starts)]
-    return starts, np.minimum(ends, offsets[np.searchsorted(offsets, starts, "right")])
+    return marked_spans(~WHITE[data], offsets)
 
 
 class WordEncoder:
