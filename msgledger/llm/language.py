@@ -99,12 +99,13 @@ class LanguageModel:
         first, size = rows.edges[texts], np.diff(rows.edges)[texts]
         main = np.add.reduceat(scores, first).argmax(axis=1)
         out[:] = np.repeat(main, size)
-        # If no run of words gains more than one switch by another language, the main one holds throughout.
+        # A path leaves the main language for k stretches at the price of k - 1 switches or more, and of one for k = 1.
+        # So where no run of words gains over half a switch by another language, the main one holds throughout.
         gain = np.cumsum(scores - scores[np.arange(len(scores)), out][:, None], axis=0)
         gain = np.vstack([np.zeros(gain.shape[1]), gain])
         drop = np.repeat(np.arange(len(texts)), size)[:, None] * (2 * np.abs(gain).max() + 1)
         low = np.minimum.accumulate(gain[:-1] - drop, axis=0) + drop
-        mixed = np.maximum.reduceat((gain[1:] - low).max(axis=1), first) > SWITCH
+        mixed = np.maximum.reduceat((gain[1:] - low).max(axis=1), first) > SWITCH / 2
         mixed = np.flatnonzero(mixed)
         if len(mixed):
             path(scores, first[mixed], size[mixed], out)

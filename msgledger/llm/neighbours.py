@@ -15,7 +15,7 @@ SCALE = 64                     # components are counted in 64ths
 QUERY_STEP = 20                # every id divisible by it asks
 BLOCK = 1 << 20                # components of a block of vectors
 QUERIES = 512                  # queries of a block
-LARGEST = 1 << 27              # scaled components are held within this, so sums fit 64 bits
+LARGEST = 1 << 62              # what scaled components and scores of 64 bits are held within
 
 
 def scaled(column: pa.Array, scale: int = SCALE) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +51,7 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     ids, vectors = ids[order], vectors[order]
     size = min(vectors.shape[1], queries.shape[1])
     bound = int(np.abs(vectors).max(initial=0)) * int(np.abs(queries).max(initial=0)) * max(size, 1)
-    kind = np.int32 if bound < 2**31 else np.int64
+    kind = np.int32 if bound < 2**31 else np.int64 if bound < 2**63 else object      # Python's integers have no limit
     vectors, queries = np.ascontiguousarray(vectors.T[:size]).astype(kind), queries[:, :size].astype(kind)
     postings = []
     for weights in vectors:
@@ -68,7 +68,8 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
             least = np.partition(scores[some], len(some) - top)[len(some) - top]
             above, equal = some[scores[some] > least], some[scores[some] == least]
             some = np.concatenate([above, equal[:top - len(above)]])     # equal ones are in order of id
-        found[0].append(np.full(len(some), one)), found[1].append(ids[some]), found[2].append(scores[some].astype(np.int64))
+        found[0].append(np.full(len(some), one)), found[1].append(ids[some])
+        found[2].append(np.clip(scores[some], -LARGEST, LARGEST).astype(np.int64) if kind is object else scores[some].astype(np.int64))
     return tuple(np.concatenate(f) if f else np.zeros(0, np.int64) for f in found)
 
 
@@ -79,9 +80,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, id_column: s
     Components count as ``floor(64 * x)``.  Vectors are dealt into blocks of bounded size;
     every query is scored against every block, and the blocks' best are merged.  Returns
     ``query_id``, ``rank`` from 1, the id and ``score``; ties go to the smaller id.  Null
-    vectors and those with null or non-finite components take no part, shorter vectors
-    count as filled up with zeros.  Rows with the query's id are never its neighbours; of
-    repeated query ids one row asks.
+    vectors, those with null or non-finite components and rows without an id take no part,
+    shorter vectors count as filled up with zeros.  Rows with the query's id are never its
+    neighbours; of repeated query ids one row asks.  Sums are exact whatever their size;
+    components and scores beyond 2**62, which a long may not hold, are given as that.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,8 +107,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, id_column: s
         dealt = rows.select(F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).alias("part"), "id", "vector")
         return dealt.mapInArrow(pack, "part long, id long, vector binary").groupBy("part")
 
-    held = vectors.select(vectors[id_column].cast("long").alias("id"), vectors[vector_column].alias("vector"))
-    asked = (queries.select(queries[id_column].cast("long").alias("id"), queries[vector_column].alias("vector"))
+    held, asking = (rows.select(rows[id_column].cast("long").alias("id"), rows[vector_column].alias("vector")).filter("id is not null")
+                    for rows in (vectors, queries))
+    asked = (asking
              .groupBy("id").agg(F.min("vector").alias("vector")))
     components, number = held.agg(F.sum(F.greatest(F.size("vector"), F.lit(1))), F.count("*")).first()
     parts = max(1, -(-(components or 0) // BLOCK))

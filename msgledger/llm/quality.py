@@ -18,7 +18,7 @@ MOST_REPEATED = 50         # percent of words in repeated three-word windows abo
 KEEP_FROM = 0.5            # probability of good quality from which a text is kept
 SAMPLE_PER_CLASS = 1000    # labelled rows of each class the model is fitted on, at most
 CALIBRATION_SHARE = 4      # every fourth of them calibrates the probabilities instead
-BUCKET_BITS = 11           # hashed features of each kind: 2048
+BUCKET_BITS = 12           # hashed features of each kind: 4096
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -147,23 +147,51 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
     if rows["quality"].nunique() < 2:
         return None
-    x = np.zeros((len(rows), (3 << BUCKET_BITS) + 1), np.float32)
-    x[:, -1] = 1                                         # the intercept
-    for i, (bucket, value) in enumerate(zip(rows["bucket"], rows["value"])):
-        x[i, bucket] = value
-    y = rows["quality"].to_numpy(np.float32)
-    return train(x, y, numbers)
+    intercept = 3 << BUCKET_BITS
+    x = SparseRows([np.append(b, np.int32(intercept)) for b in rows["bucket"]],
+                   [np.append(v, np.float32(1)) for v in rows["value"]], intercept + 1)
+    return train(x, rows["quality"].to_numpy(np.float32), numbers)
 
 
-def train(x: np.ndarray, y: np.ndarray, numbers: dict[int, int]) -> QualityModel:
+class SparseRows:
+    """Rows of which only the values other than 0 are held; every row has one."""
+
+    dtype = np.dtype(np.float32)
+
+    def __init__(self, buckets: list[np.ndarray], values: list[np.ndarray], width: int):
+        self.size = np.array([len(b) for b in buckets])
+        self.start = np.cumsum(self.size) - self.size
+        self.bucket, self.value = np.concatenate(buckets), np.concatenate(values)
+        self.shape = len(buckets), width
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.value * weights[self.bucket], self.start)
+
+    @property
+    def T(self) -> Turned:
+        return Turned(self)
+
+
+@dataclass
+class Turned:
+    """The transpose of sparse rows, for products with one value a row."""
+
+    rows: SparseRows
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows.bucket, self.rows.value * np.repeat(values, self.rows.size),
+                           self.rows.shape[1]).astype(np.float32)
+
+
+def train(x: SparseRows, y: np.ndarray, numbers: dict[int, int]) -> QualityModel:
     """Fit on most rows, calibrate on the rest, weighted to the label table's share of each class."""
     held = np.zeros(len(y), bool)
     for q in (0, 1):
         held[np.flatnonzero(y == q)[CALIBRATION_SHARE - 1::CALIBRATION_SHARE]] = True
     fit = ~held
     scale = np.ones(x.shape[1], np.float32)              # evens out frequent and rare features
-    scale[:-1] = 1 / np.sqrt(x[:, :-1].mean(axis=0) + 1e-5)
-    x *= scale
+    scale[:-1] = 1 / np.sqrt((x.T @ np.ones(len(y), np.float32))[:-1] / len(y) + 1e-5)
+    x.value = x.value * scale[x.bucket]
     even = np.where(y == 1, 0.5 / (y[fit] == 1).sum(), 0.5 / (y[fit] == 0).sum()) * fit
     weight = descend(x, y, even, 1e-4, 300)
     rest = held if len(set(y[held])) == 2 else fit
@@ -174,7 +202,7 @@ def train(x: np.ndarray, y: np.ndarray, numbers: dict[int, int]) -> QualityModel
     return QualityModel(weight[:-1].reshape(3, -1).astype(np.float64), float(weight[-1]), float(slope), float(offset))
 
 
-def descend(x: np.ndarray, y: np.ndarray, share: np.ndarray, penalty: float, steps: int) -> np.ndarray:
+def descend(x: np.ndarray | SparseRows, y: np.ndarray, share: np.ndarray, penalty: float, steps: int) -> np.ndarray:
     """Logistic regression by accelerated gradient steps over all rows, each weighted by its share."""
     share = share.astype(x.dtype)
     probe = np.ones(x.shape[1], x.dtype)

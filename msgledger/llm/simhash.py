@@ -143,11 +143,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, bits: int = MAX_BITS,
     Texts are lower-cased in A-Z and cut into runs of ``words`` words, repeats included;
     shorter texts count whole.  Rows link at ``bits`` differing fingerprint bits or fewer,
     and links carry on from text to text.  Null and empty texts share fingerprint zero.
-    Equal fingerprints are one node, so copies never multiply.
+    Equal fingerprints are one node, so copies never multiply.  A row without an id belongs to
+    the group of a row with its fingerprint, or to none.
     """
     rows = checkpointed(fingerprints(docs, words, id_column, text_column))
     nodes = checkpointed(rows.groupBy("fp").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
-    found = connected_components(near_links(nodes, bits)).select(F.col("node").alias("rep"), "component")
+    found = connected_components(near_links(nodes.filter("rep is not null"), bits)).select(F.col("node").alias("rep"), "component")
     classes = checkpointed(nodes.join(found, "rep", "left").select(
         "fp", "copies", F.coalesce("component", "rep").alias("component_id")))
     return join_per_key(rows, classes, "fp", "copies").select(
@@ -155,9 +156,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, bits: int = MAX_BITS,
 
 
 def one_of_each(docs: DataFrame, words: int = SHINGLE, bits: int = MAX_BITS, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their near-duplicate group, all columns unchanged."""
+    """The rows of ``docs`` that have the smallest id of their near-duplicate group or no id, all columns unchanged."""
     kept = near_duplicates(docs, words, bits, id_column).filter(F.col(id_column) == F.col("component_id"))
-    return docs.join(kept.select(id_column).distinct(), id_column, "left_semi").select(docs.columns)
+    return docs.join(kept.select(id_column).distinct(), id_column, "left_semi").select(docs.columns).unionByName(
+        docs.filter(docs[id_column].isNull()))
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -107,6 +107,31 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str = "text",
         yield _joined(held)
 
 
+def short_parts(column: pa.Array, most: int = BATCH) -> list[pa.Array]:
+    """A column's only text in parts of about ``most`` bytes, each a column of one text.
+
+    It is cut before single spaces between two other characters, where word vocabularies and
+    byte-level ones let no token reach over; without one a part gets as long as it has to.
+    """
+    data = text_bytes(column)[0]
+    parts, at = [], 0
+    while at < len(data):
+        end = at + most
+        while end < len(data) - 1:
+            near = data[end - 1:end + 4097]
+            white = WHITE[near]
+            found = np.flatnonzero((near[1:-1] == 32) & ~white[:-2] & ~white[2:])
+            if len(found):
+                end += int(found[0])
+                break
+            end += 4096
+        else:
+            end = len(data)
+        parts.append(pa.array([data[at:end].tobytes().decode()], pa.string()))
+        at = end
+    return parts
+
+
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 

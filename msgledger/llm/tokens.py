@@ -17,7 +17,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")   # Spark runs one task
 
 from tokenizers import Tokenizer
 
-from msgledger.llm.spans import WHITE, Remembered, by_size, distinct, span_keys, text_bytes
+from msgledger.llm.spans import BATCH, WHITE, Remembered, by_size, distinct, short_parts, span_keys, text_bytes
 from msgledger.llm.words import word_spans
 
 CONTEXT = 2048             # tokens above which a document is reported as over the limit
@@ -56,6 +56,8 @@ class TokenCounter:
         if self.pieces:
             texts = column.fill_null("").to_pylist()
             return np.array([len(x) for x in self.pieces.encode(texts, num_threads=1)], np.int64)
+        if len(column) == 1 and column.nbytes > 2 * BATCH:
+            return sum(self.lengths(part) for part in short_parts(column))
         data, offsets = text_bytes(column)
         starts, ends = self.spans(data, offsets)
         if not len(starts):
@@ -87,9 +89,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = CONTEXT, id_
     """``n_bytes``, ``n_tokens`` and ``over_limit`` of every whole text, without added special tokens.
 
     Only lengths leave the Arrow function.  Rows are regrouped into batches of equal
-    bytes, and texts are encoded in parts cut where no token can reach over, so memory
-    does not follow the longest text.  A null text counts as empty; repeated rows are
-    counted each; other columns are ignored.
+    bytes, and longer texts are cut into parts of that size where no token can reach over
+    (for SentencePiece models they stay whole).  A null text counts as empty; repeated rows
+    are counted each; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(tokenizer_file)

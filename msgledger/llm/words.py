@@ -20,7 +20,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")   # Spark runs one task
 from tokenizers import Tokenizer
 
 from msgledger.llm.merges import PairMerges
-from msgledger.llm.spans import WHITE, Remembered, distinct, marked_spans, span_keys, take_spans, text_bytes
+from msgledger.llm.spans import (BATCH, WHITE, Remembered, distinct, marked_spans, short_parts, span_keys, take_spans,
+                                 text_bytes)
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -63,9 +64,15 @@ class WordEncoder:
 
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column one after the other, and the number of each row."""
-        data, offsets = text_bytes(column)
-        data = LOWER[data]
+        if len(column) == 1 and column.nbytes > 2 * BATCH:       # a long text, whose parts are encoded on their own
+            parts = [self.ids(part)[0] for part in short_parts(column)]
+            return np.concatenate(parts), np.array([sum(map(len, parts))])
+        written, offsets = text_bytes(column)
+        data = LOWER[written]
         starts, ends = word_spans(data, offsets)
+        signs = np.append(0, np.cumsum(written == 60))
+        for word in np.flatnonzero(signs[ends] > signs[starts]):  # special tokens are told by their case
+            data[starts[word]:ends[word]] = written[starts[word]:ends[word]]
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
         keys = span_keys(data, starts, ends)
@@ -104,7 +111,7 @@ class WordEncoder:
         begins[1:] = (word[1:] != word[:-1]) | (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
         units = np.flatnonzero(begins)
         symbols = self.inner[flat]
-        final = np.append(units[1:], len(flat)) - 1
+        final = np.append(units, len(flat))[1:] - 1
         symbols[final] = self.last[flat[final]]
         ids, per_unit = self.merges.apply(symbols, np.diff(units, append=len(flat)))
         counts = np.bincount(word[units], per_unit, len(starts)).astype(np.int64)

@@ -1,20 +1,25 @@
 """Each text operator against a brute-force version, a round trip or held-out accuracy, with odd rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from msgledger.llm import (chat, language, neighbours, packing, pieces, quality, repeats, sharding, simhash, tokens)
+from msgledger.llm.spans import BATCH, short_parts
+from msgledger.llm.words import WordEncoder
 
 SCHEMA = "doc_id long, text string, id string, run int, part string"
 WORDS = "the of and river stone walks under a green hill while seven birds sing in cold air".split()
@@ -315,3 +320,73 @@ def test_languages_on_held_out_and_mixed_texts(spark, empty):
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (2, 3, 4))
     assert language.fit_languages(empty.selectExpr("doc_id", "text", "id as lang")) is None
     assert language.keep_known_languages(docs, model).count() == len(rows)
+
+
+@pytest.mark.parametrize("text", ["don't", "梦 の 中", "<|ENDOFTEXT|>", "<|endoftext|>", "a<B", "'", "\x1c", "12", "É'S"])
+def test_single_short_texts_get_the_librarys_ids(text):
+    library, encoder = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    for batch in ([text], ["the cat sat on"], [text + "x"], ["y", text + " " + text.upper()]):
+        ids, counts = encoder.ids(pa.array(batch))
+        expected = [e.ids for e in library.encode_batch(batch, add_special_tokens=False)]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
+
+
+def test_any_short_text_alone_gets_the_librarys_ids():
+    rng = random.Random(9)
+    library, encoder = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    for _ in range(1500):
+        text = "".join(rng.choices("aBc'<|>é×Ÿσ梦 1\n.-\x1c", k=rng.randint(0, 9)))
+        assert encoder.ids(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_long_texts_are_encoded_in_parts():
+    text = " ".join(random.Random(3).choices([*WORDS, "don't", "é\n\n", "  ", "<|endoftext|>"], k=900_000))
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        library = Tokenizer.from_file(tokenizer_file(name))
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert tokens.TokenCounter(tokenizer_file(name)).lengths(pa.array([text])).tolist() == [len(expected)]
+        if name.startswith("word"):
+            ids, counts = WordEncoder(tokenizer_file(name)).ids(pa.array([text]))
+            assert ids.tolist() == expected and counts.tolist() == [len(expected)]
+    parts = short_parts(pa.array([text]))
+    assert "".join(p[0].as_py() for p in parts) == text and max(len(p[0].as_py()) for p in parts) < BATCH + 5000
+
+
+def test_large_components_are_added_exactly(spark):
+    rows = [(0, [3e6, 1e9]), (1, [3e6, 1.0]), (2, [-1e9, 1e9]), (3, [1e12, -1e9]), (20, [2.0**50, 1.0]), (None, [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id): r.score for r in neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0 or vec_id is null")).collect()}
+    for (q, v), score in found.items():
+        exact = sum(int(64 * a) * int(64 * b) for a, b in zip(dict(rows)[q], dict(rows)[v]))
+        assert score == max(-2**62, min(2**62, exact))
+    assert len(found) == 8
+
+
+def test_rows_without_an_id_in_near_duplicate_groups(spark):
+    rows = [(None, "one two three four"), (None, "other words stand here now"), (4, "one two three four"), (2, "one two three four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(docs).collect() if r.component_id) == [(0, 2), (2, 2), (4, 2)]
+    assert sorted(r.doc_id or 0 for r in simhash.one_of_each(docs).collect()) == [0, 0, 2]
+
+
+def test_simhash_fingerprint_by_bits():
+    for text, words in (("The river AND the é hill", ["the", "river", "and", "the", "é", "hill"]), ("Two words", ["two", "words"])):
+        runs = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
+        hashes = [xxhash.xxh64(r.encode(), seed=42).intdigest() for r in runs]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text.encode()) == expected
+
+
+def test_language_paths_are_the_best_ones(monkeypatch):
+    rng = np.random.default_rng(8)
+    model = language.LanguageModel(["a", "b", "c"], np.zeros((3, 1)), np.ones((1, 3), bool))
+    for _ in range(150):
+        size = rng.integers(0, 9, 5)
+        edges = np.append(0, np.cumsum(size))
+        scores = np.round(rng.normal(0, rng.choice([1, 4, 9]), (edges[-1], 3)), 2)
+        monkeypatch.setattr(language.LanguageModel, "word_scores", lambda self, rows: scores)
+        found = model.label(SimpleNamespace(edges=edges))
+        value = lambda own, path: own[np.arange(len(own)), list(path)].sum() - language.SWITCH * np.count_nonzero(np.diff(path))
+        for a, b in zip(edges, edges[1:]):
+            best = max((value(scores[a:b], p) for p in itertools.product(range(3), repeat=b - a)), default=0)
+            assert value(scores[a:b], found[a:b]) == pytest.approx(best)
