@@ -18,7 +18,6 @@ SAMPLE_PER_LANGUAGE = 1500     # texts of each language the word model is fitted
 GRAM_BITS = 15                 # hashed byte trigrams: 32,768
 SWITCH = 12.0                  # log-probability that a change of language has to gain
 SCRIPT_SHARE = 0.01            # of a language's letters that a script must have to be one of its own
-LEAST_SHARE = 0.5              # of a text's letters in its main language, to keep the text
 UNKNOWN = "und"
 HELD_OUT = 2                   # remainder of ids that models are never fitted on
 
@@ -90,9 +89,10 @@ class LanguageModel:
         scores[~self.allowed[rows.script]] -= 10 * SWITCH
         return scores
 
-    def label(self, rows: LetterRows) -> np.ndarray:
+    def label(self, rows: LetterRows, scores: np.ndarray | None = None) -> np.ndarray:
         """The language number of each word on the best path through its text."""
-        scores, texts = self.word_scores(rows), np.flatnonzero(np.diff(rows.edges))
+        scores = self.word_scores(rows) if scores is None else scores
+        texts = np.flatnonzero(np.diff(rows.edges))
         out = np.zeros(len(scores), np.int64)
         if not len(texts):
             return out
@@ -234,13 +234,23 @@ def spans(model: LanguageModel | None, rows: LetterRows, label: np.ndarray) -> l
     return out
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text",
-                         least: float = LEAST_SHARE) -> DataFrame:
-    """The rows of ``docs`` mostly in one of the learned languages, all columns unchanged."""
+def in_known_languages(model: LanguageModel, column: pa.Array) -> np.ndarray:
+    """Whether each text has letters and reads more like its languages than like any trigrams, all equally likely."""
+    rows = LetterRows(column)
+    scores = model.word_scores(rows)
+    own = scores[np.arange(len(scores)), model.label(rows, scores)]
+    any_trigrams = (rows.ends - rows.starts) * (rows.script > 0) * -np.log(1 << GRAM_BITS)
+    return np.diff(np.append(0, np.cumsum(own - any_trigrams))[rows.edges]) > 0
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` in one or several of the learned languages, all columns unchanged.
+
+    Texts that are null, have no letter or are in other languages go; without a model all stay.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text_column):
-            names, share, _, _ = main_language(model, batch[text_column])
-            yield batch.filter(pa.array((np.array(names) != UNKNOWN) & (share >= least)))
+            yield batch.filter(pa.array(in_known_languages(model, batch[text_column])))
 
     return docs.mapInArrow(run, docs.schema) if model else docs
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from msgledger.llm.spans import by_size, distinct, marked_spans, span_keys, text_array, text_bytes
 from msgledger.llm.words import LOWER
+from msgledger.operators.skew import join_per_key
 from msgledger.session import checkpointed
 
 LEAST_LETTERS = 6          # of a word that takes part
@@ -118,15 +119,18 @@ def near_words(words: DataFrame) -> DataFrame:
     grouped = checkpointed(with_groups(words))
     size = F.sum(F.col("a") + F.col("b") + F.col("c"))
     # One row for each block: its letters' groups and its number among those with the same ones.
-    tiles = checkpointed(grouped.groupBy(*signature).agg(F.ceil(size / BLOCK_LETTERS).cast("int").alias("tiles")))
+    tiles = checkpointed(grouped.groupBy(*signature).agg(
+        F.ceil(size / BLOCK_LETTERS).cast("int").alias("tiles"), F.count("*").alias("words")))
     numbers = lambda: F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     steps = F.array(*(F.struct(*(F.lit(s).alias(k) for s, k in zip(step, signature))) for step in ONE_MORE + OTHER_LETTER))
     one = tiles.select(*signature, numbers().alias("tile")).withColumn("step", F.explode(steps))
     two = tiles.select(*(F.col(k).alias(f"{k}2") for k in signature), numbers().alias("tile2"))
     pairs = checkpointed(one.join(two, [F.col(k) + F.col("step")[k] == F.col(f"{k}2") for k in signature]).filter(
         "a != a2 or b != b2 or c != c2 or tile <= tile2").drop("step").withColumn("pair", F.monotonically_increasing_id()))
-    blocks = checkpointed(grouped.join(tiles, signature).withColumn("tile", F.pmod(F.xxhash64("word"), "tiles").cast("int")).groupBy(
-        *signature, "tile").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("held")))       # BLOCK_LETTERS bounds it
+    kind = F.struct(*signature).alias("kind")
+    dealt = join_per_key(grouped.select(kind, "word", "n"), tiles.select(kind, "tiles", "words"), "kind", "words")
+    blocks = checkpointed(dealt.groupBy("kind", F.pmod(F.xxhash64("word"), "tiles").cast("int").alias("tile")).agg(
+        F.sort_array(F.collect_list(F.struct("word", "n"))).alias("held")).select("kind.*", "tile", "held"))   # BLOCK_LETTERS bounds it
     sides = blocks.join(pairs.select("pair", *signature, "tile"), [*signature, "tile"]).select(
         "pair", F.lit(0).alias("side"), "held").unionByName(
         blocks.join(pairs.select("pair", *(F.col(f"{k}2").alias(k) for k in [*signature, "tile"])), [*signature, "tile"]).select(

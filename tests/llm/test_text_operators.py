@@ -390,3 +390,16 @@ def test_language_paths_are_the_best_ones(monkeypatch):
         for a, b in zip(edges, edges[1:]):
             best = max((value(scores[a:b], p) for p in itertools.product(range(3), repeat=b - a)), default=0)
             assert value(scores[a:b], found[a:b]) == pytest.approx(best)
+
+
+def test_texts_in_other_languages_are_left_out(spark):
+    rng = random.Random(6)
+    # Made-up words of two invented languages, and texts in words that neither has.
+    tongues = {"aa": ["thon", "erth", "and", "wist"], "bb": ["quela", "oiseau", "dela", "mente"]}
+    say = lambda words: " ".join(rng.choice(words) for _ in range(40))
+    docs = spark.createDataFrame([(i, say(tongues[lang]), lang) for i in range(80) for lang in [list(tongues)[i % 2]]],
+                                 "doc_id long, text string, lang string")
+    texts = [say(tongues["aa"]), say(tongues["aa"]) + " " + say(tongues["bb"]), say(["przy", "ktoz", "jsi", "vyk"]), say(["река", "дом"]),
+             None, "", "12 !"]
+    mixed = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], docs.schema)
+    assert sorted(r.doc_id for r in language.keep_known_languages(mixed, language.fit_languages(docs)).collect()) == [0, 1]
