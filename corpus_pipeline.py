@@ -3,8 +3,8 @@
 Each stage takes the documents its predecessor kept and writes its own before the next
 one starts, so a lost executor repeats a part of one stage only:
 
-1. quality: leaves out texts that fail the text rules or the quality model;
-2. language: leaves out texts that are not mostly in one of the corpus's languages;
+1. quality: leaves out texts that fail the text rules or the quality model, and toxic ones;
+2. language: leaves out texts in other languages than the corpus's labelled ones;
 3. near_duplicates: keeps one document of each SimHash group;
 4. repeats: removes passages of 50 bytes and more that an earlier document has;
 5. packing: cuts and packs the texts' tokens into sequences of 2048.
@@ -20,11 +20,13 @@ from msgledger.llm.packing import pack_documents
 from msgledger.llm.quality import fit_quality, keep_good_texts
 from msgledger.llm.repeats import remove_repeats
 from msgledger.llm.simhash import one_of_each
+from msgledger.llm.toxicity import fit_toxicity, keep_civil_texts
 from msgledger.session import work_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_good_texts(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return keep_civil_texts(keep_good_texts(docs, fit_quality(docs, labels)), fit_toxicity(docs, labels))
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
