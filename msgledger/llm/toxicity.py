@@ -29,7 +29,8 @@ GRAMS = (3, 4, 5, 6)       # bytes of the runs of characters that are looked at,
 BUCKET_BITS = 18           # hashed words and runs of each length: 262,144
 FOLDS = 5                  # parts of the sample; a text's inputs are counted on the others
 ROUNDS, STEPS, BATCH = 3, 60, 128      # of training, steps in each and windows in a step
-CHUNK = 4096               # windows read at a time
+COUNTED = 200              # texts whose words are counted at a time
+CHUNK = 2048               # windows read at a time
 
 LETTER = np.zeros(256, bool)       # ASCII letters and the bytes of all other characters
 LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -88,10 +89,21 @@ def windows(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, edges[text] + first, np.minimum(size[text], WINDOW)
 
 
-def read(word: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(different word at each place, whether there is one) of windows, a column each."""
+def read(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place of each word, whether there is one) of windows, a column each."""
     place = np.arange(WINDOW)[:, None]
-    return word[np.minimum(first + place, first + size - 1)], place < size
+    return np.minimum(first + place, first + size - 1), place < size
+
+
+def window_logits(network: Network, inputs: np.ndarray, word: np.ndarray | None, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Logits of windows in order; ``word`` has the row of ``inputs`` at each place, if that is not the place itself."""
+    out = [np.zeros(0)]
+    for at in range(0, len(first), CHUNK):
+        index, live = read(first[at:at + CHUNK], size[at:at + CHUNK])
+        low = int(index[0, 0])
+        out.append(network.logits(inputs[low:int(index.max()) + 1], index - low, live) if word is None else
+                   network.logits(inputs, word[index], live))
+    return np.concatenate(out)
 
 
 @dataclass
@@ -103,17 +115,12 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def window_logits(self, words: SpokenWords, inputs: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-        out = [self.network.logits(inputs, *read(words.word, first[at:at + CHUNK], size[at:at + CHUNK]))
-               for at in range(0, len(first), CHUNK)]
-        return np.concatenate(out) if out else np.zeros(0)
-
     def scores(self, column: pa.Array) -> np.ndarray:
         """From 0 to 1; 0 for texts without a letter."""
         words = SpokenWords(column)
         text, first, size = windows(words.edges)
         top = np.full(len(column), -np.inf)
-        np.maximum.at(top, text, self.window_logits(words, words.inputs(self.evidence), first, size))
+        np.maximum.at(top, text, window_logits(self.network, words.inputs(self.evidence), words.word, first, size))
         return np.where(np.isfinite(top), sigmoid(self.slope * np.where(np.isfinite(top), top, 0) + self.offset), 0.0)
 
 
@@ -127,16 +134,18 @@ def evidence(words: SpokenWords, toxic: np.ndarray, use: np.ndarray) -> np.ndarr
     """Log-odds of every bucket: in how many of the toxic texts it occurs, against the clean ones; 0 where never seen."""
     text = np.repeat(np.arange(len(toxic)), np.diff(words.edges))
     texts = np.array([(use & ~toxic).sum(), (use & toxic).sum()], float)
-    pair = in_order(words.word * len(toxic) + text)              # each text's different words, by word
-    word, text = np.divmod(pair, len(toxic))
-    word, text = word[use[text]], text[use[text]]
-    edges = np.searchsorted(word, np.arange(len(words.keys) + 1))
+    text, word = np.divmod(in_order(text[use[text]] * len(words.keys) + words.word[use[text]]), len(words.keys))
+    cuts = np.searchsorted(text, np.arange(0, len(toxic) + COUNTED, COUNTED)).tolist()
     out = np.zeros((1 + len(GRAMS), 1 << BUCKET_BITS), np.float32)
     for kind, (part, bucket) in enumerate(words.buckets()):
-        number = np.diff(edges)[part]
-        at = np.repeat(edges[part] - (np.cumsum(number) - number), number) + np.arange(int(number.sum()))
-        seen = in_order(np.repeat(bucket, number) * len(toxic) + text[at])
-        found = [np.bincount(seen[toxic[seen % len(toxic)] == c] // len(toxic), minlength=1 << BUCKET_BITS) for c in (False, True)]
+        edges = np.searchsorted(part, np.arange(len(words.keys) + 1))
+        found = np.zeros((2, 1 << BUCKET_BITS))
+        for a, b in zip(cuts, cuts[1:]):
+            first, number = edges[word[a:b]], np.diff(edges)[word[a:b]]
+            at = np.repeat(first - (np.cumsum(number) - number), number) + np.arange(int(number.sum()))
+            seen, place = np.divmod(in_order(bucket[at] * len(toxic) + np.repeat(text[a:b], number)), len(toxic))
+            for c in (0, 1):
+                found[c] += np.bincount(seen[toxic[place] == c], minlength=1 << BUCKET_BITS)
         clean, bad = ((n + t / texts.sum()) / t for n, t in zip(found, texts))
         out[kind] = np.log(bad / clean)
     return out
@@ -148,14 +157,14 @@ def train(column: pa.Array, toxic: np.ndarray, numbers: dict[int, int], seed: in
     Inputs of a text are counted on the other folds, so the network sees them as on new texts.
     """
     words, fold = SpokenWords(column), np.arange(len(toxic)) % FOLDS
-    inputs = [words.inputs(evidence(words, toxic, fold != f)) for f in range(FOLDS)]
-    different = len(words.keys)
-    words.word = words.word + different * np.repeat(fold, np.diff(words.edges))   # a word has inputs of its own in every fold
-    inputs = np.concatenate(inputs)
+    inputs = np.empty((len(words.word), 1 + len(GRAMS)), np.float32)              # of the word at each place
+    for f in range(FOLDS):
+        own = np.repeat(fold == f, np.diff(words.edges))
+        inputs[own] = words.inputs(evidence(words, toxic, fold != f))[words.word[own]]
     text, first, size = windows(words.edges)
     model, rng = ToxicityModel(np.zeros(0), Network(inputs.shape[1], seed=seed)), np.random.default_rng(seed)
     adam = Adam(model.network.weights, 0.01, 1e-4)
-    strength = np.append(0, np.cumsum(np.maximum(inputs[words.word], 0).sum(axis=1)))
+    strength = np.append(0, np.cumsum(np.maximum(inputs, 0).sum(axis=1)))
     rank = strength[first + size] - strength[first]
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     for _ in range(ROUNDS):
@@ -163,18 +172,18 @@ def train(column: pa.Array, toxic: np.ndarray, numbers: dict[int, int], seed: in
         top = order[np.append(text[order][1:] != text[order][:-1], True)]
         odds = share[text[top]] / share[text[top]].sum()         # both classes are drawn equally often
         for some in rng.choice(top, (STEPS, BATCH), p=odds):
-            index, live = read(words.word, first[some], size[some])
+            index, live = read(first[some], size[some])
             _, slopes = model.network.gradients(inputs[index.ravel()], np.arange(index.size).reshape(index.shape), live,
                                                 toxic[text[some]].astype(np.float32), np.full(BATCH, 1 / BATCH, np.float32))
             adam.step(slopes)
-        rank = model.window_logits(words, inputs, first, size)
+        rank = window_logits(model.network, inputs, None, first, size)
     best = np.full(len(toxic), -np.inf)
     np.maximum.at(best, text, rank)
     said = np.isfinite(best)
     share = np.where(toxic, numbers[1] / toxic.sum(), numbers[0] / (~toxic).sum()) / sum(numbers.values())
     score = np.column_stack([np.where(said, best, 0), np.ones(len(toxic))])
     model.slope, model.offset = map(float, descend(score, toxic.astype(float), share * said, 1e-3, 2000))
-    model.evidence = evidence(SpokenWords(column), toxic, np.ones(len(toxic), bool))
+    model.evidence = evidence(words, toxic, np.ones(len(toxic), bool))
     return model
 
 
