@@ -35,16 +35,22 @@ JOB_MODULES = {
     "msgledger.plans.renewal": ["transition_plans", "renewal_plan_changes", "renewal_due_periods",
                                 "monthly_renewal", "renew_yearly", "renew_legacy", "renew_simple",
                                 "renewal_projection"],
-    "msgledger.plans.retention": ["retention_purge", "purge_usage_orphans", "purge_shared_settings"],
+    "msgledger.plans.month_end": ["month_end_run"],
+    "msgledger.plans.merging": ["merge_duplicate_users"],
+    "msgledger.plans.masking": ["mask_snapshot"],
+    "msgledger.plans.trends": ["sending_spikes", "subscription_movements"],
+    "msgledger.plans.retention": ["retention_purge", "purge_usage_orphans", "purge_shared_settings",
+                                  "archive_expiring_messages"],
     "msgledger.plans.migration": ["migrate_plans", "migration_plan_groups", "migration_instances"],
-    "msgledger.plans.seeding": ["seed_lookups", "evolve_users", "confirm_new_users"],
+    "msgledger.plans.seeding": ["seed_lookups", "evolve_users", "confirm_new_users", "seed_config_run",
+                                "seed_roles_run"],
     "msgledger.plans.subscriptions": ["subscription_recipients", "recipients_per_report",
                                       "report_manifest", "export_reports", "export_usage_tsv",
                                       "export_report_xml"],
     "msgledger.plans.sketches": ["approx_recipients_by_sender", "approx_daily_senders",
                                  "approx_units_quantiles", "heavy_senders"],
     "msgledger.plans.communities": ["address_components"],
-    "msgledger.plans.models": ["bounce_classifier", "monthly_units_forecast"],
+    "msgledger.plans.models": ["bounce_classifier", "monthly_units_forecast", "cancellation_risk"],
     "msgledger.streaming.ingest": ["confirm_users_stream", "stream_usage_dedup",
                                    "stream_hourly_message_counts", "stream_sender_daily_units"],
 }

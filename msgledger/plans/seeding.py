@@ -134,14 +134,12 @@ def evolve(users: DataFrame) -> DataFrame:
 
 
 def evolve_users(spark: SparkSession, root: str) -> DataFrame:
-    """Portal users after the schema change, as the identity report shows them."""
-    return evolve(Tables(spark, root).portal_users).select(
-        "user_id", "address", "first_name", "last_name", "email_confirmed_and_activated",
-        "active_portal_user")
+    """Portal users after the schema change: all their columns and the added ones."""
+    return evolve(Tables(spark, root).portal_users)
 
 
 EVOLVE_USERS_SQL = """
-SELECT user_id, address, CAST(NULL AS VARCHAR) AS first_name, CAST(NULL AS VARCHAR) AS last_name,
+SELECT *, CAST(NULL AS VARCHAR) AS first_name, CAST(NULL AS VARCHAR) AS last_name,
        false AS email_confirmed_and_activated, CAST(NULL AS BOOLEAN) AS active_portal_user
 FROM portal_users
 """

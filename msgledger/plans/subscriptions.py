@@ -10,8 +10,11 @@ own attachment without any loop on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -21,6 +24,7 @@ from msgledger.functions.periods import (AS_OF, midnight, month_abbr, month_name
 from msgledger.functions.text import fold_address
 from msgledger.plans.reporting import build_usage_by_user
 from msgledger.session import checkpointed, output_dir
+from msgledger.sources.footers import open_store
 from msgledger.sources.tables import Tables
 
 # The only window token the service schedules with.
@@ -34,7 +38,7 @@ XML_REPORTS = (
     ("ESignReport", "ESign Report ", "ESignReport.xml", "ESign"),
     ("SecureReport", "Secure Report ", "SecureReport.xml", "Secure"),
 )
-AUTOMATED_INTRO = "This is an automated message.\n"
+AUTOMATED_INTRO = "This is an automated message.\r\n"
 MONTHLY_BODY = AUTOMATED_INTRO + "Attached is the Monthly User Report.Please view the attachment."
 
 SCOPE_CUSTOMER, SCOPE_USER = "C", "U"
@@ -162,8 +166,8 @@ SELECT subscription_id, report_name,
                         WHEN 'SecureReport' THEN 'Secure Report ' END AS subject,
        CASE report_name
          WHEN 'MonthlyUserReport'
-           THEN 'This is an automated message.' || chr(10) || 'Attached is the Monthly User Report.Please view the attachment.'
-         ELSE 'This is an automated message.' || chr(10) || 'Attached is the '
+           THEN 'This is an automated message.' || chr(13) || chr(10) || 'Attached is the Monthly User Report.Please view the attachment.'
+         ELSE 'This is an automated message.' || chr(13) || chr(10) || 'Attached is the '
               || replace(replace(report_name, 'Report', ' Report'), 'E Sign', 'ESign')
               || ' from Jan  1 2024  to Jan 31 2024 ' END AS body,
        CASE report_name WHEN 'MonthlyUserReport' THEN 'MonthlyUserReport_January2024.csv'
@@ -298,34 +302,50 @@ def _by_subscription(rows: DataFrame) -> DataFrame:
     return rows.repartition("subscription_id")
 
 
-def _publish_attachments(spark: SparkSession, manifest: DataFrame, staging: str, out: str, empty: str) -> None:
+def publish_attachment(store, folder: str, target: str, empty: bytes) -> None:
+    """Move the one part file of a subscription's ``folder`` to ``target``, or write ``empty`` where it has none.
+
+    Doing it again after it was done, or half done, changes nothing.
+    """
+    found = store.get_file_info(pa.fs.FileSelector(folder, allow_not_found=True))
+    parts = [f.path for f in found if f.base_name.startswith("part-")]
+    if len(parts) > 1:
+        raise RuntimeError(f"{folder} has {len(parts)} files")
+    store.create_dir(target.rpartition("/")[0])
+    if parts:
+        store.move(parts[0], target)
+    elif store.get_file_info(target).type == pa.fs.FileType.NotFound:
+        with store.open_output_stream(target) as file:
+            file.write(empty)
+
+
+def _publish_attachments(manifest: DataFrame, staging: str, out: str, empty: str) -> None:
     """Give every subscription its attachment ``<out>/<subscription>/<file name>``, by one rename each.
 
-    A subscription without rows gets a file that holds ``empty`` alone.  The manifest comes
-    row by row, so the driver never holds it whole.
+    A subscription without rows gets a file that holds ``empty`` alone.  Tasks rename the files,
+    so the driver touches none, however many subscriptions there are.  ``out`` must lie in a store
+    that Python's Arrow library opens: a shared folder, HDFS or an object store.
     """
-    fs, _ = _hadoop_fs(spark, out)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for row in manifest.select("subscription_id", "file_name").toLocalIterator():
-        part = fs.globStatus(path(f"{staging}/subscription_id={row.subscription_id}/part-*"))
-        folder, target = path(f"{out}/{row.subscription_id}"), path(f"{out}/{row.subscription_id}/{row.file_name}")
-        fs.mkdirs(folder)
-        if part and len(part) > 1:
-            raise RuntimeError(f"subscription {row.subscription_id} has {len(part)} files")
-        if part:
-            if not fs.rename(part[0].getPath(), target):
-                raise RuntimeError(f"could not publish {target}")
-        else:
-            stream = fs.create(target)
-            stream.write(bytearray(empty.encode()))
-            stream.close()
-    fs.delete(path(staging), True)
-
-
-def _write_xml(spark: SparkSession, manifest: DataFrame, rows: DataFrame, out: str) -> None:
+    if open_store(out) is None:
+        raise ValueError(f"attachments cannot be published in {out}; give a folder, HDFS or object store path")
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (store, top), (_, held) = open_store(out), open_store(staging)
+        for batch in batches:
+            for number, name in zip(batch["subscription_id"].to_pylist(), batch["file_name"].to_pylist()):
+                publish_attachment(store, f"{held}/subscription_id={number}", f"{top}/{number}/{name}", empty.encode())
+            yield batch.select(["subscription_id"])
+
+    (manifest.select("subscription_id", "file_name").repartition("subscription_id")
+     .mapInArrow(publish, "subscription_id long").agg(F.count("*")).collect())
+    store, held = open_store(staging)
+    store.delete_dir(held)
+
+
+def _write_xml(manifest: DataFrame, rows: DataFrame, out: str) -> None:
     _by_subscription(rows).write.partitionBy("subscription_id").format("xml") \
         .options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/_xml")
-    _publish_attachments(spark, manifest, f"{out}/_xml", out, f"<{XML_ROOT_TAG}>\n</{XML_ROOT_TAG}>\n")
+    _publish_attachments(manifest, f"{out}/_xml", out, f"<{XML_ROOT_TAG}>\n</{XML_ROOT_TAG}>\n")
 
 
 def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
@@ -349,8 +369,8 @@ def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     _by_subscription(tsv_rows).write.partitionBy("subscription_id") \
         .options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/_tsv")
     header = "\t".join(c for c in tsv_rows.columns if c != "subscription_id") + "\n"
-    _publish_attachments(spark, manifest.where(F.col("format") == "tsv"), f"{out}/_tsv", out, header)
-    _write_xml(spark, manifest.where(F.col("format") == "xml"), xml_rows, out)
+    _publish_attachments(manifest.where(F.col("format") == "tsv"), f"{out}/_tsv", out, header)
+    _write_xml(manifest.where(F.col("format") == "xml"), xml_rows, out)
     counts = (tsv_rows.select("subscription_id").unionByName(xml_rows.select("subscription_id"))
               .groupBy("subscription_id").agg(F.count(F.lit(1)).alias("rows")))
     return (manifest.join(counts, "subscription_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
@@ -376,7 +396,7 @@ def export_report_xml(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     subs = t.report_subscriptions
     manifest = build_report_manifest(subs, as_of)
     rows = message_extract(manifest, subs, t.portal_users, t.messages, t.message_usages, as_of)
-    _write_xml(spark, manifest.where(F.col("format") == "xml"), rows, out)
+    _write_xml(manifest.where(F.col("format") == "xml"), rows, out)
     return (spark.read.format("xml").option("rowTag", XML_ROW_TAG)
             .option("ignoreSurroundingSpaces", "false")
             .schema(XML_EXTRACT_SCHEMA).load(f"{out}/*/*.xml")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from msgledger.sources.footers import file_kinds
 from msgledger.sources.schemas import RAW_TABLES, SCHEMAS
 
 
-FOOTERS_AT_ONCE = 16
+SCHEMAS_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -42,16 +43,21 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
     """Compare every file's footer with the declared schema; raise on any difference.
 
     Spark takes a table's schema from one of its files and reads columns that others lack
-    as NULL, so each file is asked for its own, several at a time.
+    as NULL.  So one job compares all footers, and Spark is asked for the schema of one file
+    of each kind: once for a sound table, whatever its number of files.
     """
     table = spark.read.parquet(table_path(root, name))
     files = table.inputFiles()
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        found = pool.map(lambda f: spark.read.parquet(f).schema, files) if len(files) > 1 else [table.schema]
-        for schema in found:
-            problems = _describe_mismatch(SCHEMAS[name], schema)
-            if problems:
-                raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
+    if len(files) == 1:
+        found = [("", table.schema)]
+    else:
+        with ThreadPoolExecutor(SCHEMAS_AT_ONCE) as pool:
+            kinds = file_kinds(spark, files)
+            found = list(zip((f" ({file})" for file in kinds), pool.map(lambda f: spark.read.parquet(f).schema, kinds)))
+    for file, schema in found:
+        problems = _describe_mismatch(SCHEMAS[name], schema)
+        if problems:
+            raise SchemaMismatch(f"table {name}: " + "; ".join(problems) + file)
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ def test_legacy_date_text_pads_the_day():
     assert subscriptions.legacy_date_text(datetime(2024, 1, 31, 23, 59, 59)) == "Jan 31 2024 "
 
 
+def test_mail_body_has_two_lines_with_network_line_ends(spark, sf_small):
+    bodies = {r.report_name: r.body for r in subscriptions.report_manifest(spark, sf_small).collect()}
+    assert bodies["MonthlyUserReport"] == (
+        "This is an automated message.\r\nAttached is the Monthly User Report.Please view the attachment.")
+    assert bodies["ESignReport"] == (
+        "This is an automated message.\r\nAttached is the ESign Report from Jan  1 2024  to Jan 31 2024 ")
+
+
 def test_unknown_token_fails(spark):
     # Made-up subscription rows for the test.
     subs = spark.createDataFrame(
@@ -91,3 +101,19 @@ def test_tab_separated_values_keep_line_breaks(spark, scratch_dir):
     rows.write.options(**subscriptions.TSV_OPTIONS).csv(f"{scratch_dir}/t")
     back = spark.read.options(**subscriptions.TSV_READ_OPTIONS).schema("id long, v string").csv(f"{scratch_dir}/t")
     assert {r.id: r.v for r in back.collect()} == dict(enumerate(values))
+
+
+def test_publishing_again_changes_nothing(tmp_path):
+    store = pa.fs.LocalFileSystem()
+    (tmp_path / "s" / "subscription_id=1").mkdir(parents=True)
+    (tmp_path / "s" / "subscription_id=1" / "part-0.csv").write_text("rows")
+    for _ in range(2):                                   # as when a task is lost after its renames
+        for number in (1, 2):
+            subscriptions.publish_attachment(store, f"{tmp_path}/s/subscription_id={number}", f"{tmp_path}/{number}/r.csv", b"none")
+    assert [(tmp_path / str(n) / "r.csv").read_text() for n in (1, 2)] == ["rows", "none"]
+
+
+def test_attachments_need_a_store_that_tasks_open(spark, sf_small):
+    manifest = subscriptions.report_manifest(spark, sf_small)
+    with pytest.raises(ValueError, match="attachments cannot be published"):
+        subscriptions._publish_attachments(manifest, "viewfs://store/a/_tsv", "viewfs://store/a", "")
