@@ -23,7 +23,7 @@ from msgledger.functions.periods import (AS_OF, midnight, month_abbr, month_name
                                          report_window, ts_lit)
 from msgledger.functions.text import fold_address
 from msgledger.plans.reporting import build_usage_by_user
-from msgledger.session import checkpointed, output_dir
+from msgledger.session import checkpointed, output_dir, shuffle_partitions
 from msgledger.sources.footers import open_store
 from msgledger.sources.tables import Tables
 
@@ -298,8 +298,9 @@ def _by_subscription(rows: DataFrame) -> DataFrame:
 
     A subscription's attachment is one file and a file has one writer, so a large
     subscription is written by one task; the extract itself is computed in parallel.
+    The number of tasks is fixed: merged by their few bytes, one would write most files.
     """
-    return rows.repartition("subscription_id")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "subscription_id")
 
 
 def publish_attachment(store, folder: str, target: str, empty: bytes) -> None:
