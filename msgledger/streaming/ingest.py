@@ -27,6 +27,7 @@ from msgledger.functions.text import fold_address
 from msgledger.session import output_dir
 from msgledger.sources.schemas import SCHEMAS
 from msgledger.sources.tables import Tables, table_path
+from msgledger.streaming.batches import append_batches
 
 LATENESS = "20 days"
 
@@ -289,3 +290,26 @@ FROM portal_users
 """
 
 USAGE_DEDUP_SQL = "SELECT DISTINCT message_id, created_date, units_sent, is_rejected FROM message_usages"
+
+
+# -- usage appended batch by batch ----------------------------------------------
+
+def start_usage_append(spark: SparkSession, source: str, table: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream that appends every usage row, repeated ones too, to a table of batches."""
+    return (read_stream(spark, "message_usages", source, max_files_per_trigger)
+            .writeStream.foreachBatch(append_batches(table))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def usage_by_month(usage: DataFrame) -> DataFrame:
+    """Rows and units of usage per calendar month."""
+    return (usage.groupBy(F.year("created_date").alias("year"), F.month("created_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("units_sent"), F.lit(0)).cast("long").alias("units")))
+
+
+USAGE_BY_MONTH_SQL = """
+SELECT CAST(year(created_date) AS INTEGER) AS year, CAST(month(created_date) AS INTEGER) AS month,
+       count(*) AS rows, CAST(coalesce(sum(units_sent), 0) AS BIGINT) AS units
+FROM message_usages GROUP BY 1, 2
+"""
