@@ -34,7 +34,7 @@ JOB_MODULES = {
                                      "newest_pending_period"],
     "msgledger.plans.renewal": ["transition_plans", "renewal_plan_changes", "renewal_due_periods",
                                 "monthly_renewal", "renew_yearly", "renew_legacy", "renew_simple",
-                                "renewal_projection"],
+                                "renewal_projection", "renewal_write_back"],
     "msgledger.plans.month_end": ["month_end_run"],
     "msgledger.plans.merging": ["merge_duplicate_users"],
     "msgledger.plans.masking": ["mask_snapshot"],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from msgledger.operators.ids import assign_dense_ids, max_id
 
-_MARK = "__matched"
+_MARK, _BEFORE = "__matched", "__before"
 
 
 def append(target: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
@@ -51,6 +51,21 @@ def update_from(target: DataFrame, source: DataFrame, on: Sequence[str],
     return update_where(joined, hit, sets).select(*target.columns)
 
 
+def remember(rows: DataFrame) -> DataFrame:
+    """The rows with their present values kept beside them, for ``changed_rows`` after updates."""
+    return rows.withColumn(_BEFORE, F.struct(*rows.columns))
+
+
+def changed_rows(updated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows whose ``columns`` differ from what was remembered, with the differing names (``changed_columns``).
+
+    Old and new values lie in one row, so nothing is joined or compared across tables.  A column
+    set to the value it had does not count; NULL equals NULL.
+    """
+    names = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(_BEFORE)[c]), F.lit(c)) for c in sorted(columns)]))
+    return updated.withColumn("changed_columns", names).where(F.size("changed_columns") > 0).select(*columns, "changed_columns")
+
+
 def delete_where(target: DataFrame, cond: Column) -> DataFrame:
     """DELETE ... WHERE: rows where ``cond`` is NULL survive, as in SQL."""
     return target.where(~F.coalesce(cond, F.lit(False)))

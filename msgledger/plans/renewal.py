@@ -23,7 +23,7 @@ from msgledger.functions.periods import (AS_OF, MONTH_START, add_months, first_o
                                          last_day, ts_lit)
 from msgledger.functions.text import append_note
 from msgledger.operators.ids import assign_dense_ids, max_id
-from msgledger.operators.mutations import update_where
+from msgledger.operators.mutations import changed_rows, remember, update_where
 from msgledger.plans.plan_reports import (ACTIVE, AUTO_RENEWAL, MONTHLY_RANGES,
                                           PLAN_STATUS_CATEGORY, RENEWING_RANGE, YEARLY_RANGES,
                                           normalize_catalog, plan_status_row)
@@ -68,7 +68,7 @@ def transition(plans: DataFrame, lookups: DataFrame, month_start: datetime = MON
         & (F.col("termination_date") <= ts_lit(month_start)),
         {"status_lookup_id": cancelled_id,
          "notes": append_note("notes", CANCELLED_NOTE), **stamp})
-    return cancelled.select(*PLAN_COLUMNS)
+    return cancelled.drop("__ids")
 
 
 def transition_plans(spark: SparkSession, root: str, month_start: datetime = MONTH_START,
@@ -243,10 +243,12 @@ def _typed_usage(df: DataFrame) -> DataFrame:
 class RenewalRun:
     """The outputs of one monthly renewal run, all derived from one checkpoint."""
 
-    def __init__(self, customer_plans: DataFrame, plan_usage: DataFrame, flags: DataFrame):
+    def __init__(self, customer_plans: DataFrame, flags: DataFrame, updated: DataFrame, successors: DataFrame):
         self.customer_plans = customer_plans
-        self.plan_usage = plan_usage
         self.flags = flags
+        self.updated = updated                 # the input's periods, with their old values beside them
+        self.successors = successors
+        self.plan_usage = _typed_usage(updated).unionByName(successors)
 
     def stats(self) -> DataFrame:
         """closed, renewed and opened counts of the run."""
@@ -264,7 +266,7 @@ def monthly_renewal_run(usage: DataFrame, instances: DataFrame, plans: DataFrame
     flags = checkpointed(monthly_flags(ctx, month_start)
                          .select(*USAGE_COLUMNS, "is_change", "is_due", "renews"))
     stamp = ts_lit(as_of)
-    updated = update_where(flags, F.col("is_due"), {
+    updated = update_where(remember(flags), F.col("is_due"), {
         "is_current": F.lit(False), "modified_date": stamp,
         "change_notes": append_note("change_notes", MONTH_END_NOTE)})
     updated = update_where(updated, F.col("is_change"), {
@@ -274,8 +276,7 @@ def monthly_renewal_run(usage: DataFrame, instances: DataFrame, plans: DataFrame
     successors = _with_successor_ids(
         _successor_rows(flags.where("renews"), start, last_day(start), as_of, month_start, start),
         usage)
-    next_usage = _typed_usage(updated).unionByName(_typed_usage(successors))
-    return RenewalRun(next_plans, next_usage, flags)
+    return RenewalRun(next_plans, flags, updated, _typed_usage(successors))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -299,6 +300,31 @@ def monthly_renewal(spark: SparkSession, root: str, month_start: datetime = MONT
     return spark.read.schema(SCHEMAS["plan_usage"]).parquet(f"{out}/plan_usage.parquet")
 
 
+def renewal_write_back(spark: SparkSession, root: str, month_start: datetime = MONTH_START,
+                       as_of: datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Run the monthly renewal and write only the records it added or changed, whole, for each table.
+
+    The database applies them by their first column.  Beside a table's columns a record has
+    ``change``, 'insert' or 'update', and for an update its ``changed_columns``.  Returns these
+    for all records written.
+    """
+    t = Tables(spark, root)
+    out = output_dir(spark, root, out_dir, "renewal-write-back")
+    run = monthly_renewal_run(t.plan_usage, t.plan_instances, t.customer_plans, t.plan_catalog,
+                              t.portal_users, t.lookups, month_start, as_of)
+    update, insert = F.lit("update").alias("change"), F.lit("insert").alias("change")
+    plans = changed_rows(transition(remember(t.customer_plans), t.lookups, month_start, as_of), PLAN_COLUMNS)
+    periods = changed_rows(run.updated, USAGE_COLUMNS)
+    added = run.successors.select("*", insert, F.lit(None).cast("array<string>").alias("changed_columns"))
+    written = {"customer_plans": plans.select("*", update), "plan_usage": periods.select("*", update).unionByName(added)}
+    results = []
+    for name, records in written.items():
+        write_snapshot(records, f"{out}/{name}.parquet")
+        results.append(spark.read.schema(records.schema).parquet(f"{out}/{name}.parquet").select(
+            F.lit(name).alias("table_name"), F.col(records.columns[0]).alias("record_id"), "change", "changed_columns"))
+    return results[0].unionByName(results[1])
+
+
 def renewal_projection(spark: SparkSession, root: str, first_month: datetime = datetime(2024, 3, 1),
                        runs: int = 3, out_dir: str | None = None) -> DataFrame:
     """Chain monthly runs, each on the snapshots the previous one wrote; report each run.
@@ -576,6 +602,23 @@ FROM plan_usage pu JOIN due d ON d.plan_usage_id = pu.plan_usage_id
 WHERE d.renews
 """
 
+
+def _changes_sql(name: str, after: str, columns: list[str]) -> str:
+    """The records of ``after`` that the table lacks or holds with other values."""
+    names = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(columns))
+    key = columns[0]
+    return f"""
+SELECT '{name}' AS table_name, a.{key} AS record_id,
+       CASE WHEN b.{key} IS NULL THEN 'insert' ELSE 'update' END AS change,
+       CASE WHEN b.{key} IS NOT NULL THEN list_filter([{names}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM ({after}) a LEFT JOIN {name} b ON a.{key} = b.{key}
+WHERE b.{key} IS NULL OR len(list_filter([{names}], lambda x: x IS NOT NULL)) > 0
+"""
+
+
+RENEWAL_WRITE_BACK_SQL = (_changes_sql("customer_plans", TRANSITION_PLANS_SQL, PLAN_COLUMNS) + "UNION ALL"
+                          + _changes_sql("plan_usage", MONTHLY_RENEWAL_SQL, USAGE_COLUMNS))
+
 RENEW_YEARLY_SQL = """
 WITH due AS (
   SELECT pu.plan_usage_id,
