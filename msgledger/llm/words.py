@@ -70,8 +70,8 @@ class WordEncoder:
         written, offsets = text_bytes(column)
         data = LOWER[written]
         starts, ends = word_spans(data, offsets)
-        signs = np.append(0, np.cumsum(written == 60))
-        for word in np.flatnonzero(signs[ends] > signs[starts]):  # special tokens are told by their case
+        # Special tokens begin with < and are told by their case.
+        for word in np.unique(np.searchsorted(starts, np.flatnonzero(written == 60), "right") - 1).tolist():
             data[starts[word]:ends[word]] = written[starts[word]:ends[word]]
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64)
