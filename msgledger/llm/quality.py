@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -251,11 +251,16 @@ def quality_verdicts(docs: DataFrame, model: QualityModel | None, id_column: str
              "n_repeat_words long, base_failed boolean, kept boolean, quality double")
 
 
-def keep_good_texts(docs: DataFrame, model: QualityModel | None, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass, all columns unchanged."""
+def keep_good_texts(docs: DataFrame, model: QualityModel | None, text_column: str = "text",
+                    also: Callable[[pa.Array], np.ndarray] | None = None) -> DataFrame:
+    """The rows of ``docs`` that pass, all columns unchanged.
+
+    ``also`` is a further test of the texts that pass, made in the same pass over the rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text_column):
-            yield batch.filter(pa.array(judge(model, batch[text_column])["kept"]))
+            kept = batch.filter(pa.array(judge(model, batch[text_column])["kept"]))
+            yield kept.filter(pa.array(also(kept[text_column]))) if also and kept.num_rows else kept
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -115,6 +115,10 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
+    def civil(self, column: pa.Array, toxic_from: float = TOXIC_FROM) -> np.ndarray:
+        """Whether each text scores below ``toxic_from``."""
+        return self.scores(column) < toxic_from
+
     def scores(self, column: pa.Array) -> np.ndarray:
         """From 0 to 1; 0 for texts without a letter."""
         words = SpokenWords(column)
@@ -231,7 +235,7 @@ def keep_civil_texts(docs: DataFrame, model: ToxicityModel | None, text_column:
     """The rows of ``docs`` that score below ``toxic_from``, all columns unchanged."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text_column):
-            yield batch.filter(pa.array(model.scores(batch[text_column]) < toxic_from))
+            yield batch.filter(pa.array(model.civil(batch[text_column], toxic_from)))
 
     return docs.mapInArrow(run, docs.schema) if model else docs
 
