@@ -20,13 +20,14 @@ from msgledger.llm.packing import pack_documents
 from msgledger.llm.quality import fit_quality, keep_good_texts
 from msgledger.llm.repeats import remove_repeats
 from msgledger.llm.simhash import one_of_each
-from msgledger.llm.toxicity import fit_toxicity, keep_civil_texts
+from msgledger.llm.toxicity import fit_toxicity
 from msgledger.session import work_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return keep_civil_texts(keep_good_texts(docs, fit_quality(docs, labels)), fit_toxicity(docs, labels))
+    toxicity = fit_toxicity(docs, labels)
+    return keep_good_texts(docs, fit_quality(docs, labels), also=toxicity.civil if toxicity else None)
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
