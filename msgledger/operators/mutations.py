@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from msgledger.operators.ids import assign_dense_ids, max_id
 
 _MARK, _BEFORE = "__matched", "__before"
+COPIES = "__copies"            # of a row in a change log: 1 where it was added, -1 where it was taken away
 
 
 def append(target: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
@@ -66,6 +67,40 @@ def changed_rows(updated: DataFrame, columns: Sequence[str]) -> DataFrame:
     return updated.withColumn("changed_columns", names).where(F.size("changed_columns") > 0).select(*columns, "changed_columns")
 
 
+def added_log(rows: DataFrame) -> DataFrame:
+    """The change log of rows that a step adds."""
+    return rows.withColumn(COPIES, F.lit(1))
+
+
+def update_log(updated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The change log of updates to remembered rows: each changed row as it was, taken away, and as it is, added."""
+    changed = F.lit(False)
+    for c in columns:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(_BEFORE)[c])
+    old = F.struct(*[F.col(_BEFORE)[c].alias(c) for c in columns], F.lit(-1).alias(COPIES))
+    new = F.struct(*[F.col(c) for c in columns], F.lit(1).alias(COPIES))
+    return updated.where(changed).select(F.inline(F.array(old, new)))
+
+
+def count_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: how many rows a change log adds, changes and removes in all, by ``keys``.
+
+    The logs of several steps may be put together.  A version of a row that one step made and
+    a later one replaced then cancels out, so a row changed twice counts once, and one changed
+    back not at all.
+    """
+    columns = [c for c in log.columns if c != COPIES]
+    versions = log.groupBy(*columns).agg(F.sum(COPIES).alias("n")).groupBy(*keys).agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("new"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("old"))
+    new, old = F.col("new"), F.col("old")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+
+    return versions.agg(total(F.greatest(new - old, F.lit(0))).alias("added"), total(F.least(new, old)).alias("changed"),
+                        total(F.greatest(old - new, F.lit(0))).alias("removed"))
+
+
 def delete_where(target: DataFrame, cond: Column) -> DataFrame:
     """DELETE ... WHERE: rows where ``cond`` is NULL survive, as in SQL."""
     return target.where(~F.coalesce(cond, F.lit(False)))

@@ -12,7 +12,7 @@ from msgledger.functions.periods import AS_OF
 from msgledger.functions.text import fold_address
 from msgledger.plans.reporting import usage_by_user
 from msgledger.session import output_dir
-from msgledger.sources.tables import Tables, table_path
+from msgledger.sources.tables import Tables, table_path, writing_tables
 
 MASKED_TABLES = ("accounts", "portal_users", "messages", "message_usages", "destinations", "report_subscriptions")
 
@@ -48,6 +48,7 @@ def mask_snapshot(spark: SparkSession, root: str, as_of: datetime = AS_OF, secre
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "masked")
     columns = masked(secret or secrets.token_hex(32))
-    for name in MASKED_TABLES:
-        t[name].withColumns(columns.get(name, {})).write.mode("errorifexists").parquet(table_path(out, name))
+    with writing_tables(spark, out):
+        for name in MASKED_TABLES:
+            t[name].withColumns(columns.get(name, {})).write.mode("errorifexists").parquet(table_path(out, name))
     return usage_by_user(spark, out, as_of).select("user_id", "address", "total_units")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from msgledger.functions.text import fold_address
 from msgledger.session import output_dir
 from msgledger.sources.schemas import SCHEMAS
-from msgledger.sources.tables import Tables, read_table, table_path
+from msgledger.sources.tables import Tables, read_table, table_path, writing_tables
 
 FILLED = ("name", "customer_id", "email_confirmed")     # taken from the others where the survivor has none
 
@@ -38,20 +38,21 @@ def merge_duplicate_users(spark: SparkSession, root: str, out_dir: str | None =
     """
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "merge-users")
-    merge_users(t.portal_users).write.mode("errorifexists").parquet(table_path(out, "portal_users"))
-    survivors = read_table(spark, out, "portal_users")
+    with writing_tables(spark, out):
+        merge_users(t.portal_users).write.mode("errorifexists").parquet(table_path(out, "portal_users"))
+        survivors = read_table(spark, out, "portal_users")
 
-    # Written tables stand on one side of each join, so that Spark can split a hot key on the other.
-    links = (t.portal_users.select("user_id", fold_address("address").alias("address_key"))
-             .join(survivors.select(fold_address("address").alias("address_key"),
-                                    F.col("user_id").alias("surviving_id")), "address_key")
-             .where("user_id <> surviving_id").select("user_id", "surviving_id"))
-    links.write.mode("errorifexists").parquet(table_path(out, "merged_users"))
-    links = spark.read.schema("user_id long, surviving_id long").parquet(table_path(out, "merged_users"))
+        # Written tables stand on one side of each join, so that Spark can split a hot key on the other.
+        links = (t.portal_users.select("user_id", fold_address("address").alias("address_key"))
+                 .join(survivors.select(fold_address("address").alias("address_key"),
+                                        F.col("user_id").alias("surviving_id")), "address_key")
+                 .where("user_id <> surviving_id").select("user_id", "surviving_id"))
+        links.write.mode("errorifexists").parquet(table_path(out, "merged_users"))
+        links = spark.read.schema("user_id long, surviving_id long").parquet(table_path(out, "merged_users"))
 
-    moved = t.plan_usage.join(links, "user_id", "left").withColumn(
-        "user_id", F.coalesce("surviving_id", "user_id"))
-    moved.select(*SCHEMAS["plan_usage"].fieldNames()).write.mode("errorifexists").parquet(table_path(out, "plan_usage"))
+        moved = t.plan_usage.join(links, "user_id", "left").withColumn(
+            "user_id", F.coalesce("surviving_id", "user_id"))
+        moved.select(*SCHEMAS["plan_usage"].fieldNames()).write.mode("errorifexists").parquet(table_path(out, "plan_usage"))
     periods = read_table(spark, out, "plan_usage").groupBy("user_id").agg(F.count(F.lit(1)).alias("periods"))
     merged = links.groupBy(F.col("surviving_id").alias("user_id")).agg(F.count(F.lit(1)).alias("merged_users"))
     return (survivors.join(merged, "user_id", "left").join(periods, "user_id", "left")

@@ -13,7 +13,9 @@ cursor; here the same result comes from set operations:
 4. legacy usage re-keyed from the legacy row to its new instance.
 
 The first row per group is a min-over-struct aggregate, so a customer with a very
-large share of plans is combined map-side; new ids come from the distributed dense
+large share of plans is combined map-side.  The groups are stored before the legacy
+rows join them: Spark splits the rows of a very large group only where no aggregate
+stands on the other side.  New ids come from the distributed dense
 allocator, never from a single-partition row number.
 """
 
@@ -27,8 +29,8 @@ from pyspark.sql import functions as F
 from msgledger.operators.ids import assign_dense_ids, max_id
 from msgledger.operators.mutations import append, get_or_create
 from msgledger.plans.plan_reports import plan_status_row
-from msgledger.session import checkpointed, output_dir
-from msgledger.sources.tables import Tables
+from msgledger.session import WorkSets, output_dir
+from msgledger.sources.tables import Tables, writing_tables
 
 ADDED_NOTE = "Plan Added"
 ACTIVE_STATUS, CANCELLED_STATUS = "Active", "Cancelled"
@@ -106,7 +108,8 @@ def legacy_instances(legacy: DataFrame, groups: DataFrame) -> DataFrame:
 def migration_instances(spark: SparkSession, root: str) -> DataFrame:
     """The instances a migration creates, one per legacy row."""
     legacy = Tables(spark, root).customer_plans
-    return legacy_instances(legacy, legacy_groups(legacy)).select(
+    groups = WorkSets(spark, "migration").store(legacy_groups(legacy))
+    return legacy_instances(legacy, groups).select(
         "legacy_id", "first_row_id", "create_date", "created_by", "is_active")
 
 
@@ -130,7 +133,8 @@ def migrate(legacy: DataFrame, legacy_usage: DataFrame, statuses: DataFrame,
     ``id_mapping`` tells the origin of everything added: (table_name, new_id, legacy_id),
     where usage rows name the legacy plan they billed.
     """
-    groups = legacy_groups(legacy)
+    sets = WorkSets(legacy.sparkSession, "migration")
+    groups = sets.store(legacy_groups(legacy))
     active, cancelled = (F.lit(statuses.select(c).scalar()) for c in ("active_id", "cancelled_id"))
     wanted = groups.select(
         "first_row_id", "customer_id", "plan_id", "allowed_renewals", "notes", "start_date", "termination_date",
@@ -139,13 +143,13 @@ def migrate(legacy: DataFrame, legacy_usage: DataFrame, statuses: DataFrame,
         "created_by", F.col("start_date").alias("modified_date"), F.col("created_by").alias("modified_by"))
     plans, placed = get_or_create(target["customer_plans"], wanted, ["customer_id", "plan_id"],
                                   "customer_plan_id", ["customer_id", "plan_id", "first_row_id"])
-    placed = checkpointed(placed.select("first_row_id", "customer_plan_id"))
-    group_of = groups.select("group", "first_row_id")
-    rows = (legacy.withColumn("group", group_key()).withColumnRenamed("customer_plan_id", "legacy_id").join(group_of, "group").join(placed, "first_row_id")
+    placed = sets.store(placed.select("first_row_id", "customer_plan_id"))
+    plan_of_group = groups.select("group", "first_row_id").join(placed, "first_row_id").select("group", "customer_plan_id")
+    rows = (legacy.withColumn("group", group_key()).withColumnRenamed("customer_plan_id", "legacy_id").join(plan_of_group, "group")
             .select("legacy_id", "customer_plan_id", "is_active", "create_date", "created_by",
                     F.col("create_date").alias("modified_date"), F.col("created_by").alias("modified_by")))
-    new = checkpointed(assign_dense_ids(rows, ["legacy_id"], "customer_plan_instance_id",
-                                        base=max_id(target["plan_instances"], "customer_plan_instance_id")))
+    new = sets.store(assign_dense_ids(rows, ["legacy_id"], "customer_plan_instance_id",
+                                      base=max_id(target["plan_instances"], "customer_plan_instance_id")))
     closed = plans.where(F.col("status_lookup_id") == cancelled).select("customer_plan_id", F.lit(True).alias("closed"))
     instances = append(target["plan_instances"], new.drop("legacy_id")).join(closed, "customer_plan_id", "left")
     instances = instances.withColumn("is_active", F.when(F.col("closed"), F.lit(False)).otherwise(F.col("is_active")))
@@ -174,8 +178,9 @@ def usage_by_plan(usage: DataFrame, instances: DataFrame) -> DataFrame:
 
 
 def write_migration(spark: SparkSession, result: Mapping[str, DataFrame], out: str) -> None:
-    for name, df in result.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+    with writing_tables(spark, out):
+        for name, df in result.items():
+            df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
 
 
 def migrate_plans(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

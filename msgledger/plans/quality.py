@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from msgledger.functions.text import fold_address
 from msgledger.operators.ids import assign_dense_ids
-from msgledger.session import checkpointed, output_dir
+from msgledger.session import WorkSets, output_dir
 from msgledger.sources.tables import Tables
 
 USAGE_COLUMNS = ("message_id", "created_date", "units_sent", "is_rejected")
@@ -67,12 +67,12 @@ def split_usage(usages: DataFrame, messages: DataFrame) -> tuple[DataFrame, Data
 def quarantine_usage_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write billable usage rows and the quarantine to a fresh folder; return the quarantine.
 
-    The classified rows are checkpointed once, so both writes share one scan and
+    The classified rows are stored once, so both writes share one scan and
     one join instead of repeating them.
     """
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "usage-quarantine")
-    classified = checkpointed(classify_usage(t.message_usages, t.messages))
+    classified = WorkSets(spark, "quarantine").store(classify_usage(t.message_usages, t.messages))
     classified.where(F.col("reason").isNull()).select(*USAGE_COLUMNS) \
         .write.mode("errorifexists").parquet(f"{out}/billable_usage")
     build_quarantine(classified).write.mode("errorifexists").parquet(f"{out}/quarantine")

@@ -7,9 +7,9 @@ feeds back into them; status transitions, by contrast, are chained, and the plan
 changes see the transitioned statuses.
 
 Every billing period is joined once to its instance, customer plan, catalogue plan
-and user (``period_context``); the run's flags are computed on that context and
-checkpointed, and the closed, opened and newly created periods are all derived
-from the checkpoint, so the five-table join runs once per run.
+and user (``period_context``) and stored with what the flags take from them.  The
+closed, opened and newly created periods are all derived from this work set, so the
+five-table join runs once per run.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from msgledger.operators.mutations import changed_rows, remember, update_where
 from msgledger.plans.plan_reports import (ACTIVE, AUTO_RENEWAL, MONTHLY_RANGES,
                                           PLAN_STATUS_CATEGORY, RENEWING_RANGE, YEARLY_RANGES,
                                           normalize_catalog, plan_status_row)
-from msgledger.session import checkpointed, output_dir
+from msgledger.session import WorkSets, output_dir
 from msgledger.sources.schemas import SCHEMAS
-from msgledger.sources.tables import Tables
+from msgledger.sources.tables import Tables, writing_tables
 
 RENEWAL_SERVICE = "RenewalService"
 ACTIVATED_NOTE = ";Activated by renewal service"
@@ -87,8 +87,8 @@ def period_context(usage: DataFrame, instances: DataFrame, plans: DataFrame,
     Every input period is kept (left joins); a missing parent shows as a false
     flag.  Instance, customer plan and catalogue attributes are joined among
     themselves first, so the large periods table is shuffled once on its instance
-    and once on its user, and the later join to users with a plan change reuses
-    the user partitioning.
+    and once on its user.  The users are stored before the join: Spark splits the
+    periods of a very large user only where no aggregate stands on the other side.
     """
     status_names = (lookups.where(F.col("category") == PLAN_STATUS_CATEGORY)
                     .select(F.col("lookup_id").alias("status_lookup_id"),
@@ -102,7 +102,8 @@ def period_context(usage: DataFrame, instances: DataFrame, plans: DataFrame,
                                      F.lit(True).alias("has_instance"))
                     .join(cp, "customer_plan_id", "left")
                     .join(cat, "plan_id", "left"))
-    known_users = users.select("user_id").distinct().withColumn("has_user", F.lit(True))
+    known_users = WorkSets(users.sparkSession, "users").store(
+        users.select("user_id").distinct().withColumn("has_user", F.lit(True)))
     ctx = (usage.join(per_instance, "customer_plan_instance_id", "left")
            .join(known_users, "user_id", "left"))
     return ctx.withColumns({c: F.coalesce(F.col(c), F.lit(False))
@@ -125,19 +126,26 @@ def plan_change_flag(month_start: datetime) -> Column:
 
 
 def monthly_flags(ctx: DataFrame, month_start: datetime) -> DataFrame:
-    """Adds ``is_change``, ``is_due`` and ``renews`` for the monthly run."""
-    flagged = ctx.withColumn("is_change", plan_change_flag(month_start))
-    changing_users = (flagged.where("is_change").select("user_id").distinct()
-                      .withColumn("user_changes", F.lit(True)))
-    flagged = flagged.join(changing_users, "user_id", "left")
-    due = (F.col("is_current") & (F.col("end_date") < ts_lit(month_start))
-           & F.col("user_changes").isNull()
-           & F.col("has_instance") & F.col("has_plan") & F.col("has_catalog") & F.col("has_user")
-           & F.coalesce(F.col("range_key").isin(*MONTHLY_RANGES), F.lit(False)))
-    renews = (F.coalesce(F.col("range_key") == RENEWING_RANGE, F.lit(False))
-              & F.coalesce(F.col("renewal_key") == AUTO_RENEWAL, F.lit(False))
-              & cap_allows())
-    return flagged.withColumns({"is_due": due}).withColumn("renews", F.col("is_due") & renews)
+    """The periods with ``is_change``, ``is_due`` and ``renews`` for the monthly run.
+
+    Only expired periods are joined with the users who change plan, so the stored periods are
+    read again but not shuffled whole.
+    """
+    sets = WorkSets(ctx.sparkSession, "monthly-flags")
+    expired = (F.col("is_current") & (F.col("end_date") < ts_lit(month_start))
+               & F.col("has_instance") & F.col("has_plan") & F.col("has_catalog") & F.col("has_user")
+               & F.col("range_key").isin(*MONTHLY_RANGES))
+    renewable = (F.col("range_key") == RENEWING_RANGE) & (F.col("renewal_key") == AUTO_RENEWAL) & cap_allows()
+    periods = sets.store(ctx.select(*USAGE_COLUMNS, plan_change_flag(month_start).alias("is_change"),
+                                    F.coalesce(expired, F.lit(False)).alias("expired"),
+                                    F.coalesce(renewable, F.lit(False)).alias("renewable")))
+    changing_users = sets.store(periods.where("is_change").select("user_id").distinct())
+    columns = [*USAGE_COLUMNS, "is_change"]
+    ending = periods.where("expired")
+    due = ending.join(changing_users, "user_id", "left_anti").select(
+        *columns, F.lit(True).alias("is_due"), F.col("renewable").alias("renews"))
+    others = periods.where(~F.col("expired")).unionByName(ending.join(changing_users, "user_id", "left_semi"))
+    return due.unionByName(others.select(*columns, F.lit(False).alias("is_due"), F.lit(False).alias("renews")))
 
 
 def build_renewal_plan_changes(t: Tables, month_start: datetime = MONTH_START,
@@ -241,7 +249,7 @@ def _typed_usage(df: DataFrame) -> DataFrame:
 
 
 class RenewalRun:
-    """The outputs of one monthly renewal run, all derived from one checkpoint."""
+    """The outputs of one renewal run, all derived from one work set."""
 
     def __init__(self, customer_plans: DataFrame, flags: DataFrame, updated: DataFrame, successors: DataFrame):
         self.customer_plans = customer_plans
@@ -263,8 +271,7 @@ def monthly_renewal_run(usage: DataFrame, instances: DataFrame, plans: DataFrame
     """Transition statuses, then close due periods, add successors and open plan changes."""
     next_plans = transition(plans, lookups, month_start, as_of)
     ctx = period_context(usage, instances, next_plans, catalog, users, lookups)
-    flags = checkpointed(monthly_flags(ctx, month_start)
-                         .select(*USAGE_COLUMNS, "is_change", "is_due", "renews"))
+    flags = monthly_flags(ctx, month_start)
     stamp = ts_lit(as_of)
     updated = update_where(remember(flags), F.col("is_due"), {
         "is_current": F.lit(False), "modified_date": stamp,
@@ -295,8 +302,9 @@ def monthly_renewal(spark: SparkSession, root: str, month_start: datetime = MONT
     out = output_dir(spark, root, out_dir, "monthly-renewal")
     run = monthly_renewal_run(t.plan_usage, t.plan_instances, t.customer_plans, t.plan_catalog,
                               t.portal_users, t.lookups, month_start, as_of)
-    write_snapshot(run.customer_plans, f"{out}/customer_plans.parquet")
-    write_snapshot(run.plan_usage, f"{out}/plan_usage.parquet")
+    with writing_tables(spark, out):
+        write_snapshot(run.customer_plans, f"{out}/customer_plans.parquet")
+        write_snapshot(run.plan_usage, f"{out}/plan_usage.parquet")
     return spark.read.schema(SCHEMAS["plan_usage"]).parquet(f"{out}/plan_usage.parquet")
 
 
@@ -318,10 +326,11 @@ def renewal_write_back(spark: SparkSession, root: str, month_start: datetime = M
     added = run.successors.select("*", insert, F.lit(None).cast("array<string>").alias("changed_columns"))
     written = {"customer_plans": plans.select("*", update), "plan_usage": periods.select("*", update).unionByName(added)}
     results = []
-    for name, records in written.items():
-        write_snapshot(records, f"{out}/{name}.parquet")
-        results.append(spark.read.schema(records.schema).parquet(f"{out}/{name}.parquet").select(
-            F.lit(name).alias("table_name"), F.col(records.columns[0]).alias("record_id"), "change", "changed_columns"))
+    with writing_tables(spark, out):
+        for name, records in written.items():
+            write_snapshot(records, f"{out}/{name}.parquet")
+            results.append(spark.read.schema(records.schema).parquet(f"{out}/{name}.parquet").select(
+                F.lit(name).alias("table_name"), F.col(records.columns[0]).alias("record_id"), "change", "changed_columns"))
     return results[0].unionByName(results[1])
 
 
@@ -330,7 +339,7 @@ def renewal_projection(spark: SparkSession, root: str, first_month: datetime = d
     """Chain monthly runs, each on the snapshots the previous one wrote; report each run.
 
     Run k processes the month ``first_month`` + k - 1 with the clock at 09:30 on its
-    first day.  closed, renewed and opened come from the run's checkpointed flags,
+    first day.  closed, renewed and opened come from the run's flags,
     current_after from the snapshot it wrote.
     """
     t = Tables(spark, root)
@@ -342,8 +351,9 @@ def renewal_projection(spark: SparkSession, root: str, first_month: datetime = d
         as_of = month_start + timedelta(hours=9, minutes=30)
         run = monthly_renewal_run(usage, t.plan_instances, plans, t.plan_catalog,
                                   t.portal_users, t.lookups, month_start, as_of)
-        write_snapshot(run.customer_plans, f"{out}/run{k}/customer_plans.parquet")
-        write_snapshot(run.plan_usage, f"{out}/run{k}/plan_usage.parquet")
+        with writing_tables(spark, f"{out}/run{k}"):
+            write_snapshot(run.customer_plans, f"{out}/run{k}/customer_plans.parquet")
+            write_snapshot(run.plan_usage, f"{out}/run{k}/plan_usage.parquet")
         plans = spark.read.schema(SCHEMAS["customer_plans"]).parquet(
             f"{out}/run{k}/customer_plans.parquet")
         usage = spark.read.schema(SCHEMAS["plan_usage"]).parquet(f"{out}/run{k}/plan_usage.parquet")
@@ -359,9 +369,9 @@ def renewal_projection(spark: SparkSession, root: str, first_month: datetime = d
 
 # -- yearly renewal -------------------------------------------------------------
 
-def renew_yearly_usage(usage: DataFrame, instances: DataFrame, plans: DataFrame,
+def yearly_renewal_run(usage: DataFrame, instances: DataFrame, plans: DataFrame,
                        catalog: DataFrame, users: DataFrame, lookups: DataFrame,
-                       as_of: datetime = AS_OF, term_months: int = 1) -> DataFrame:
+                       as_of: datetime = AS_OF, term_months: int = 1) -> RenewalRun:
     """Close expired current yearly periods and add auto-renewed successors.
 
     ``term_months=1`` keeps the one-month period the service opens on a yearly
@@ -372,17 +382,17 @@ def renew_yearly_usage(usage: DataFrame, instances: DataFrame, plans: DataFrame,
            & F.col("has_instance") & F.col("has_plan") & F.col("has_catalog") & F.col("has_user")
            & F.coalesce(F.col("range_key").isin(*YEARLY_RANGES), F.lit(False)))
     renews = F.coalesce(F.col("renewal_key") == AUTO_RENEWAL, F.lit(False)) & cap_allows()
-    flags = checkpointed(ctx.withColumn("is_due", due)
-                         .withColumn("renews", F.col("is_due") & renews)
-                         .select(*USAGE_COLUMNS, "is_due", "renews"))
-    closed = update_where(flags, F.col("is_due"), {
+    flags = WorkSets(usage.sparkSession, "yearly-flags").store(
+        ctx.withColumn("is_due", due).withColumn("renews", F.col("is_due") & renews)
+        .select(*USAGE_COLUMNS, F.lit(False).alias("is_change"), "is_due", "renews"))
+    closed = update_where(remember(flags), F.col("is_due"), {
         "is_current": F.lit(False), "modified_date": ts_lit(as_of),
         "change_notes": append_note("change_notes", YEARLY_END_NOTE)})
     start = first_of_month(as_of)
     end = last_day(add_months(start, term_months - 1))
     successors = _with_successor_ids(
         _successor_rows(flags.where("renews"), start, end, as_of, as_of, as_of), usage)
-    return _typed_usage(closed).unionByName(_typed_usage(successors))
+    return RenewalRun(plans, flags, closed, _typed_usage(successors))
 
 
 def renew_yearly(spark: SparkSession, root: str, as_of: datetime = AS_OF, term_months: int = 1,
@@ -390,9 +400,9 @@ def renew_yearly(spark: SparkSession, root: str, as_of: datetime = AS_OF, term_m
     """Run the yearly renewal, write the next plan_usage snapshot in one write, return it."""
     t = Tables(spark, root)
     out = output_dir(spark, root, out_dir, "yearly-renewal")
-    next_usage = renew_yearly_usage(t.plan_usage, t.plan_instances, t.customer_plans,
-                                    t.plan_catalog, t.portal_users, t.lookups, as_of, term_months)
-    write_snapshot(next_usage, f"{out}/plan_usage.parquet")
+    run = yearly_renewal_run(t.plan_usage, t.plan_instances, t.customer_plans,
+                             t.plan_catalog, t.portal_users, t.lookups, as_of, term_months)
+    write_snapshot(run.plan_usage, f"{out}/plan_usage.parquet")
     return spark.read.schema(SCHEMAS["plan_usage"]).parquet(f"{out}/plan_usage.parquet")
 
 

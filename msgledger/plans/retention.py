@@ -23,9 +23,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from msgledger.functions.periods import AS_OF, RETENTION_DAYS, purge_cutoff, ts_lit
 from msgledger.operators.mutations import delete_using, delete_where
-from msgledger.session import checkpointed, output_dir
+from msgledger.session import WorkSets, checkpointed, output_dir
 from msgledger.sources.schemas import SCHEMAS
-from msgledger.sources.tables import Tables
+from msgledger.sources.tables import Tables, writing_tables
 
 # Side tables a message points to, by the pointer column of the messages table.
 MESSAGE_SIDE_TABLES = (
@@ -118,7 +118,7 @@ def retention_purge(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     """Purge messages past the retention horizon; write survivors and the removal log.
 
     The doomed message and destination key sets are taken from the input once and
-    checkpointed; the four writes (messages, destinations and message_usages
+    stored; the four writes (messages, destinations and message_usages
     snapshots, and ``removed_records``) all derive from them.  The output folder
     can itself be purged again, and then nothing is removed.  Returns the log.
     """
@@ -126,13 +126,15 @@ def retention_purge(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     out = output_dir(spark, root, out_dir, "retention-purge")
     cutoff = purge_cutoff(as_of, retention_days)
     dm, dd = doomed_key_sets(t.messages, t.destinations, cutoff)
-    dm, dd = checkpointed(dm), checkpointed(dd)
+    sets = WorkSets(spark, "doomed")
+    dm, dd = sets.store(dm), sets.store(dd)
     survivors = surviving_tables(t.messages, t.destinations, t.message_usages, cutoff,
                                  doomed_ids=dm.select("message_id"))
-    for name, df in survivors.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
-    removal_log_from_sets(dm, dd, t.message_usages, cutoff) \
-        .write.mode("errorifexists").parquet(f"{out}/removed_records.parquet")
+    with writing_tables(spark, out):
+        for name, df in survivors.items():
+            df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+        removal_log_from_sets(dm, dd, t.message_usages, cutoff) \
+            .write.mode("errorifexists").parquet(f"{out}/removed_records.parquet")
     return spark.read.parquet(f"{out}/removed_records.parquet")
 
 

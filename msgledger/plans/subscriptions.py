@@ -23,7 +23,7 @@ from msgledger.functions.periods import (AS_OF, midnight, month_abbr, month_name
                                          report_window, ts_lit)
 from msgledger.functions.text import fold_address
 from msgledger.plans.reporting import build_usage_by_user
-from msgledger.session import checkpointed, output_dir, shuffle_partitions
+from msgledger.session import WorkSets, output_dir, shuffle_partitions
 from msgledger.sources.footers import open_store
 from msgledger.sources.tables import Tables
 
@@ -362,11 +362,12 @@ def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
     subs = t.report_subscriptions
     # The manifest is one row per subscription and deterministic, so it is recomputed.
     manifest = build_report_manifest(subs, as_of)
-    # Each extract is computed once: the checkpoint feeds both its write and its row counts.
-    tsv_rows = checkpointed(usage_extract(manifest, subs, t.portal_users, t.accounts, t.messages,
+    # Each extract is computed once, for its write and for the row counts, which read one column of it.
+    sets = WorkSets(spark, "extracts")
+    tsv_rows = sets.store(usage_extract(manifest, subs, t.portal_users, t.accounts, t.messages,
+                                        t.message_usages, as_of))
+    xml_rows = sets.store(message_extract(manifest, subs, t.portal_users, t.messages,
                                           t.message_usages, as_of))
-    xml_rows = checkpointed(message_extract(manifest, subs, t.portal_users, t.messages,
-                                            t.message_usages, as_of))
     _by_subscription(tsv_rows).write.partitionBy("subscription_id") \
         .options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/_tsv")
     header = "\t".join(c for c in tsv_rows.columns if c != "subscription_id") + "\n"

@@ -6,7 +6,7 @@ import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-free clock arithmetic, adaptive execution
 # with skew splitting (hot senders and bulk messages), and no web UI.
@@ -41,11 +41,15 @@ INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartition
 SIZED_KEY = "spark.msgledger.sizedPartitions"      # the count this module set last
 
 
+def file_system(spark: SparkSession, path: str):
+    """(the file system that holds ``path``, the path as it takes it)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def snapshot_bytes(spark: SparkSession, root: str) -> int:
     """Total size of the files under a snapshot folder (one metadata call)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = file_system(spark, root)
     return int(fs.getContentSummary(path).getLength())
 
 
@@ -111,6 +115,45 @@ def checkpointed(df):
     return df.checkpoint()
 
 
+class WorkSets:
+    """Intermediate results of one job, kept as Parquet in the session's shared work folder.
+
+    A checkpoint is read row by row and whole.  A work set is read by columns: each later step
+    takes those it needs and skips row groups that its filter rules out, and Spark knows the
+    size of the set when it plans a join.  Like a checkpoint it survives lost executors.  The
+    order and partitioning of the rows are not kept.
+
+    The sets are removed when the session ends, so results may still read them until then;
+    ``keep`` removes those that nothing reads any more before.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = work_dir(spark, label)
+        self._held: list[tuple[DataFrame, str]] = []
+        self._written = 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._written += 1
+        path = f"{self._folder}/{self._written}"
+        rows.write.parquet(path)
+        fs, folder = file_system(self._spark, path)
+        fs.deleteOnExit(folder)
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        self._held.append((stored, path))
+        return stored
+
+    def keep(self, *needed: DataFrame) -> None:
+        """Remove all sets of this job but ``needed``, as ``store`` returned them."""
+        held, self._held = self._held, []
+        for stored, path in held:
+            if any(stored is rows for rows in needed):
+                self._held.append((stored, path))
+            else:
+                fs, folder = file_system(self._spark, path)
+                fs.delete(folder, True)
+
+
 def output_dir(spark: SparkSession, root: str, out_dir: str | None, label: str) -> str:
     """The folder a job writes into: ``out_dir``, or a fresh one in the checkpoint folder.
 

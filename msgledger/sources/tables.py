@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from msgledger.session import file_system
 from msgledger.sources.footers import file_kinds
 from msgledger.sources.schemas import RAW_TABLES, SCHEMAS
 
 
 SCHEMAS_AT_ONCE = 16
+RUNS_FOLDER, BEGUN, COMPLETE = "_runs", "-begun", "-complete"
 
 
 class SchemaMismatch(ValueError):
@@ -67,10 +72,45 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+class UnfinishedSnapshot(ValueError):
+    """A folder whose tables do not belong together, because the run that writes them did not end."""
+
+
+@contextmanager
+def writing_tables(spark: SparkSession, out: str) -> Iterator[None]:
+    """Marks a run that writes several tables into ``out``: one file before the first, another after the last.
+
+    A run that fails or is stopped in between leaves the first mark alone, and ``Tables``
+    refuses the folder.
+    """
+    fs, folder = file_system(spark, f"{out}/{RUNS_FOLDER}")
+    run = uuid.uuid4().hex
+
+    def mark(kind: str) -> None:
+        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, run + kind)).close()
+
+    mark(BEGUN)
+    yield
+    mark(COMPLETE)
+
+
+def check_finished(spark: SparkSession, root: str) -> None:
+    """Raise if a run began to write tables into ``root`` and did not complete them.
+
+    Folders that other systems deliver have no marks and pass.
+    """
+    fs, folder = file_system(spark, f"{root}/{RUNS_FOLDER}")
+    marks = {s.getPath().getName() for s in fs.listStatus(folder)} if fs.exists(folder) else set()
+    open_runs = [m for m in marks if m.endswith(BEGUN) and m.removesuffix(BEGUN) + COMPLETE not in marks]
+    if open_runs:
+        raise UnfinishedSnapshot(f"{root} holds tables of a run that did not complete; run the job again into a new folder")
+
+
 class Tables:
-    """Lazily opened raw tables under one snapshot folder."""
+    """Lazily opened raw tables under one snapshot folder, which must be complete."""
 
     def __init__(self, spark: SparkSession, root: str, validate: bool = True):
+        check_finished(spark, root)
         self.spark = spark
         self.root = root
         self.validate = validate
