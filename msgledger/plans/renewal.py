@@ -131,15 +131,14 @@ def monthly_flags(ctx: DataFrame, month_start: datetime) -> DataFrame:
     Only expired periods are joined with the users who change plan, so the stored periods are
     read again but not shuffled whole.
     """
-    sets = WorkSets(ctx.sparkSession, "monthly-flags")
     expired = (F.col("is_current") & (F.col("end_date") < ts_lit(month_start))
                & F.col("has_instance") & F.col("has_plan") & F.col("has_catalog") & F.col("has_user")
                & F.col("range_key").isin(*MONTHLY_RANGES))
     renewable = (F.col("range_key") == RENEWING_RANGE) & (F.col("renewal_key") == AUTO_RENEWAL) & cap_allows()
-    periods = sets.store(ctx.select(*USAGE_COLUMNS, plan_change_flag(month_start).alias("is_change"),
-                                    F.coalesce(expired, F.lit(False)).alias("expired"),
-                                    F.coalesce(renewable, F.lit(False)).alias("renewable")))
-    changing_users = sets.store(periods.where("is_change").select("user_id").distinct())
+    periods = WorkSets(ctx.sparkSession, "monthly-flags").store(ctx.select(
+        *USAGE_COLUMNS, plan_change_flag(month_start).alias("is_change"),
+        F.coalesce(expired, F.lit(False)).alias("expired"), F.coalesce(renewable, F.lit(False)).alias("renewable")))
+    changing_users = periods.where("is_change").select("user_id")
     columns = [*USAGE_COLUMNS, "is_change"]
     ending = periods.where("expired")
     due = ending.join(changing_users, "user_id", "left_anti").select(
