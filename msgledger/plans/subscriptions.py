@@ -4,12 +4,13 @@ Each subscription names a report, a window token, a scope (a customer id or a
 user address) and a delimited recipient list.  The manifest resolves every
 subscription's window, subject, body and attachment name in one projection over
 all subscriptions; the extracts are one join between the manifest and the data,
-written with ``partitionBy`` on the subscription so each subscription gets its
-own attachment without any loop on the driver.
+dealt out by subscription to tasks that write each one's attachment, without any
+loop on the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
@@ -244,6 +245,7 @@ TSV_OPTIONS = {"sep": "\t", "header": "true", "ignoreLeadingWhiteSpace": "false"
 # Values may hold line breaks, so lines and records are told apart by the quotes.
 TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 XML_ROW_TAG, XML_ROOT_TAG = "row", "rows"
+XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 # Timestamps are written to the microsecond, so an extract loses no precision.
 XML_OPTIONS = {"rowTag": XML_ROW_TAG, "rootTag": XML_ROOT_TAG,
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -304,7 +306,7 @@ def _by_subscription(rows: DataFrame) -> DataFrame:
 
 
 def publish_attachment(store, folder: str, target: str, empty: bytes) -> None:
-    """Move the one part file of a subscription's ``folder`` to ``target``, or write ``empty`` where it has none.
+    """Move the one part file in ``folder`` to ``target``, or write ``empty`` where it has none.
 
     Doing it again after it was done, or half done, changes nothing.
     """
@@ -320,33 +322,71 @@ def publish_attachment(store, folder: str, target: str, empty: bytes) -> None:
             file.write(empty)
 
 
-def _publish_attachments(manifest: DataFrame, staging: str, out: str, empty: str) -> None:
-    """Give every subscription its attachment ``<out>/<subscription>/<file name>``, by one rename each.
+ATTACHMENT_BUFFER = 64 * 1024
 
-    A subscription without rows gets a file that holds ``empty`` alone.  Tasks rename the files,
-    so the driver touches none, however many subscriptions there are.  ``out`` must lie in a store
-    that Python's Arrow library opens: a shared folder, HDFS or an object store.
+
+def _attachment_rows(manifest: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of every extract row and, behind those of its subscription, each ``file_name`` of the manifest."""
+    missing = F.lit(None).cast("string")
+    ends = manifest.select("subscription_id", "file_name", missing.alias("text"))
+    rows = texts.select("subscription_id", missing.alias("file_name"), "text").unionByName(ends)
+    return _by_subscription(rows).sortWithinPartitions("subscription_id", F.col("file_name").asc_nulls_first())
+
+
+def _publish_attachments(rows: DataFrame, staging: str, out: str, empty: str, head: str = "", tail: str = "") -> None:
+    """Write every subscription's attachment ``<out>/<subscription>/<file name>`` from ``_attachment_rows``.
+
+    An attachment holds ``head``, its texts and ``tail``; that of a subscription without rows holds
+    ``empty`` alone.  Opening one of Spark's file writers for each subscription costs far more than
+    writing its few rows.  So each task writes one attachment after the other and moves it to its
+    name when it is whole; the driver touches none, however many subscriptions there are.  ``out``
+    must lie in a store that Python's Arrow library opens: a shared folder, HDFS or an object store.
     """
     if open_store(out) is None:
         raise ValueError(f"attachments cannot be published in {out}; give a folder, HDFS or object store path")
+    store, held = open_store(f"{staging}-{uuid.uuid4().hex[:12]}")
+    store.create_dir(held)
 
     def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (store, top), (_, held) = open_store(out), open_store(staging)
+        store, top = open_store(out)
+        folder, part = f"{held}/{uuid.uuid4().hex}", None     # a repeated task gets a folder of its own
+        store.create_dir(folder)
         for batch in batches:
-            for number, name in zip(batch["subscription_id"].to_pylist(), batch["file_name"].to_pylist()):
-                publish_attachment(store, f"{held}/subscription_id={number}", f"{top}/{number}/{name}", empty.encode())
+            for number, name, text in zip(*(batch[c].to_pylist() for c in ("subscription_id", "file_name", "text"))):
+                if name is None:
+                    if part is None:
+                        part = store.open_output_stream(f"{folder}/part-0", buffer_size=ATTACHMENT_BUFFER)
+                        part.write(head.encode())
+                    part.write(text.encode())
+                    continue
+                if part is not None:
+                    part.write(tail.encode())
+                    part.close()
+                    part = None
+                publish_attachment(store, folder, f"{top}/{number}/{name}", empty.encode())
             yield batch.select(["subscription_id"])
 
-    (manifest.select("subscription_id", "file_name").repartition("subscription_id")
-     .mapInArrow(publish, "subscription_id long").agg(F.count("*")).collect())
-    store, held = open_store(staging)
+    rows.mapInArrow(publish, "subscription_id long").agg(F.count("*")).collect()
     store.delete_dir(held)
 
 
+def _extract_row(rows: DataFrame) -> Column:
+    return F.struct(*[c for c in rows.columns if c != "subscription_id"])
+
+
+def _write_tsv(manifest: DataFrame, rows: DataFrame, out: str) -> None:
+    texts = rows.select("subscription_id", F.concat(F.to_csv(_extract_row(rows), TSV_OPTIONS), F.lit("\n")).alias("text"))
+    header = "\t".join(c for c in rows.columns if c != "subscription_id") + "\n"
+    _publish_attachments(_attachment_rows(manifest, texts), f"{out}/_tsv", out, header, head=header)
+
+
 def _write_xml(manifest: DataFrame, rows: DataFrame, out: str) -> None:
-    _by_subscription(rows).write.partitionBy("subscription_id").format("xml") \
-        .options(**XML_OPTIONS).mode("errorifexists").save(f"{out}/_xml")
-    _publish_attachments(manifest, f"{out}/_xml", out, f"<{XML_ROOT_TAG}>\n</{XML_ROOT_TAG}>\n")
+    # Each row is formatted inside a root element, which indents it, and then taken out of it.
+    first, last = f"<{XML_ROOT_TAG}>\n", f"</{XML_ROOT_TAG}>"
+    whole = F.to_xml(F.struct(_extract_row(rows).alias(XML_ROW_TAG)), {**XML_OPTIONS, "rowTag": XML_ROOT_TAG})
+    text = F.substring(whole, F.lit(len(first) + 1), F.length(whole) - len(first) - len(last))
+    _publish_attachments(_attachment_rows(manifest, rows.select("subscription_id", text.alias("text"))),
+                         f"{out}/_xml", out, f"{first}{last}\n", head=XML_DECLARATION + first, tail=last)
 
 
 def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
@@ -368,10 +408,7 @@ def export_reports(spark: SparkSession, root: str, as_of: datetime = AS_OF,
                                         t.message_usages, as_of))
     xml_rows = sets.store(message_extract(manifest, subs, t.portal_users, t.messages,
                                           t.message_usages, as_of))
-    _by_subscription(tsv_rows).write.partitionBy("subscription_id") \
-        .options(**TSV_OPTIONS).mode("errorifexists").csv(f"{out}/_tsv")
-    header = "\t".join(c for c in tsv_rows.columns if c != "subscription_id") + "\n"
-    _publish_attachments(manifest.where(F.col("format") == "tsv"), f"{out}/_tsv", out, header)
+    _write_tsv(manifest.where(F.col("format") == "tsv"), tsv_rows, out)
     _write_xml(manifest.where(F.col("format") == "xml"), xml_rows, out)
     counts = (tsv_rows.select("subscription_id").unionByName(xml_rows.select("subscription_id"))
               .groupBy("subscription_id").agg(F.count(F.lit(1)).alias("rows")))

@@ -1,10 +1,13 @@
 """Subscriptions, the run manifest and report exports."""
 
 import os
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.fs
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from msgledger.plans import reporting, subscriptions
@@ -117,3 +120,29 @@ def test_attachments_need_a_store_that_tasks_open(spark, sf_small):
     manifest = subscriptions.report_manifest(spark, sf_small)
     with pytest.raises(ValueError, match="attachments cannot be published"):
         subscriptions._publish_attachments(manifest, "viewfs://store/a/_tsv", "viewfs://store/a", "")
+
+
+@pytest.mark.parametrize("kind", ["csv", "xml"])
+def test_attachments_equal_written_files_without_a_file_writer_for_each(spark, scratch_dir, monkeypatch, kind):
+    # Made-up values with characters that each format has to escape or keep.
+    values = ["a\nb", "e\r\nf", "tab\there", 'quote " here', " blanks ", "", None, "\\", "<a> & ]]>", "</rows>", "\u00e9\U0001f600"]
+    rows = spark.createDataFrame([(i, v, datetime(2024, 1, 2, 3, 4, 5, i)) for i, v in enumerate(values)],
+                                 "subscription_id long, v string, at timestamp_ntz")
+    options = subscriptions.TSV_OPTIONS if kind == "csv" else subscriptions.XML_OPTIONS
+    # The last subscription has no rows.
+    wanted = {len(values): {"csv": b"v\tat\n", "xml": b"<rows>\n</rows>\n"}[kind]}
+    for number in range(len(values)):
+        plain = f"{scratch_dir}/plain/{number}"
+        (rows.where(F.col("subscription_id") == number).drop("subscription_id").coalesce(1)
+         .write.format(kind).options(**options).save(plain))
+        wanted[number] = b"".join(part.read_bytes() for part in Path(plain).glob("part-*"))
+
+    def refuse(*_):
+        raise AssertionError("a file writer for each subscription")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    manifest = spark.range(len(values) + 1).select(F.col("id").alias("subscription_id"), F.lit("r").alias("file_name"))
+    write = {"csv": subscriptions._write_tsv, "xml": subscriptions._write_xml}[kind]
+    write(manifest, rows, f"{scratch_dir}/out")
+    found = {int(f.parent.name): f.read_bytes() for f in Path(scratch_dir, "out").glob("*/*")}
+    assert found == wanted
